@@ -205,17 +205,18 @@ def click_counts(tallies: DataFrame) -> DataFrame:
     return users.unionByName(total).unionByName(windows).withColumn("count_value", F.col("count_value").cast("long"))
 
 
-def count_records(counts: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Wire records of counts: key = count_key, value = JSON {key, count, lastUpdated}.
-
-    ``lastUpdated`` is local ISO date-time text of ``clock`` (default: now).
-    """
+def count_body(clock: Column | None = None) -> Column:
+    """JSON body {key, count, lastUpdated} of a count row; ``lastUpdated`` is local ISO text of ``clock`` (now)."""
     clock = clock if clock is not None else F.localtimestamp()
     stamp = F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    body = F.to_json(
+    return F.to_json(
         F.struct(F.col("count_key").alias("key"), F.col("count_value").alias("count"), stamp.alias("lastUpdated"))
     )
-    return counts.select(F.col("count_key").alias("key"), body.alias("value"))
+
+
+def count_records(counts: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Wire records of counts: key = count_key, value = the JSON body."""
+    return counts.select(F.col("count_key").alias("key"), count_body(clock).alias("value"))
 
 
 def click_count_reconciliation(counted: DataFrame, lateness: DataFrame) -> DataFrame:

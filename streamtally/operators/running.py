@@ -76,6 +76,7 @@ def running_aggregate(
     bucket_on: Column,
     sums: dict[str, str] | None = None,
     maxes: dict[str, str] | None = None,
+    previous: dict[str, str] | None = None,
     include_current: bool = True,
     rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
@@ -84,10 +85,13 @@ def running_aggregate(
     ``sums`` and ``maxes`` map an input column to the output column name.
     With ``include_current`` the running value covers the row itself,
     otherwise only the rows strictly before it (null or 0 when there are
-    none). All input columns are kept.
+    none). ``previous`` maps a column to the name of its value on the
+    preceding row of the same key (null on the first). ``order`` must be a
+    total order within a key. All input columns are kept.
     """
     sums = sums or {}
     maxes = maxes or {}
+    previous = previous or {}
     sliced = _slice(df, keys, bucket_on, rows_per_bucket)
 
     end = Window.currentRow if include_current else -1
@@ -97,10 +101,16 @@ def running_aggregate(
         local = local.withColumn(f"_l_{dst}", F.sum(src).over(w))
     for src, dst in maxes.items():
         local = local.withColumn(f"_l_{dst}", F.max(src).over(w))
+    ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    for src, dst in previous.items():
+        local = local.withColumn(f"_l_{dst}", F.lag(src).over(ordered))
+        local = local.withColumn(f"_first_{dst}", F.row_number().over(ordered) == 1)
 
+    position = F.struct(*order)
     totals = sliced.where("_heavy").groupBy(*keys, "_bucket").agg(
         *[F.sum(src).alias(f"_t_{dst}") for src, dst in sums.items()],
         *[F.max(src).alias(f"_t_{dst}") for src, dst in maxes.items()],
+        *[F.max_by(F.struct(F.col(src).alias("v")), position).alias(f"_t_{dst}") for src, dst in previous.items()],
     )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
@@ -108,6 +118,7 @@ def running_aggregate(
         F.col("_bucket").alias("_p_bucket"),
         *[F.sum(f"_t_{dst}").over(before).alias(f"_p_{dst}") for dst in sums.values()],
         *[F.max(f"_t_{dst}").over(before).alias(f"_p_{dst}") for dst in maxes.values()],
+        *[F.last(f"_t_{dst}", ignorenulls=True).over(before)["v"].alias(f"_p_{dst}") for dst in previous.values()],
     )
     cond = _key_match(local, prefix, keys, "_p_") & (local["_bucket"] == prefix["_p_bucket"])
     out = local.join(prefix, cond, "left")
@@ -115,7 +126,9 @@ def running_aggregate(
         out = out.withColumn(dst, F.coalesce(F.col(f"_l_{dst}"), F.lit(0)) + F.coalesce(F.col(f"_p_{dst}"), F.lit(0)))
     for dst in maxes.values():
         out = out.withColumn(dst, F.greatest(F.col(f"_l_{dst}"), F.col(f"_p_{dst}")))
+    for dst in previous.values():
+        out = out.withColumn(dst, F.when(F.col(f"_first_{dst}"), F.col(f"_p_{dst}")).otherwise(F.col(f"_l_{dst}")))
+    every = [*sums.values(), *maxes.values(), *previous.values()]
     drop = ["_b", "_bucket", "_heavy", "_p_bucket", *[f"_p_{k}" for k in keys]]
-    drop += [f"_l_{d}" for d in [*sums.values(), *maxes.values()]]
-    drop += [f"_p_{d}" for d in [*sums.values(), *maxes.values()]]
+    drop += [f"_l_{d}" for d in every] + [f"_p_{d}" for d in every] + [f"_first_{d}" for d in previous.values()]
     return out.drop(*drop)

@@ -10,6 +10,7 @@ table; readers only trust batches listed there.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs put their outputs and streaming checkpoints below it unless given
-    explicit paths. It must be set by whoever runs the session.
+    explicit paths. On a cluster it must be set by whoever runs the session;
+    only a local-mode session without one gets a fresh local folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No output folder given and spark.checkpoint.dir is unset: "
-            "set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No output folder given and spark.checkpoint.dir is unset: "
+                "set it to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
