@@ -44,7 +44,8 @@ _JSON_OPTIONS = {
 SERVING_COLUMNS = ["id", "count_key", "count_value", "last_updated", "version"]
 
 
-def _decoded(changelog: DataFrame) -> DataFrame:
+def decode_changelog(changelog: DataFrame) -> DataFrame:
+    """Every changelog row with its body key and count and, for unusable rows, the reason."""
     body = F.from_json(F.col("value"), _BODY, _JSON_OPTIONS)
     parsed = body.isNotNull() & body[_CORRUPT].isNull()
     reason = (
@@ -67,13 +68,13 @@ def _decoded(changelog: DataFrame) -> DataFrame:
 
 def changelog_updates(changelog: DataFrame) -> DataFrame:
     """Valid updates: one per distinct record with a JSON body holding a key and a count."""
-    valid = _decoded(changelog).where(F.col("reason").isNull())
+    valid = decode_changelog(changelog).where(F.col("reason").isNull())
     return distinct_records(valid.select("partition", "offset", "record_time", "count_key", "count_value"))
 
 
 def changelog_rejects(changelog: DataFrame) -> DataFrame:
     """Records the serving job skips, with the reason and the raw key and text."""
-    bad = _decoded(changelog).where(F.col("reason").isNotNull())
+    bad = decode_changelog(changelog).where(F.col("reason").isNotNull())
     return distinct_records(bad.select("partition", "offset", "key", "value", "reason"))
 
 
@@ -105,9 +106,11 @@ def _winner(aggs: DataFrame) -> DataFrame:
             F.col("_last_by_time.count_value").alias("count_value"),
         )
     )
+    extra = ["applied_at"] if "applied_at" in aggs.columns else []
     return aggs.select(
         "count_key",
         "updates",
+        *extra,
         last["count_value"].alias("last_count"),
         last["partition"].alias("last_partition"),
         last["offset"].alias("last_offset"),
@@ -142,8 +145,19 @@ def merge_updates(table: DataFrame, updates: DataFrame, applied_at: Column | Non
     its version rises by the number of updates. New keys start at version
     ``updates - 1`` and get fresh ids above every existing id.
     """
-    applied_at = applied_at if applied_at is not None else F.localtimestamp()
-    win = _winner(update_aggregates(updates)).alias("u")
+    return merge_aggregates(table, update_aggregates(updates), applied_at)
+
+
+def merge_aggregates(table: DataFrame, aggs: DataFrame, applied_at: Column | None = None) -> DataFrame:
+    """``merge_updates`` for updates already folded by ``update_aggregates``.
+
+    When ``aggs`` has an ``applied_at`` column (the time each key's updates
+    were applied, as kept by the streaming job) it is used as the rows'
+    ``last_updated``; otherwise ``applied_at`` or the current local time.
+    """
+    if applied_at is None:
+        applied_at = F.col("u.applied_at") if "applied_at" in aggs.columns else F.localtimestamp()
+    win = _winner(aggs).alias("u")
     cur = table.alias("t")
     joined = cur.join(win, F.col("t.count_key") == F.col("u.count_key"), "full_outer")
     has_t = F.col("t.count_key").isNotNull()
