@@ -106,7 +106,7 @@ def exact_mean_double(prefix: str, n: Column) -> Column:
         F.when(n == 0, F.lit(None).cast("double"))
         .when(_special(prefix).isNotNull(), _special(prefix))
         .when(_inexact(prefix), F.col(f"{prefix}_dbl") / n)
-        .otherwise((dec / n.cast("decimal(20,0)")).cast("double"))
+        .otherwise(dec.cast("double") / n)
     )
 
 

@@ -104,3 +104,159 @@ def station_hot_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate temperature percentiles per station."""
     return W.station_temperature_quantiles(W.hot_readings_of_feed(read_feed(spark, feed_path(base_dir))))
+
+
+# Reference SQL (DuckDB) for the weather queries, over views named after the
+# tables. It restates the rules independently: a number is what the JVM's
+# Double.valueOf accepts (hex floats and f/d suffixes included), means are
+# exact and rounded half up with integer arithmetic.
+
+_NUMBER_RE = (
+    r"^[\x00-\x20]*[+-]?(NaN|Infinity|((([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?)|(\.[0-9]+([eE][+-]?[0-9]+)?)|"
+    r"(((0[xX][0-9a-fA-F]+\.?)|(0[xX][0-9a-fA-F]*\.[0-9a-fA-F]+))[pP][+-]?[0-9]+))[fFdD]?))[\x00-\x20]*$"
+)
+
+
+def _number_sql(text: str) -> str:
+    trimmed = f"regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    hex_re = r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)"
+    sign = f"CASE WHEN regexp_extract({trimmed}, '{hex_re}', 1) = '-' THEN -1.0 ELSE 1.0 END"
+    whole = f"coalesce(TRY_CAST('0x' || regexp_extract({trimmed}, '{hex_re}', 2) AS UBIGINT), 0)"
+    frac_digits = f"regexp_extract({trimmed}, '{hex_re}', 3)"
+    frac = f"coalesce(TRY_CAST('0x' || {frac_digits} AS UBIGINT), 0) / pow(16.0, length({frac_digits}))"
+    exp = f"CAST(regexp_extract({trimmed}, '{hex_re}', 4) AS INTEGER)"
+    hex_value = f"{sign} * ({whole} + {frac}) * pow(2.0, {exp})"
+    plain = f"TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE)"
+    return (
+        f"(CASE WHEN NOT regexp_matches({text}, '{_NUMBER_RE}') THEN NULL "
+        f"WHEN regexp_matches({trimmed}, '^[+-]?0[xX]') THEN {hex_value} ELSE {plain} END)"
+    )
+
+
+_FIELDS_SQL = f"""
+WITH rec AS (
+  SELECT DISTINCT ON ("partition", "offset") key, value, "partition", "offset", "timestamp" FROM weather_feed
+), parts AS (
+  SELECT *, string_split(regexp_replace(value, ',+\\z', ''), ',') AS p FROM rec
+), fields AS (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN value IS NULL THEN NULL ELSE len(p) END AS n_fields,
+         CASE WHEN len(p) >= 3 THEN p[1] END AS station,
+         CASE WHEN len(p) >= 3 THEN p[3] END AS raw_humidity,
+         CASE WHEN len(p) >= 3 THEN {_number_sql("p[2]")} END AS temp_c,
+         CASE WHEN len(p) >= 3 THEN {_number_sql("p[3]")} END AS humidity
+  FROM parts
+), outcomes AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                 WHEN n_fields < 3 THEN 'too_few_fields'
+                 WHEN temp_c IS NULL THEN 'bad_temperature'
+                 WHEN temp_c > 30.0 AND NOT isnan(temp_c) AND humidity IS NULL THEN 'bad_humidity'
+                 WHEN temp_c > 30.0 AND NOT isnan(temp_c) THEN 'hot'
+                 ELSE 'cool' END AS outcome
+  FROM fields
+), hot AS (
+  SELECT "partition", "offset", "timestamp" AS record_time, station,
+         round(temp_c * 9.0 / 5.0 + 32.0, 1) AS temp_f, humidity
+  FROM outcomes WHERE outcome IN ('hot', 'bad_humidity')
+)
+"""
+
+WEATHER_RECORDS_SQL = """
+SELECT DISTINCT ON ("partition", "offset") key, value, "partition", "offset", "timestamp" FROM weather_feed
+"""
+
+PARSED_READINGS_SQL = _FIELDS_SQL + """
+SELECT "partition", "offset", "timestamp" AS record_time, station, temp_c, humidity, raw_humidity
+FROM outcomes WHERE temp_c IS NOT NULL
+"""
+
+REJECTED_READINGS_SQL = _FIELDS_SQL + """
+SELECT "partition", "offset", value, outcome AS reason
+FROM outcomes WHERE outcome NOT IN ('hot', 'cool')
+"""
+
+HOT_READINGS_FAHRENHEIT_SQL = _FIELDS_SQL + "SELECT * FROM hot"
+
+_STATION_SUMS_SQL = _FIELDS_SQL + """
+, valid AS (
+  SELECT station, temp_f, humidity, humidity IS NOT NULL AS ok,
+         CASE WHEN humidity IS NOT NULL AND isfinite(temp_f) THEN CAST(round(temp_f * 10) AS HUGEINT) END AS t10,
+         CASE WHEN humidity IS NOT NULL AND isfinite(humidity)
+              THEN CAST(replace(CAST(CAST(CAST(humidity AS VARCHAR) AS DECIMAL(38,18)) AS VARCHAR), '.', '') AS HUGEINT)
+         END AS h18
+  FROM hot
+), sums AS (
+  SELECT station,
+         count(*) FILTER (WHERE ok) AS n,
+         coalesce(sum(t10), 0) AS t10, coalesce(sum(h18), 0) AS h18,
+         count(*) FILTER (WHERE ok AND isnan(temp_f)) AS t_nan,
+         count(*) FILTER (WHERE ok AND temp_f = 'Infinity'::DOUBLE) AS t_pinf,
+         count(*) FILTER (WHERE ok AND temp_f = '-Infinity'::DOUBLE) AS t_ninf,
+         count(*) FILTER (WHERE ok AND isnan(humidity)) AS h_nan,
+         count(*) FILTER (WHERE ok AND humidity = 'Infinity'::DOUBLE) AS h_pinf,
+         count(*) FILTER (WHERE ok AND humidity = '-Infinity'::DOUBLE) AS h_ninf
+  FROM valid GROUP BY station
+), special AS (
+  SELECT *,
+    CASE WHEN t_nan > 0 OR (t_pinf > 0 AND t_ninf > 0) THEN 'NaN'::DOUBLE
+         WHEN t_pinf > 0 THEN 'Infinity'::DOUBLE WHEN t_ninf > 0 THEN '-Infinity'::DOUBLE END AS t_special,
+    CASE WHEN h_nan > 0 OR (h_pinf > 0 AND h_ninf > 0) THEN 'NaN'::DOUBLE
+         WHEN h_pinf > 0 THEN 'Infinity'::DOUBLE WHEN h_ninf > 0 THEN '-Infinity'::DOUBLE END AS h_special
+  FROM sums
+)
+"""
+
+STATION_TOTALS_SQL = _STATION_SUMS_SQL + """
+SELECT station, n,
+       CASE WHEN n = 0 THEN 0.0 WHEN t_special IS NOT NULL THEN t_special ELSE CAST(t10 AS DOUBLE) / 10 END AS sum_temp_f,
+       CASE WHEN n = 0 THEN 0.0 WHEN h_special IS NOT NULL THEN h_special ELSE CAST(h18 AS DOUBLE) / 1e18 END AS sum_humidity
+FROM special
+"""
+
+STATION_AVERAGES_SQL = _STATION_SUMS_SQL + """
+SELECT station, n,
+       CASE WHEN n = 0 THEN NULL WHEN t_special IS NOT NULL THEN t_special ELSE CAST(t10 AS DOUBLE) / 10 / n END AS avg_temp_f,
+       CASE WHEN n = 0 THEN NULL WHEN h_special IS NOT NULL THEN h_special ELSE CAST(h18 AS DOUBLE) / 1e18 / n END AS avg_humidity
+FROM special
+"""
+
+
+def _tenths_text(total: str, unit: str) -> str:
+    """Text of total / unit (in tenths) rounded half away from zero, with one decimal."""
+    q = (
+        f"(CASE WHEN {total} >= 0 THEN (2 * {total} + {unit}) // (2 * {unit}) "
+        f"ELSE -((2 * (-{total}) + {unit}) // (2 * {unit})) END)"
+    )
+    sign = f"(CASE WHEN {q} < 0 OR ({total} < 0 AND {q} = 0) THEN '-' ELSE '' END)"
+    return f"({sign} || CAST(abs({q}) // 10 AS VARCHAR) || '.' || CAST(abs({q}) % 10 AS VARCHAR))"
+
+
+def _special_text(col: str) -> str:
+    return f"(CASE WHEN isnan({col}) THEN 'NaN' WHEN {col} > 0 THEN 'Infinity' ELSE '-Infinity' END)"
+
+
+STATION_REPORTS_SQL = _STATION_SUMS_SQL + f"""
+SELECT station, n,
+       CASE WHEN n = 0 THEN NULL WHEN t_special IS NOT NULL THEN t_special ELSE CAST(t10 AS DOUBLE) / 10 / n END AS avg_temp_f,
+       CASE WHEN n = 0 THEN NULL WHEN h_special IS NOT NULL THEN h_special ELSE CAST(h18 AS DOUBLE) / 1e18 / n END AS avg_humidity,
+       CASE WHEN n = 0 THEN station || ' : Aucune donnée'
+            ELSE station || ' : Température Moyenne = '
+                 || CASE WHEN t_special IS NOT NULL THEN {_special_text("t_special")} ELSE {_tenths_text("t10", "CAST(n AS HUGEINT)")} END
+                 || '°F, Humidité Moyenne = '
+                 || CASE WHEN h_special IS NOT NULL THEN {_special_text("h_special")}
+                         ELSE {_tenths_text("h18", "(CAST(n AS HUGEINT) * 100000000000000000)")} END
+                 || '%' END AS report
+FROM special
+"""
+
+READING_QUALITY_DAILY_SQL = _FIELDS_SQL + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, outcome, count(*) AS records
+FROM outcomes GROUP BY 1, 2
+"""
+
+STATION_HOT_SHARE_SQL = _FIELDS_SQL + """
+SELECT station, count(*) AS readings,
+       count(*) FILTER (WHERE temp_c > 30.0 AND NOT isnan(temp_c)) AS hot,
+       count(*) FILTER (WHERE temp_c > 30.0 AND NOT isnan(temp_c)) / count(*) AS hot_share
+FROM outcomes WHERE temp_c IS NOT NULL GROUP BY station
+"""
