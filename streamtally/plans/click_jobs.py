@@ -136,3 +136,148 @@ def count_changelog_encode(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or new_work_dir(spark, "count_changelog_encode")
     run_click_count_job(spark, base_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/changelog").select(F.col("key"), F.col("value"))
+
+
+# Reference SQL (DuckDB) for the click queries, over views named after the
+# tables. Decoding is restated with DuckDB's JSON functions: an object body,
+# and a timestamp that is missing, null, an array of up to seven integers
+# forming a valid local date-time, or ISO local date-time text.
+
+_DECODED_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT ON ("partition", "offset") key, value, "partition", "offset", "timestamp" FROM click_feed
+), bodies AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) THEN value END AS valid_json FROM rec
+), shaped AS (
+  SELECT *, CASE WHEN valid_json IS NOT NULL THEN json_type(valid_json) END AS body_type FROM bodies
+), typed AS (
+  SELECT *,
+    CASE WHEN body_type = 'OBJECT' THEN json_type(valid_json, '$.timestamp') END AS ts_type,
+    CASE WHEN body_type = 'OBJECT' THEN CAST(json_extract(valid_json, '$.timestamp') AS VARCHAR) END AS ts_json,
+    CASE WHEN body_type = 'OBJECT' THEN json_extract_string(valid_json, '$.timestamp') END AS ts_text,
+    CASE WHEN body_type = 'OBJECT' THEN json_extract_string(valid_json, '$.userId') END AS body_user,
+    CASE WHEN body_type = 'OBJECT' THEN json_extract_string(valid_json, '$.action') END AS body_action
+  FROM shaped
+), parts AS (
+  SELECT *,
+    CASE WHEN ts_type = 'ARRAY' AND regexp_matches(ts_json, '^\[-?[0-9]{1,18}(,-?[0-9]{1,18}){0,6}\]$')
+         THEN list_transform(string_split(trim(ts_json, '[]'), ','), lambda x: CAST(x AS BIGINT)) END AS a
+  FROM typed
+), times AS (
+  SELECT *,
+    CASE WHEN a IS NOT NULL
+          AND a[1] BETWEEN 1 AND 9999 AND coalesce(a[2], 0) BETWEEN 0 AND 99 AND coalesce(a[3], 0) BETWEEN 0 AND 99
+          AND coalesce(a[4], 0) BETWEEN 0 AND 23 AND coalesce(a[5], 0) BETWEEN 0 AND 59
+          AND coalesce(a[6], 0) BETWEEN 0 AND 59 AND coalesce(a[7], 0) BETWEEN 0 AND 999999999
+         THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d.%06d', a[1], coalesce(a[2], 0), coalesce(a[3], 0),
+                              coalesce(a[4], 0), coalesce(a[5], 0), coalesce(a[6], 0), coalesce(a[7], 0) // 1000)
+                       AS TIMESTAMP) END AS array_time,
+    CASE WHEN ts_type = 'VARCHAR'
+          AND regexp_matches(ts_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$')
+         THEN TRY_CAST(regexp_replace(replace(ts_text, 'T', ' '), '(\.[0-9]{6})[0-9]+$', '\1') AS TIMESTAMP)
+         END AS text_time
+  FROM parts
+), decoded AS (
+  SELECT "partition", "offset", key, "timestamp", value,
+    body_type = 'OBJECT' AND (ts_type IS NULL OR ts_type = 'NULL'
+                              OR (ts_type = 'ARRAY' AND array_time IS NOT NULL)
+                              OR (ts_type = 'VARCHAR' AND text_time IS NOT NULL)) AS ok,
+    body_user AS user_id,
+    body_action AS action,
+    coalesce(array_time, text_time) AS event_time
+  FROM times
+), counted AS (
+  SELECT "partition", "offset", key, "timestamp" FROM decoded WHERE ok
+)
+"""
+
+CLICK_EVENTS_DECODE_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", key AS record_key, "timestamp" AS record_time, user_id, action, event_time
+FROM decoded WHERE ok
+"""
+
+CLICK_DECODE_REJECTS_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", key, value, CASE WHEN value IS NULL THEN 'null_value' ELSE 'corrupt' END AS reason
+FROM decoded WHERE NOT coalesce(ok, false)
+"""
+
+USER_CLICK_COUNTS_SQL = _DECODED_SQL + """
+SELECT key AS user_key, count(*) AS click_count FROM counted WHERE key IS NOT NULL GROUP BY key
+"""
+
+GLOBAL_CLICK_COUNT_SQL = _DECODED_SQL + """
+SELECT 'global' AS count_key, count(*) AS click_count FROM counted HAVING count(*) > 0
+"""
+
+_WINDOWS_SQL = _DECODED_SQL + """
+, windowed AS (
+  SELECT *, epoch_ms("timestamp") // 60000 * 60000 AS start_ms FROM counted
+), clocked AS (
+  SELECT *, max(CASE WHEN key IS NOT NULL THEN epoch_ms("timestamp") END) OVER (
+              PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms
+  FROM windowed
+), flagged AS (
+  SELECT *, key IS NOT NULL AND coalesce(start_ms + 60000 <= clock_ms, false) AS late FROM clocked
+)
+"""
+
+WINDOWED_CLICK_COUNTS_SQL = _WINDOWS_SQL + """
+SELECT key AS user_key, make_timestamp(start_ms * 1000) AS window_start, make_timestamp((start_ms + 60000) * 1000) AS window_end,
+       key || '-window-' || start_ms || '-' || (start_ms + 60000) AS window_key, count(*) AS click_count
+FROM windowed WHERE key IS NOT NULL GROUP BY key, start_ms
+"""
+
+DAILY_CLICK_COUNTS_SQL = _DECODED_SQL + """
+SELECT key AS user_key, make_timestamp(epoch_ms("timestamp") // 86400000 * 86400000 * 1000) AS day_start, count(*) AS click_count
+FROM counted WHERE key IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_CLICKS_SQL = _WINDOWS_SQL + """
+SELECT "partition", "offset", key AS user_key, "timestamp" AS record_time,
+       make_timestamp(start_ms * 1000) AS window_start, make_timestamp((start_ms + 60000) * 1000) AS window_end,
+       make_timestamp(clock_ms * 1000) AS clock
+FROM flagged WHERE late
+"""
+
+LATE_CLICK_SUMMARY_SQL = _WINDOWS_SQL + """
+SELECT "partition", count(*) AS records, count(*) FILTER (WHERE late) AS late_records,
+       max(CASE WHEN late THEN clock_ms - epoch_ms("timestamp") END) AS max_lateness_ms
+FROM flagged WHERE key IS NOT NULL GROUP BY "partition"
+"""
+
+CLICK_COUNT_RECONCILIATION_SQL = _WINDOWS_SQL + """
+SELECT key AS user_key, count(*) AS user_count, count(*) FILTER (WHERE NOT late) AS window_total,
+       count(*) FILTER (WHERE late) AS late_count,
+       count(*) = count(*) FILTER (WHERE NOT late) + count(*) FILTER (WHERE late) AS balanced
+FROM flagged WHERE key IS NOT NULL GROUP BY key
+"""
+
+CLICK_COUNTS_SQL = _WINDOWS_SQL + """
+SELECT 'user' AS kind, key AS count_key, count(*) AS count_value FROM flagged WHERE key IS NOT NULL GROUP BY key
+UNION ALL
+SELECT 'global', 'global', count(*) FROM flagged HAVING count(*) > 0
+UNION ALL
+SELECT 'window', key || '-window-' || start_ms || '-' || (start_ms + 60000), count(*)
+FROM flagged WHERE key IS NOT NULL AND NOT late GROUP BY key, start_ms
+"""
+
+RUNNING_CLICK_COUNTS_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", key AS user_key, "timestamp" AS record_time,
+       CASE WHEN key IS NOT NULL THEN count(*) OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset"
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS user_running_count,
+       count(*) OVER (ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS global_running_count
+FROM counted
+"""
+
+TRENDING_USERS_LAST_HOUR_SQL = _DECODED_SQL + """
+, t AS (SELECT max("timestamp") AS t_end FROM counted)
+SELECT row_number() OVER (ORDER BY clicks DESC, user_key) AS rank, user_key, clicks FROM (
+  SELECT key AS user_key, count(*) AS clicks FROM counted, t
+  WHERE key IS NOT NULL AND "timestamp" >= t_end - INTERVAL 1 HOUR AND "timestamp" <= t_end
+  GROUP BY key ORDER BY clicks DESC, user_key LIMIT 10)
+"""
+
+PAYLOAD_KEY_MISMATCH_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", key AS record_key, user_id FROM decoded WHERE ok AND key IS DISTINCT FROM user_id
+"""

@@ -14,13 +14,15 @@ import pandas as pd
 TABLES = ["click_feed", "weather_feed", "count_changelog", "count_snapshot", "click_log", "count_lookups"]
 
 
-def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
+def duckdb_result(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _cell(v):
@@ -46,8 +48,9 @@ def _cell(v):
     return v
 
 
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    return [tuple(_cell(v) for v in rec) for rec in df[cols].astype(object).itertuples(index=False, name=None)]
+def _rows(rows, cols: list[str], order: list[str]) -> list[tuple]:
+    at = [cols.index(c) for c in order]
+    return [tuple(_cell(r[i]) for i in at) for r in rows]
 
 
 def _key(row):
@@ -74,12 +77,13 @@ def _same(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    """Equal as multisets of rows, columns matched by name."""
+def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]], rel: float = 1e-9) -> None:
+    """Equal as multisets of rows, columns matched by name; null and NaN are told apart."""
     cols = list(spark_df.columns)
-    assert sorted(expected.columns) == sorted(cols), (list(expected.columns), cols)
-    got = sorted(_rows(spark_df.toPandas(), cols), key=_key)
-    want = sorted(_rows(expected, cols), key=_key)
+    want_cols, want_rows = expected
+    assert sorted(want_cols) == sorted(cols), (want_cols, cols)
+    got = sorted(_rows(spark_df.collect(), cols, cols), key=_key)
+    want = sorted(_rows(want_rows, want_cols, cols), key=_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     bad = [(x, y) for x, y in zip(got, want) if not all(_same(a, b, rel) for a, b in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
