@@ -14,3 +14,20 @@ def feed_health_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and partition: rows, records, replayed copies, nulls and spans."""
     base = base_dir.rstrip("/")
     return feeds_health({name: read_feed(spark, f"{base}/{name}.parquet") for name in FEEDS})
+
+
+# Reference SQL (DuckDB) for the feed metrics, over views named after the tables.
+
+def _feed_health_sql(feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, "partition", sum(copies) AS rows, count(*) AS records, sum(copies) - count(*) AS replayed,
+       count(*) FILTER (WHERE null_key) AS null_keys, count(*) FILTER (WHERE null_value) AS null_values,
+       min("offset") AS min_offset, max("offset") AS max_offset, min(ts) AS min_time, max(ts) AS max_time
+FROM (SELECT "partition", "offset", count(*) AS copies, bool_or(key IS NULL) AS null_key,
+             bool_or(value IS NULL) AS null_value, min("timestamp") AS ts
+      FROM {feed} GROUP BY "partition", "offset")
+GROUP BY "partition"
+"""
+
+
+FEED_HEALTH_METRICS_SQL = "\nUNION ALL\n".join(_feed_health_sql(f) for f in FEEDS)

@@ -73,3 +73,32 @@ def click_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_daily_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct users per day of the log."""
     return L.daily_users(_log(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the click-log queries, over views named after
+# the tables.
+
+LOG_TOTAL_COUNT_SQL = "SELECT count(*) AS total_clicks FROM click_log"
+
+LOG_USER_COUNTS_SQL = """
+SELECT l.lookup_id, l.count_key, coalesce(c.n, 0) AS user_clicks
+FROM count_lookups l LEFT JOIN (SELECT user_id, count(*) AS n FROM click_log GROUP BY user_id) c ON l.count_key = c.user_id
+"""
+
+USER_STATS_SQL = """
+SELECT user_id, count(*) AS user_click_count, (SELECT count(*) FROM click_log) AS total_click_count
+FROM click_log GROUP BY user_id
+"""
+
+CLICK_HISTORY_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY click_timestamp DESC, id DESC) AS position,
+       id, click_timestamp, session_id
+FROM click_log WHERE user_id IN (SELECT count_key FROM count_lookups WHERE count_key IS NOT NULL)
+"""
+
+CLICK_EVENT_PUBLISH_SQL = """
+SELECT id, user_id AS key,
+       CAST(json_object('userId', user_id, 'action', 'click',
+                        'timestamp', strftime(click_timestamp, '%Y-%m-%dT%H:%M:%S.%f')) AS VARCHAR) AS value
+FROM click_log
+"""

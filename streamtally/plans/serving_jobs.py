@@ -171,3 +171,151 @@ def serving_log_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def changelog_count_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Updates that lower a key's count."""
     return S.count_drops(S.changelog_updates(_changelog(spark, base_dir)))
+
+
+# Reference SQL (DuckDB) for the serving queries, over views named after the
+# tables. The serving table is restated as the snapshot fully outer-joined
+# with per-key update counts and last updates. Job-time columns (new ids and
+# last_updated of changed rows) cannot be stated, so the SQL for the merge
+# and the rankings leaves them out.
+
+_SERVING_SQL = r"""
+WITH rec AS (
+  SELECT DISTINCT ON ("partition", "offset") key, value, "partition", "offset", "timestamp" FROM count_changelog
+), bodies AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) THEN value END AS valid_json FROM rec
+), shaped AS (
+  SELECT *, CASE WHEN valid_json IS NOT NULL THEN json_type(valid_json) END AS body_type FROM bodies
+), fields AS (
+  SELECT *,
+    CASE WHEN body_type = 'OBJECT' THEN json_extract_string(valid_json, '$.key') END AS body_key,
+    CASE WHEN body_type = 'OBJECT' THEN json_type(valid_json, '$.count') END AS count_type,
+    CASE WHEN body_type = 'OBJECT' THEN json_extract_string(valid_json, '$.count') END AS count_text
+  FROM shaped
+), decoded AS (
+  SELECT "partition", "offset", key, value, "timestamp" AS record_time, body_key AS count_key,
+    TRY_CAST(count_text AS BIGINT) AS count_value,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 'corrupt'
+         WHEN count_type IS NOT NULL AND count_type <> 'NULL'
+              AND (count_type NOT IN ('UBIGINT', 'BIGINT') OR TRY_CAST(count_text AS BIGINT) IS NULL) THEN 'corrupt'
+         WHEN body_key IS NULL THEN 'null_key'
+         WHEN count_type IS NULL OR count_type = 'NULL' THEN 'null_count' END AS reason
+  FROM fields
+), updates AS (
+  SELECT "partition", "offset", record_time, count_key, count_value FROM decoded WHERE reason IS NULL
+), agg AS (
+  SELECT count_key, count(*) AS k, min("partition") AS pmin, max("partition") AS pmax,
+         last(count_value ORDER BY "offset") AS last_by_offset,
+         last(count_value ORDER BY record_time, "partition", "offset") AS last_by_time
+  FROM updates GROUP BY count_key
+), serving AS (
+  SELECT coalesce(s.count_key, a.count_key) AS count_key,
+         CASE WHEN a.count_key IS NULL THEN s.count_value
+              WHEN a.pmin = a.pmax THEN a.last_by_offset ELSE a.last_by_time END AS count_value,
+         CASE WHEN s.count_key IS NOT NULL AND a.count_key IS NOT NULL THEN s.version + a.k
+              WHEN a.count_key IS NOT NULL THEN a.k - 1 ELSE s.version END AS version,
+         s.count_key IS NOT NULL AND a.count_key IS NULL AS unchanged, s.last_updated AS snapshot_updated
+  FROM count_snapshot s FULL OUTER JOIN agg a ON s.count_key = a.count_key
+), kinds AS (
+  SELECT *, CASE WHEN count_key = 'global' THEN 'global'
+                 WHEN regexp_matches(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z') THEN 'window'
+                 ELSE 'user' END AS kind
+  FROM serving
+)
+"""
+
+COUNT_CHANGELOG_DECODE_SQL = _SERVING_SQL + """
+SELECT "partition", "offset", record_time, count_key, count_value FROM updates
+"""
+
+CHANGELOG_REJECTS_SQL = _SERVING_SQL + """
+SELECT "partition", "offset", key, value, reason FROM decoded WHERE reason IS NOT NULL
+"""
+
+SERVING_COUNT_VERSIONS_SQL = _SERVING_SQL + "SELECT count_key, count_value, version FROM serving"
+
+GLOBAL_CLICK_LOOKUP_SQL = _SERVING_SQL + """
+SELECT coalesce(max(count_value) FILTER (WHERE count_key = 'global'), 0) AS global_count FROM serving
+"""
+
+LOOKUP_COUNTS_SQL = _SERVING_SQL + """
+SELECT l.lookup_id, l.count_key, s.count_value, s.version FROM count_lookups l JOIN serving s ON l.count_key = s.count_key
+"""
+
+LOOKUP_USER_COUNTS_SQL = _SERVING_SQL + """
+SELECT l.lookup_id, l.count_key, coalesce(s.count_value, 0) AS click_count
+FROM count_lookups l LEFT JOIN serving s ON l.count_key = s.count_key
+"""
+
+COUNT_KEY_EXISTS_SQL = _SERVING_SQL + """
+SELECT l.lookup_id, l.count_key, s.count_key IS NOT NULL AS present
+FROM count_lookups l LEFT JOIN serving s ON l.count_key = s.count_key
+"""
+
+RANKED_COUNTS_RANKS_SQL = _SERVING_SQL + """
+SELECT row_number() OVER (ORDER BY count_value DESC, count_key) AS rank, count_key, count_value
+FROM kinds WHERE kind = 'user'
+"""
+
+LEADERBOARD_RANKS_SQL = _SERVING_SQL + """
+SELECT rank, user_id, click_count, count(*) OVER () AS total_users FROM (
+  SELECT row_number() OVER (ORDER BY count_value DESC, count_key) AS rank, count_key AS user_id, count_value AS click_count
+  FROM kinds WHERE kind = 'user') WHERE rank <= 10
+"""
+
+LEADERBOARD_WITH_WINDOWS_RANKS_SQL = _SERVING_SQL + """
+SELECT rank, user_id, click_count, count(*) OVER () AS total_users FROM (
+  SELECT row_number() OVER (ORDER BY count_value DESC, count_key) AS rank, count_key AS user_id, count_value AS click_count
+  FROM kinds WHERE count_key <> 'global') WHERE rank <= 10
+"""
+
+CLICK_SUMMARY_SQL = _SERVING_SQL + """
+SELECT coalesce(max(count_value) FILTER (WHERE count_key = 'global'), 0) AS total_clicks,
+       count(*) FILTER (WHERE kind = 'user') AS total_users,
+       coalesce(avg(count_value) FILTER (WHERE kind = 'user'), 0.0) AS avg_clicks_per_user
+FROM kinds
+"""
+
+CLICK_SUMMARY_WITH_WINDOWS_SQL = _SERVING_SQL + """
+SELECT coalesce(max(count_value) FILTER (WHERE count_key = 'global'), 0) AS total_clicks,
+       count(*) FILTER (WHERE count_key <> 'global') AS total_users,
+       coalesce(avg(count_value) FILTER (WHERE count_key <> 'global'), 0.0) AS avg_clicks_per_user
+FROM kinds
+"""
+
+COUNT_KEY_KINDS_SQL = _SERVING_SQL + r"""
+SELECT count_key, kind,
+       CASE WHEN kind = 'window' THEN regexp_extract(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z', 1)
+            WHEN kind = 'user' THEN count_key END AS user_key,
+       CASE WHEN kind = 'window' THEN make_timestamp(CAST(regexp_extract(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z', 2) AS BIGINT) * 1000) END AS window_start,
+       CASE WHEN kind = 'window' THEN make_timestamp(CAST(regexp_extract(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z', 3) AS BIGINT) * 1000) END AS window_end,
+       count_value
+FROM kinds
+"""
+
+USER_WINDOW_PROFILE_SQL = f"""
+WITH w AS ({COUNT_KEY_KINDS_SQL})
+SELECT user_key, count(*) AS windows, sum(count_value) AS window_clicks, max(count_value) AS max_window_count,
+       arg_min(window_start, (-count_value, window_start)) AS busiest_window_start
+FROM w WHERE kind = 'window' GROUP BY user_key
+"""
+
+SERVING_LOG_DRIFT_SQL = _SERVING_SQL + """
+, users AS (SELECT count_key AS user_key, count_value FROM kinds WHERE kind = 'user'),
+logged AS (SELECT user_id AS user_key, count(*) AS n FROM click_log GROUP BY user_id)
+SELECT coalesce(u.user_key, l.user_key) AS user_key, coalesce(u.count_value, 0) AS serving_count,
+       coalesce(l.n, 0) AS log_count, coalesce(u.count_value, 0) - coalesce(l.n, 0) AS drift
+FROM users u FULL OUTER JOIN logged l ON u.user_key = l.user_key
+"""
+
+CHANGELOG_COUNT_DROPS_SQL = _SERVING_SQL + """
+, spans AS (SELECT count_key, min("partition") <> max("partition") AS spans FROM updates GROUP BY count_key),
+ordered AS (
+  SELECT u.*, lag(count_value) OVER (
+           PARTITION BY u.count_key
+           ORDER BY CASE WHEN s.spans THEN epoch_us(record_time) ELSE 0 END, "partition", "offset") AS previous_count
+  FROM updates u JOIN spans s ON u.count_key = s.count_key
+)
+SELECT "partition", "offset", count_key, previous_count, count_value FROM ordered WHERE count_value < previous_count
+"""
