@@ -15,7 +15,7 @@ ISO text from a broken record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,32 +81,42 @@ def _array_time(parts: Column) -> Column:
     return F.when(in_range, made)
 
 
-def decode_click(value: Column) -> Column:
-    """Decode a click body into a struct.
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated once per row.
 
-    Fields: ``ok`` (the body is a valid click), ``user_id``, ``action`` and
-    ``event_time`` (timestamp_ntz, microseconds, nanoseconds truncated).
+    A one-element ``inline`` makes the parse a generator output: later
+    field accesses and filters refer to it and cannot be inlined back into
+    several copies of the parse by the optimizer.
     """
-    first = F.from_json(value, _ARRAY_BODY, JSON_OPTIONS)
-    first_ok = first.isNotNull() & first[_CORRUPT].isNull()
-    array_ts = first["timestamp"]
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
+def with_click_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``click_ok``, ``click_user``, ``click_action`` and ``click_time`` to each row.
+
+    ``click_ok`` says whether the body is a valid click; ``click_time`` is
+    the event time as timestamp_ntz (microseconds, nanoseconds truncated).
+    """
+    body = F.col(value)
+    first = parse_once(df, F.from_json(body, _ARRAY_BODY, JSON_OPTIONS), "_j1")
+    j1 = F.col("_j1")
+    retry = j1.isNotNull() & j1[_CORRUPT].isNotNull()
+    both = parse_once(first, F.when(retry, F.from_json(body, _TEXT_BODY, JSON_OPTIONS)), "_j2")
+    j2 = F.col("_j2")
+
+    first_ok = j1.isNotNull() & j1[_CORRUPT].isNull()
+    array_ts = j1["timestamp"]
     array_time = _array_time(array_ts)
     array_valid = first_ok & (array_ts.isNull() | array_time.isNotNull())
-
-    second = F.when(first.isNotNull() & first[_CORRUPT].isNotNull(), F.from_json(value, _TEXT_BODY, JSON_OPTIONS))
-    second_ok = second.isNotNull() & second[_CORRUPT].isNull()
-    text_ts = second["timestamp"]
+    second_ok = j2.isNotNull() & j2[_CORRUPT].isNull()
+    text_ts = j2["timestamp"]
     text_time = F.when(text_ts.rlike(ISO_LOCAL_DATE_TIME), text_ts.try_cast("timestamp_ntz"))
     text_valid = second_ok & text_time.isNotNull()
 
-    return F.struct(
-        (array_valid | text_valid).alias("ok"),
-        F.when(array_valid, first["userId"]).when(text_valid, second["userId"]).alias("user_id"),
-        F.when(array_valid, first["action"]).when(text_valid, second["action"]).alias("action"),
-        F.when(array_valid, array_time).when(text_valid, text_time).alias("event_time"),
+    return both.select(
+        *[c for c in df.columns],
+        F.coalesce(array_valid | text_valid, F.lit(False)).alias("click_ok"),
+        F.when(array_valid, j1["userId"]).when(text_valid, j2["userId"]).alias("click_user"),
+        F.when(array_valid, j1["action"]).when(text_valid, j2["action"]).alias("click_action"),
+        F.when(array_valid, array_time).when(text_valid, text_time).alias("click_time"),
     )
-
-
-def decode_ok(value: Column) -> Column:
-    """True when the body is a valid click (cheaper than the full decode for counting)."""
-    return F.coalesce(decode_click(value)["ok"], F.lit(False))

@@ -44,10 +44,14 @@ def write_log(rows: DataFrame, path: str) -> None:
     """Write log rows partitioned by click date, replacing only the dates written.
 
     Re-running the job over the same feed rewrites the same dates with the
-    same rows, so no row is ever doubled.
+    same rows, so no row is ever doubled. Rows are range-partitioned on
+    (date, user, record): each task writes a contiguous, user-sorted slice
+    (so per-user reads skip row groups by their statistics), and neither a
+    busy day nor a heavy user ends up in a single task.
     """
     (
-        rows.repartition("click_date")
+        rows.repartitionByRange("click_date", "user_id", "partition", "offset")
+        .sortWithinPartitions("click_date", "user_id", "partition", "offset")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("click_date")
@@ -97,7 +101,8 @@ def click_history(lookups: DataFrame, log: DataFrame, rows_per_bucket: int = 1_0
     """
     asked = lookups.where(F.col("count_key").isNotNull()).select(F.col("count_key").alias("user_id")).distinct()
     rows = log.join(asked, "user_id", "left_semi")
-    t_us = F.unix_micros(F.col("click_timestamp").cast("timestamp"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    t_us = F.timestamp_diff("MICROSECOND", epoch, F.col("click_timestamp"))
     prepared = rows.withColumn("_t", -t_us).withColumn("_i", -F.col("id")).withColumn("_one", F.lit(1).cast("long"))
     ranked = running_aggregate(
         prepared,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.clickjson import decode_click
+from streamtally.functions.clickjson import with_click_fields
 from streamtally.functions.countkeys import KIND_GLOBAL, KIND_USER, KIND_WINDOW, GLOBAL_KEY, window_key
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import distinct_records, minute_window, utc_day_start, utc_hour_start
@@ -26,35 +26,29 @@ WINDOW_MS = 60_000
 
 def decoded_clicks(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded body (no dedup, no row dropped)."""
-    return feed.select(
-        "partition",
-        "offset",
-        F.col("key").alias("record_key"),
-        F.col("timestamp").alias("record_time"),
-        "value",
-        decode_click(F.col("value")).alias("_d"),
+    narrow = feed.select(
+        "partition", "offset", F.col("key").alias("record_key"), F.col("timestamp").alias("record_time"), "value"
     )
+    return with_click_fields(narrow)
 
 
 def click_events(feed: DataFrame) -> DataFrame:
     """Typed clicks: one row per distinct record whose body decodes."""
-    d = decoded_clicks(feed)
-    events = d.where(F.col("_d.ok")).select(
+    events = decoded_clicks(feed).where("click_ok").select(
         "partition",
         "offset",
         "record_key",
         "record_time",
-        F.col("_d.user_id").alias("user_id"),
-        F.col("_d.action").alias("action"),
-        F.col("_d.event_time").alias("event_time"),
+        F.col("click_user").alias("user_id"),
+        F.col("click_action").alias("action"),
+        F.col("click_time").alias("event_time"),
     )
     return distinct_records(events)
 
 
 def click_rejects(feed: DataFrame) -> DataFrame:
     """Records whose body is null or not a valid click, with the reason."""
-    d = decoded_clicks(feed)
-    rejects = d.where(~F.coalesce(F.col("_d.ok"), F.lit(False))).select(
+    rejects = decoded_clicks(feed).where(~F.col("click_ok")).select(
         "partition",
         "offset",
         F.col("record_key").alias("key"),
@@ -69,9 +63,43 @@ def counted_records(feed: DataFrame) -> DataFrame:
 
     The body is decoded before the dedup shuffle, so only narrow rows move.
     """
-    ok = F.coalesce(decode_click(F.col("value"))["ok"], F.lit(False))
-    narrow = feed.where(ok).select("partition", "offset", "key", "timestamp")
-    return distinct_records(narrow)
+    narrow = with_click_fields(feed.select("partition", "offset", "key", "timestamp", "value"))
+    return distinct_records(narrow.where("click_ok").select("partition", "offset", "key", "timestamp"))
+
+
+def staged_records(feed: DataFrame) -> DataFrame:
+    """Each distinct record once, decoded: (partition, offset, key, timestamp, click_ok, value).
+
+    ``value`` is kept only for records that do not decode, so the staged
+    table stays narrow; counts and rejects are both read from it.
+    """
+    decoded = with_click_fields(feed.select("partition", "offset", "key", "timestamp", "value"))
+    return distinct_records(
+        decoded.select(
+            "partition",
+            "offset",
+            "key",
+            "timestamp",
+            "click_ok",
+            F.when(~F.col("click_ok"), F.col("value")).alias("value"),
+        )
+    )
+
+
+def counted_of_staged(staged: DataFrame) -> DataFrame:
+    """Counted records of a staged table."""
+    return staged.where("click_ok").select("partition", "offset", "key", "timestamp")
+
+
+def rejects_of_staged(staged: DataFrame) -> DataFrame:
+    """Rejected records of a staged table, with the reason."""
+    return staged.where(~F.col("click_ok")).select(
+        "partition",
+        "offset",
+        "key",
+        "value",
+        F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("corrupt")).alias("reason"),
+    )
 
 
 def user_click_counts(counted: DataFrame) -> DataFrame:

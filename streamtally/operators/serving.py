@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.functions.clickjson import parse_once
 from streamtally.functions.countkeys import GLOBAL_KEY, KIND_USER, KIND_WINDOW, key_kind, window_key_parts
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import distinct_records, utc_day
@@ -45,16 +46,20 @@ SERVING_COLUMNS = ["id", "count_key", "count_value", "last_updated", "version"]
 
 
 def decode_changelog(changelog: DataFrame) -> DataFrame:
-    """Every changelog row with its body key and count and, for unusable rows, the reason."""
-    body = F.from_json(F.col("value"), _BODY, _JSON_OPTIONS)
-    parsed = body.isNotNull() & body[_CORRUPT].isNull()
+    """Every changelog row with its body key and count and, for unusable rows, the reason.
+
+    The body is parsed once per row; the fields are read from that parse.
+    """
+    parsed = parse_once(changelog, F.from_json(F.col("value"), _BODY, _JSON_OPTIONS), "_body")
+    body = F.col("_body")
+    ok = body.isNotNull() & body[_CORRUPT].isNull()
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~parsed, F.lit("corrupt"))
+        .when(~ok, F.lit("corrupt"))
         .when(body["key"].isNull(), F.lit("null_key"))
         .when(body["count"].isNull(), F.lit("null_count"))
     )
-    return changelog.select(
+    return parsed.select(
         "key",
         "value",
         "partition",

@@ -110,12 +110,14 @@ def run_click_count_job(spark: SparkSession, base_dir: str, out_dir: str) -> str
     Writes below ``out_dir``: ``rejects`` (quarantined records with the
     reason), ``counts`` (kind, count_key, count_value) and ``changelog`` (the
     published wire records: key = count_key, JSON body key, count,
-    lastUpdated). The window tallies are written once and the three kinds
-    of count roll up from them.
+    lastUpdated). The feed is decoded and deduplicated once into
+    ``records`` (the raw text is kept only for rejected records); the window
+    tallies are written once and the three kinds of count roll up from them.
     """
-    feed = _feed(spark, base_dir)
-    C.click_rejects(feed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    tallies = C.window_tallies(C.with_lateness(C.counted_records(feed)))
+    C.staged_records(_feed(spark, base_dir)).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    C.rejects_of_staged(records).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    tallies = C.window_tallies(C.with_lateness(C.counted_of_staged(records)))
     tallies.write.mode("overwrite").parquet(f"{out_dir}/window_tallies")
     counts = C.click_counts(spark.read.parquet(f"{out_dir}/window_tallies"))
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts")

@@ -24,8 +24,13 @@ def _lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_click_log_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Write decodable clicks with a user and time to ``log`` (by click date) and the rest to ``rejects``."""
-    events = click_events(read_feed(spark, _path(base_dir, "click_feed")))
+    """Write decodable clicks with a user and time to ``log`` (by click date) and the rest to ``rejects``.
+
+    The feed is decoded and deduplicated once into ``events``; the log and
+    the rejects are both read from there.
+    """
+    click_events(read_feed(spark, _path(base_dir, "click_feed"))).write.mode("overwrite").parquet(f"{out_dir}/events")
+    events = spark.read.parquet(f"{out_dir}/events")
     L.write_log(L.log_rows(events), f"{out_dir}/log")
     L.log_rejects(events).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return out_dir
