@@ -20,6 +20,7 @@ from streamtally.functions.clickjson import with_click_fields
 from streamtally.functions.countkeys import KIND_GLOBAL, KIND_USER, KIND_WINDOW, GLOBAL_KEY, window_key
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import distinct_records, minute_window, utc_day_start, utc_hour_start
+from streamtally.sources.sinks import checkpointed
 
 WINDOW_MS = 60_000
 
@@ -249,6 +250,7 @@ def count_records(counts: DataFrame, clock: Column | None = None) -> DataFrame:
 
 def click_count_reconciliation(counted: DataFrame, lateness: DataFrame) -> DataFrame:
     """Per user: all-time count = on-time window counts + late records, checked."""
+    lateness = checkpointed(lateness)
     tallies = window_tallies(lateness).where(F.col("key").isNotNull())
     per_user = tallies.groupBy(F.col("key").alias("user_key")).agg(
         F.sum("records").alias("user_count"),
@@ -274,6 +276,7 @@ def trending_users(counted: DataFrame, hours: int = 1, limit: int = 10) -> DataF
     The end of the feed, T, is a scalar subquery; the filter and count are one
     partial aggregate and the top-k needs no full sort.
     """
+    counted = checkpointed(counted)
     t_end = counted.select(F.max("timestamp")).scalar()
     recent = counted.where(
         F.col("key").isNotNull()
@@ -333,16 +336,15 @@ def click_spikes(counted: DataFrame, factor: float = 4.0, min_clicks: int = 5) -
     A user's usual rate is the mean of their per-minute counts over the
     minutes they were active. A minute is a spike when it holds at least
     ``min_clicks`` clicks and at least ``factor`` times the usual rate. The
-    per-user statistics are a partial aggregate; the join back is on the user
-    key, where adaptive execution splits a heavy user's partition.
+    per-user mean is a window over the user's minute counts: a user has at
+    most one row per minute of the feed's span, however many clicks they
+    send, so no window grows with the data volume.
     """
-    minutes = windowed_click_counts(counted)
-    usual = minutes.groupBy("user_key").agg(
-        F.avg("click_count").alias("usual_per_minute"),
-        F.count("*").alias("active_minutes"),
-    )
+    per_user = Window.partitionBy("user_key")
     return (
-        minutes.join(usual, "user_key")
+        windowed_click_counts(counted)
+        .withColumn("usual_per_minute", F.avg("click_count").over(per_user))
+        .withColumn("active_minutes", F.count("*").over(per_user))
         .withColumn("spike_ratio", F.col("click_count") / F.col("usual_per_minute"))
         .where((F.col("click_count") >= min_clicks) & (F.col("spike_ratio") >= factor))
         .select(
@@ -365,7 +367,7 @@ def running_click_counts(counted: DataFrame, rows_per_bucket: int = 1_000_000) -
     heavy user.
     """
     order = ["timestamp", "partition", "offset"]
-    base = counted.withColumn("_one", F.lit(1).cast("long"))
+    base = checkpointed(counted.withColumn("_one", F.lit(1).cast("long")))
     per_user = running_aggregate(
         base.where(F.col("key").isNotNull()),
         keys=["key"],

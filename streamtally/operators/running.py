@@ -6,9 +6,11 @@ task holds it too. Here a key's rows are cut into consecutive slices of its
 ordering column, each slice is scanned by its own window, and the totals of
 earlier slices are added back from a small table of slice totals:
 
-1. Count rows per key (a partial aggregate, cheap). Keys with more than
-   ``rows_per_bucket`` rows are *heavy*; there are at most
-   ``rows / rows_per_bucket`` of them.
+1. Count rows per key (a partial aggregate, cheap). A key is *heavy* when
+   it holds more than ``rows_per_bucket`` rows and more than
+   1/``MAX_HEAVY_KEYS`` of all rows, so there are at most ``MAX_HEAVY_KEYS``
+   heavy keys and their table is always small enough to broadcast. The total
+   is a scalar subquery, planned in the same query, with no extra action.
 2. Heavy keys get a slice width so that a slice holds about
    ``rows_per_bucket`` rows; other keys stay in slice 0.
 3. One window per (key, slice) gives the running values inside a slice.
@@ -29,9 +31,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Heavy-key tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle and left to adaptive execution's skew handling.
-BROADCAST_ROW_LIMIT = 100_000
+from streamtally.sources.sinks import checkpointed
+
+# Upper bound on the number of heavy keys, hence on the broadcast table of
+# their slice widths.
+MAX_HEAVY_KEYS = 10_000
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
@@ -39,11 +43,15 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str], prefix: str)
 
 
 def _slice(df: DataFrame, keys: list[str], bucket_on: Column, rows_per_bucket: int) -> DataFrame:
-    with_b = df.withColumn("_b", bucket_on.cast("long"))
+    # The input feeds the key statistics, the windows and the slice totals:
+    # written once, it is read three times instead of being recomputed.
+    with_b = checkpointed(df.withColumn("_b", bucket_on.cast("long")))
     stats = with_b.groupBy(*keys).agg(
         F.count("*").alias("_n"), F.min("_b").alias("_bmin"), F.max("_b").alias("_bmax")
     )
-    heavy = stats.where(F.col("_n") > rows_per_bucket).select(
+    total = stats.select(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(rows_per_bucket), total / F.lit(MAX_HEAVY_KEYS))
+    heavy = stats.where(F.col("_n") > threshold).select(
         *[F.col(k).alias(f"_h_{k}") for k in keys],
         "_bmin",
         F.greatest(
@@ -53,12 +61,7 @@ def _slice(df: DataFrame, keys: list[str], bucket_on: Column, rows_per_bucket: i
         .cast("long")
         .alias("_width"),
     )
-    n_heavy = heavy.count()
-    if n_heavy == 0:
-        return with_b.withColumn("_bucket", F.lit(0).cast("long")).withColumn("_heavy", F.lit(False))
-    side = F.broadcast(heavy) if n_heavy <= BROADCAST_ROW_LIMIT else heavy
-    cond = _key_match(with_b, heavy, keys, "_h_")
-    joined = with_b.join(side, cond, "left")
+    joined = with_b.join(F.broadcast(heavy), _key_match(with_b, heavy, keys, "_h_"), "left")
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col("_b") - F.col("_bmin")) / F.col("_width"))
     )

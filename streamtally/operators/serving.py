@@ -26,6 +26,7 @@ from streamtally.functions.clickjson import parse_once
 from streamtally.functions.countkeys import GLOBAL_KEY, KIND_USER, KIND_WINDOW, key_kind, window_key_parts
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import distinct_records, utc_day
+from streamtally.sources.sinks import checkpointed
 
 _CORRUPT = "_corrupt"
 _BODY = T.StructType(
@@ -254,7 +255,7 @@ def ranked_counts(serving: DataFrame, rows_per_bucket: int = 1_000_000) -> DataF
     its count by key. The latter is a running count per count value, which
     ``running_aggregate`` slices by key prefix when many users share a count.
     """
-    users = serving_with_kinds(serving).where(F.col("kind") == F.lit(KIND_USER))
+    users = checkpointed(serving_with_kinds(serving).where(F.col("kind") == F.lit(KIND_USER)))
     per_value = users.groupBy("count_value").agg(F.count("*").alias("_same"))
     above = per_value.select(
         "count_value",
@@ -368,11 +369,11 @@ def count_drops(updates: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFra
     keys (such as 'global') into offset or time ranges. A key kept in one
     partition is ordered by offset, otherwise by time, partition, offset.
     """
+    # One row per key; adaptive execution broadcasts it when small and
+    # otherwise splits the partition of a key as busy as 'global'.
+    updates = checkpointed(updates)
     spread = updates.groupBy("count_key").agg((F.min("partition") != F.max("partition")).alias("_spans"))
-    spanning = spread.where("_spans").select("count_key", "_spans")
-    n_spanning = spanning.count()
-    side = F.broadcast(spanning) if n_spanning <= 100_000 else spanning
-    tagged = updates.join(side, "count_key", "left").withColumn("_spans", F.coalesce("_spans", F.lit(False)))
+    tagged = updates.join(spread, "count_key")
     t_us = F.unix_micros("record_time")
     prepared = tagged.withColumn("_o1", F.when(F.col("_spans"), t_us).otherwise(F.lit(0)))
     lagged = running_aggregate(

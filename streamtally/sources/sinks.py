@@ -40,6 +40,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with its lineage cut.
+
+    Used where one expensive input (decoded, deduplicated records) feeds
+    several branches of a plan: every branch then scans the written rows
+    instead of decoding and shuffling the source again, and a lost executor
+    costs a re-read, not a recomputation from the source.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared work root."""
     return f"{work_root(spark)}/streamtally/{name}/{uuid.uuid4().hex}"
