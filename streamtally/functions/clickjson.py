@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.functions.once import with_columns_once
+
 _CORRUPT = "_corrupt"
 
 # Parser options matching a default JVM JSON mapper: no single quotes and no
@@ -82,13 +84,8 @@ def _array_time(parts: Column) -> Column:
 
 
 def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add ``parsed`` as column ``name``, evaluated once per row.
-
-    A one-element ``inline`` makes the parse a generator output: later
-    field accesses and filters refer to it and cannot be inlined back into
-    several copies of the parse by the optimizer.
-    """
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+    """Add ``parsed`` as column ``name``, evaluated once per row."""
+    return with_columns_once(df, {name: parsed})
 
 
 def with_click_fields(df: DataFrame, value: str = "value") -> DataFrame:

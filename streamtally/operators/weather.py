@@ -25,6 +25,7 @@ from streamtally.functions.numbers import (
     parse_number,
     to_fahrenheit,
 )
+from streamtally.functions.once import with_columns_once
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import RECORD_ID, distinct_records, utc_day
 
@@ -47,20 +48,23 @@ def with_fields(records: DataFrame) -> DataFrame:
 
     Adds ``n_fields``, ``station``, ``raw_temp``, ``temp_c``, ``raw_humidity``
     and ``humidity``; the last five are null when the line has fewer than
-    three fields.
+    three fields. The split and the number parses run once per line.
     """
-    parts = _fields(F.col("value"))
+    split = with_columns_once(records, {"_parts": _fields(F.col("value"))})
+    parts = F.col("_parts")
     enough = F.size(parts) >= 3
-    return (
-        records.withColumn("_parts", parts)
-        .withColumn("n_fields", F.when(F.col("value").isNotNull(), F.size("_parts")))
-        .withColumn("station", F.when(enough, F.get("_parts", 0)))
-        .withColumn("raw_temp", F.when(enough, F.get("_parts", 1)))
-        .withColumn("raw_humidity", F.when(enough, F.get("_parts", 2)))
-        .drop("_parts")
-        .withColumn("temp_c", parse_number(F.col("raw_temp")))
-        .withColumn("humidity", parse_number(F.col("raw_humidity")))
+    fields = with_columns_once(
+        split,
+        {
+            "n_fields": F.when(F.col("value").isNotNull(), F.size(parts)),
+            "station": F.when(enough, F.get(parts, 0)),
+            "raw_temp": F.when(enough, F.get(parts, 1)),
+            "raw_humidity": F.when(enough, F.get(parts, 2)),
+            "temp_c": F.when(enough, parse_number(F.get(parts, 1))),
+            "humidity": F.when(enough, parse_number(F.get(parts, 2))),
+        },
     )
+    return fields.drop("_parts")
 
 
 def is_hot(temp_c: Column) -> Column:
