@@ -120,3 +120,25 @@ def daily_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return log.groupBy(F.to_date("click_timestamp").alias("click_date")).agg(
         F.approx_count_distinct("user_id", rsd).alias("distinct_users"), F.count("*").alias("clicks")
     )
+
+
+def session_activity(log: DataFrame) -> DataFrame:
+    """Per session of the click log: its users, clicks, first and last click and duration.
+
+    Rows without a session are left out. All parts are mergeable aggregates,
+    so a heavy user's many sessions spread over tasks like any others.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("click_timestamp"))
+    return (
+        log.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.countDistinct("user_id").alias("users"),
+            F.min("user_id").alias("user_id"),
+            F.count("*").alias("clicks"),
+            F.min("click_timestamp").alias("first_click"),
+            F.max("click_timestamp").alias("last_click"),
+            ((F.max(micros) - F.min(micros)) / F.lit(1_000_000)).alias("duration_seconds"),
+        )
+    )

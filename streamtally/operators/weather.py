@@ -284,3 +284,43 @@ def station_temperature_quantiles(hot: DataFrame, accuracy: int = 10_000) -> Dat
 def weather_records(feed: DataFrame) -> DataFrame:
     """The topic dump with each (partition, offset) once, columns unchanged."""
     return distinct_records(feed).select("key", "value", *RECORD_ID, "timestamp")
+
+
+def station_reading_gaps(readings: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Per station, its readings and the longest silence between two consecutive ones.
+
+    Readings are ordered by record time, partition and offset; the gap is
+    the time from one reading to the next in milliseconds. The previous
+    reading of each row comes from ``running_aggregate``, which slices a busy
+    station's history by time. ``gap_start`` is the earliest reading that
+    opens a longest gap; stations with a single reading have no gap.
+    """
+    t_ms = F.unix_millis("record_time")
+    prepared = readings.select("station", "partition", "offset", "record_time", t_ms.alias("_t"))
+    lagged = running_aggregate(
+        prepared,
+        keys=["station"],
+        order=["_t", "partition", "offset"],
+        bucket_on=F.col("_t"),
+        previous={"_t": "_prev"},
+        rows_per_bucket=rows_per_bucket,
+    )
+    gap = F.col("_t") - F.col("_prev")
+    return (
+        lagged.groupBy("station")
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("record_time").alias("first_reading"),
+            F.max("record_time").alias("last_reading"),
+            F.max(gap).alias("max_gap_ms"),
+            F.min(F.when(gap.isNotNull(), F.struct((-gap).alias("neg"), F.col("_prev").alias("start")))).alias("_g"),
+        )
+        .select(
+            "station",
+            "readings",
+            "first_reading",
+            "last_reading",
+            "max_gap_ms",
+            F.timestamp_millis(F.col("_g.start")).alias("gap_start"),
+        )
+    )

@@ -80,6 +80,11 @@ def log_daily_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.daily_users(_log(spark, base_dir))
 
 
+def session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users, clicks, first and last click and duration of each click-log session."""
+    return L.session_activity(_log(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the click-log queries, over views named after
 # the tables.
 
@@ -107,3 +112,10 @@ SELECT id, user_id AS key,
                         'timestamp', strftime(click_timestamp, '%Y-%m-%dT%H:%M:%S.%f')) AS VARCHAR) AS value
 FROM click_log
 """
+
+SESSION_ACTIVITY_SQL = """
+SELECT session_id, count(DISTINCT user_id) AS users, min(user_id) AS user_id, count(*) AS clicks,
+       min(click_timestamp) AS first_click, max(click_timestamp) AS last_click,
+       (epoch_us(max(click_timestamp)) - epoch_us(min(click_timestamp))) / 1e6 AS duration_seconds
+FROM click_log WHERE session_id IS NOT NULL GROUP BY session_id
+"""

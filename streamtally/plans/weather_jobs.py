@@ -106,6 +106,11 @@ def station_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFra
     return W.station_temperature_quantiles(W.hot_readings_of_feed(read_feed(spark, feed_path(base_dir))))
 
 
+def station_reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, reading count, first and last reading and the longest silence between readings."""
+    return W.station_reading_gaps(parse_readings(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the weather queries, over views named after the
 # tables. It restates the rules independently: a number is what the JVM's
 # Double.valueOf accepts (hex floats and f/d suffixes included), means are
@@ -260,3 +265,15 @@ SELECT station, count(*) AS readings,
        count(*) FILTER (WHERE temp_c > 30.0 AND NOT isnan(temp_c)) / count(*) AS hot_share
 FROM outcomes WHERE temp_c IS NOT NULL GROUP BY station
 """
+
+STATION_READING_GAPS_SQL = _FIELDS_SQL + """
+, ordered AS (
+  SELECT station, "timestamp" AS record_time, epoch_ms("timestamp") AS t,
+         lag(epoch_ms("timestamp")) OVER (PARTITION BY station ORDER BY "timestamp", "partition", "offset") AS prev
+  FROM outcomes WHERE temp_c IS NOT NULL
+)
+SELECT station, count(*) AS readings, min(record_time) AS first_reading, max(record_time) AS last_reading,
+       max(t - prev) AS max_gap_ms,
+       make_timestamp(arg_min(prev, (-(t - prev), prev)) FILTER (WHERE prev IS NOT NULL) * 1000) AS gap_start
+FROM ordered GROUP BY station
+"""

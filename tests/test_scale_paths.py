@@ -189,3 +189,12 @@ def test_count_drops_with_sliced_keys(spark, sf001):
     # Compared as collected rows: exceptAll over a dropDuplicates lineage
     # fails to plan in this Spark version.
     assert sorted(sliced.collect()) == sorted(plain.collect())
+
+
+def test_reading_gaps_with_sliced_stations(spark, sf001):
+    from streamtally.operators import weather as W
+
+    readings = WJ.parse_readings(spark, sf001)
+    sliced = W.station_reading_gaps(readings, rows_per_bucket=25)
+    plain = W.station_reading_gaps(readings)
+    assert sorted(sliced.collect()) == sorted(plain.collect())

@@ -37,6 +37,7 @@ CASES = [
     ("user_stats", LJ.user_stats, LJ.USER_STATS_SQL, None),
     ("click_history", LJ.click_history, LJ.CLICK_HISTORY_SQL, None),
     ("click_event_publish", LJ.click_event_publish, LJ.CLICK_EVENT_PUBLISH_SQL, None),
+    ("session_activity", LJ.session_activity, LJ.SESSION_ACTIVITY_SQL, None),
     ("feed_health_metrics", HJ.feed_health_metrics, HJ.FEED_HEALTH_METRICS_SQL, None),
 ]
 

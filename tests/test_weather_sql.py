@@ -17,6 +17,7 @@ CASES = [
     ("station_report_batch", WJ.STATION_REPORTS_SQL),
     ("reading_quality_daily", WJ.READING_QUALITY_DAILY_SQL),
     ("station_hot_share", WJ.STATION_HOT_SHARE_SQL),
+    ("station_reading_gaps", WJ.STATION_READING_GAPS_SQL),
 ]
 
 
