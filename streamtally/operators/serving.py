@@ -12,7 +12,7 @@ time, then partition, then offset.
 The read side answers lookups, a leaderboard and summaries. Keys are of kind
 ``global`` (exactly 'global'), ``window`` (``<user>-window-<ms>-<ms>``) or
 ``user``. The leaderboard and summary take user rows only; the
-``*_with_windows`` variants reproduce the original service, which only
+``*_with_windows`` variants reproduce the click service's read API, which only
 excluded the global row and so let window rows compete with users.
 """
 
@@ -284,7 +284,7 @@ def leaderboard(serving: DataFrame, limit: int = 10, with_windows: bool = False)
     """Top rows by count (ties by key), ranked, with the number of rows returned.
 
     Only user rows take part unless ``with_windows``, in which case every row
-    but 'global' does, as in the original service. The top-k is planned as
+    but 'global' does, as the click service's read API ranks them. The top-k is planned as
     a bounded take, not a full sort.
     """
     if limit < 0:

@@ -34,7 +34,7 @@ def _lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serving_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The serving table (snapshot plus the whole changelog), contract columns only."""
+    """The serving table (snapshot plus the whole changelog), serving columns only."""
     updates = S.changelog_updates(_changelog(spark, base_dir))
     return S.serving_merge(_snapshot(spark, base_dir), updates).select(*S.SERVING_COLUMNS)
 
@@ -138,7 +138,7 @@ def leaderboard(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFram
 
 
 def leaderboard_with_windows(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
-    """The leaderboard where window rows compete with users, as in the original service."""
+    """The leaderboard where window rows compete with users, as the click service's read API counts them."""
     return S.leaderboard(serving_table(spark, base_dir), limit, with_windows=True)
 
 
@@ -148,7 +148,7 @@ def click_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def click_summary_with_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The summary counting window rows as users, as in the original service."""
+    """The summary counting window rows as users, as the click service's read API counts them."""
     return S.click_summary(serving_table(spark, base_dir), with_windows=True)
 
 

@@ -82,3 +82,19 @@ def minute_window(ts: Column, size_ms: int = 60_000) -> tuple[Column, Column]:
     """Epoch-aligned half-open tumbling window [start, end) of ``size_ms`` holding ``ts``."""
     start_ms = F.floor(F.unix_millis(ts) / F.lit(size_ms)) * F.lit(size_ms)
     return F.timestamp_millis(start_ms), F.timestamp_millis(start_ms + F.lit(size_ms))
+
+
+def observed(feed: DataFrame, name: str) -> DataFrame:
+    """``feed`` with in-flight metrics attached under ``name``.
+
+    Rows, null keys, null values and the latest record time are computed
+    as the rows pass, with no extra scan; streaming queries report them per
+    micro-batch in ``lastProgress["observedMetrics"]``.
+    """
+    return feed.observe(
+        name,
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.max("timestamp").alias("max_time"),
+    )

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import serving as S
+from streamtally.sources.envelope import observed
 from streamtally.sources.sinks import read_committed_batches, write_batch
 from streamtally.streaming.click_counter import dedup_recent
 
@@ -98,7 +99,7 @@ def start_serving_stream(
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
     updates = trigger(
-        update_state_stream(changelog)
+        update_state_stream(observed(changelog, "count_changelog"))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/updates")
         .foreachBatch(_publish(f"{out_dir}/updates"))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import weather as W
+from streamtally.sources.envelope import observed
 from streamtally.sources.sinks import read_committed_batches, write_batch
 from streamtally.streaming.click_counter import dedup_recent
 
@@ -85,7 +86,7 @@ def start_station_reports(
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
     reports = trigger(
-        station_sums_stream(stream)
+        station_sums_stream(observed(stream, "weather_feed"))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/reports")
         .foreachBatch(_publish(f"{out_dir}/reports"))
