@@ -34,8 +34,10 @@ from pyspark.sql import functions as F
 from streamtally.sources.sinks import checkpointed
 
 # Upper bound on the number of heavy keys, hence on the broadcast table of
-# their slice widths.
-MAX_HEAVY_KEYS = 10_000
+# their slice widths (a key and two longs per row, tens of MB at most). A key
+# that is not heavy holds at most max(rows_per_bucket, rows / MAX_HEAVY_KEYS)
+# rows, which bounds the largest single window task.
+MAX_HEAVY_KEYS = 1_000_000
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:

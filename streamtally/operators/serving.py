@@ -387,3 +387,32 @@ def count_drops(updates: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFra
     return lagged.where(F.col("count_value") < F.col("previous_count")).select(
         "partition", "offset", "count_key", "previous_count", "count_value"
     )
+
+
+def publish_delay(updates: DataFrame) -> DataFrame:
+    """Per window count key: its updates, first and last one, and the final count's delay.
+
+    ``final_delay_ms`` is the record time of the window's last update minus
+    the window's end: how long after a minute closed the counter published
+    its final count (negative when the last update came while it was open).
+    """
+    windows = updates.where(key_kind(F.col("count_key")) == F.lit(KIND_WINDOW))
+    user, start, end = window_key_parts(F.col("count_key"))
+    return (
+        windows.groupBy("count_key")
+        .agg(
+            F.count("*").alias("updates"),
+            F.min("record_time").alias("first_update"),
+            F.max("record_time").alias("last_update"),
+        )
+        .select(
+            "count_key",
+            user.alias("user_key"),
+            start.alias("window_start"),
+            end.alias("window_end"),
+            "updates",
+            "first_update",
+            "last_update",
+            (F.unix_millis("last_update") - F.unix_millis(end)).alias("final_delay_ms"),
+        )
+    )

@@ -173,6 +173,11 @@ def changelog_count_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.count_drops(S.changelog_updates(_changelog(spark, base_dir)))
 
 
+def changelog_publish_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per window count key, how long after the window closed its final count was published."""
+    return S.publish_delay(S.changelog_updates(_changelog(spark, base_dir)))
+
+
 # Reference SQL (DuckDB) for the serving queries, over views named after the
 # tables. The serving table is restated as the snapshot fully outer-joined
 # with per-key update counts and last updates. Job-time columns (new ids and
@@ -319,3 +324,18 @@ ordered AS (
 )
 SELECT "partition", "offset", count_key, previous_count, count_value FROM ordered WHERE count_value < previous_count
 """
+
+CHANGELOG_PUBLISH_DELAY_SQL = _SERVING_SQL + r"""
+, windows AS (
+  SELECT count_key, record_time,
+         CAST(regexp_extract(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z', 2) AS BIGINT) AS start_ms,
+         CAST(regexp_extract(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z', 3) AS BIGINT) AS end_ms,
+         regexp_extract(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z', 1) AS user_key
+  FROM updates WHERE count_key <> 'global' AND regexp_matches(count_key, '(?s)^(.*)-window-([0-9]+)-([0-9]+)\z')
+)
+SELECT count_key, any_value(user_key) AS user_key, make_timestamp(any_value(start_ms) * 1000) AS window_start,
+       make_timestamp(any_value(end_ms) * 1000) AS window_end, count(*) AS updates,
+       min(record_time) AS first_update, max(record_time) AS last_update,
+       epoch_ms(max(record_time)) - any_value(end_ms) AS final_delay_ms
+FROM windows GROUP BY count_key
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("user_window_profile", SJ.user_window_profile, SJ.USER_WINDOW_PROFILE_SQL, None),
     ("serving_log_drift", SJ.serving_log_drift, SJ.SERVING_LOG_DRIFT_SQL, None),
     ("changelog_count_drops", SJ.changelog_count_drops, SJ.CHANGELOG_COUNT_DROPS_SQL, None),
+    ("changelog_publish_delay", SJ.changelog_publish_delay, SJ.CHANGELOG_PUBLISH_DELAY_SQL, None),
     ("log_total_count", LJ.log_total_count, LJ.LOG_TOTAL_COUNT_SQL, None),
     ("log_user_counts", LJ.log_user_counts, LJ.LOG_USER_COUNTS_SQL, None),
     ("user_stats", LJ.user_stats, LJ.USER_STATS_SQL, None),
