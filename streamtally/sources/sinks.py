@@ -97,3 +97,53 @@ def read_committed_batches(spark: SparkSession, path: str, schema: T.StructType)
         return spark.createDataFrame([], full)
     data = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
     return data.join(F.broadcast(commits), "batch_id", "left_semi")
+
+
+COMPACTIONS = "_compactions"
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    others = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*others, "batch_id"), "batch_id").alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*others, "batch_id"]])
+
+
+def _compacted_upto(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.schema("upto long").parquet(f"{path}/{COMPACTIONS}").agg(F.max("upto")).first()[0]
+    except Exception:
+        return None
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest row per key over a job's committed batches, with its ``batch_id``.
+
+    Reads the newest compaction (if any) and only the batches committed
+    after it, so the cost follows the keys, not the length of the history.
+    """
+    upto = _compacted_upto(spark, path)
+    batches = read_committed_batches(spark, path, schema)
+    if upto is None:
+        return _latest_per_key(batches, keys)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    base = spark.read.schema(full).parquet(f"{path}/_compacted/upto={upto}")
+    return _latest_per_key(base.unionByName(batches.where(F.col("batch_id") > upto)), keys)
+
+
+def compact_batches(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Fold the committed batches of a job's output into one latest-per-key table.
+
+    Writes ``_compacted/upto=N`` (N being the last batch folded in), then
+    records N in the compaction table; readers switch to it only after that
+    record exists. Batch folders are left in place. Returns N, or None when
+    nothing has been committed.
+    """
+    latest = read_latest(spark, path, schema, keys)
+    upto = latest.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    latest.write.mode("overwrite").parquet(f"{path}/_compacted/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{path}/{COMPACTIONS}")
+    return upto

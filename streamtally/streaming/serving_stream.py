@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import serving as S
 from streamtally.sources.envelope import observed
-from streamtally.sources.sinks import read_committed_batches, write_batch
+from streamtally.sources.sinks import compact_batches, read_latest, write_batch
 from streamtally.streaming.click_counter import dedup_recent
 
 _POSITION_OFFSET = T.StructType(
@@ -117,9 +117,10 @@ def start_serving_stream(
 
 def current_serving_table(spark: SparkSession, snapshot: DataFrame, out_dir: str) -> DataFrame:
     """The serving table as of the last committed batch."""
-    emitted = read_committed_batches(spark, f"{out_dir}/updates", AGGREGATE_ROW)
-    latest = emitted.groupBy("count_key").agg(
-        F.max_by(F.struct(*[c for c in AGGREGATE_ROW.fieldNames() if c != "count_key"]), "batch_id").alias("a")
-    )
-    aggs = latest.select("count_key", "a.*")
+    aggs = read_latest(spark, f"{out_dir}/updates", AGGREGATE_ROW, ["count_key"]).drop("batch_id")
     return S.merge_aggregates(S.empty_positions(snapshot), aggs).select(*S.SERVING_COLUMNS)
+
+
+def compact_updates(spark: SparkSession, out_dir: str) -> None:
+    """Fold the committed update batches into one latest-per-key table."""
+    compact_batches(spark, f"{out_dir}/updates", AGGREGATE_ROW, ["count_key"])

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import weather as W
 from streamtally.sources.envelope import observed
-from streamtally.sources.sinks import read_committed_batches, write_batch
+from streamtally.sources.sinks import compact_batches, read_committed_batches, read_latest, write_batch
 from streamtally.streaming.click_counter import dedup_recent
 
 REPORT_ROW = T.StructType(
@@ -108,7 +108,10 @@ def emitted_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def latest_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each station's latest report: the row of its highest batch."""
-    latest = emitted_reports(spark, out_dir).groupBy("station").agg(
-        F.max_by(F.struct("n", "avg_temp_f", "avg_humidity", "report"), "batch_id").alias("r")
-    )
-    return latest.select("station", "r.n", "r.avg_temp_f", "r.avg_humidity", "r.report")
+    latest = read_latest(spark, f"{out_dir}/reports", REPORT_ROW, ["station"])
+    return latest.select("station", "n", "avg_temp_f", "avg_humidity", "report")
+
+
+def compact_reports(spark: SparkSession, out_dir: str) -> None:
+    """Fold the committed report batches into one latest-per-station table."""
+    compact_batches(spark, f"{out_dir}/reports", REPORT_ROW, ["station"])
