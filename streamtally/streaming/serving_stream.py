@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.operators import serving as S
 from streamtally.sources.envelope import observed
 from streamtally.sources.sinks import compact_batches, read_latest, write_batch
-from streamtally.streaming.click_counter import dedup_recent
+from streamtally.streaming.click_counter import DEDUP_HORIZON, dedup_recent
 
 _POSITION_OFFSET = T.StructType(
     [
@@ -55,7 +55,7 @@ AGGREGATE_ROW = T.StructType(
 )
 
 
-def update_state_stream(changelog: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def update_state_stream(changelog: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
     """Running per-key update aggregates of a changelog stream."""
     valid = S.decode_changelog(changelog).where(F.col("reason").isNull())
     updates = valid.select("partition", "offset", "record_time", "count_key", "count_value")
@@ -106,7 +106,7 @@ def start_serving_stream(
     ).start()
     bad = S.decode_changelog(changelog).where(F.col("reason").isNotNull())
     rejects = trigger(
-        dedup_recent(bad.select("partition", "offset", "key", "value", "reason"), "1 hour")
+        dedup_recent(bad.select("partition", "offset", "key", "value", "reason"), DEDUP_HORIZON)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out_dir}/rejects")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.operators import weather as W
 from streamtally.sources.envelope import observed
 from streamtally.sources.sinks import compact_batches, read_committed_batches, read_latest, write_batch
-from streamtally.streaming.click_counter import dedup_recent
+from streamtally.streaming.click_counter import DEDUP_HORIZON, dedup_recent
 
 REPORT_ROW = T.StructType(
     [
@@ -35,7 +35,7 @@ REPORT_ROW = T.StructType(
 )
 
 
-def station_sums_stream(stream: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def station_sums_stream(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
     """Running per-station aggregates of a stream of weather records."""
     narrow = stream.select("partition", "offset", "timestamp", "value")
     hot = W.hot_readings(W.parse_readings(narrow))
@@ -92,7 +92,7 @@ def start_station_reports(
         .foreachBatch(_publish(f"{out_dir}/reports"))
     ).start()
     rejects = trigger(
-        dedup_recent(W.rejected_readings(stream.select("partition", "offset", "timestamp", "value")), "1 hour")
+        dedup_recent(W.rejected_readings(stream.select("partition", "offset", "timestamp", "value")), DEDUP_HORIZON)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out_dir}/rejects")
