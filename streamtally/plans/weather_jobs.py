@@ -277,3 +277,18 @@ SELECT station, count(*) AS readings, min(record_time) AS first_reading, max(rec
        make_timestamp(arg_min(prev, (-(t - prev), prev)) FILTER (WHERE prev IS NOT NULL) * 1000) AS gap_start
 FROM ordered GROUP BY station
 """
+
+STATION_RUNNING_MEANS_SQL = _FIELDS_SQL + """
+, running AS (
+  SELECT station, "partition", "offset", record_time,
+         count(humidity) OVER w AS n,
+         sum(CASE WHEN humidity IS NOT NULL THEN temp_f END) OVER w AS sum_t,
+         sum(humidity) OVER w AS sum_h
+  FROM hot
+  WINDOW w AS (PARTITION BY station ORDER BY record_time, "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT station, "partition", "offset", record_time, n,
+       CASE WHEN n > 0 THEN sum_t / n END AS avg_temp_f, CASE WHEN n > 0 THEN sum_h / n END AS avg_humidity
+FROM running
+"""

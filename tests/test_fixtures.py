@@ -302,3 +302,23 @@ def test_operators_accept_empty_input(spark):
     assert C.global_click_count(C.counted_records(feed)).count() == 0
     assert C.click_counts(C.window_tallies(C.with_lateness(C.counted_records(feed)))).count() == 0
     assert S.changelog_updates(feed).count() == 0
+
+
+def test_click_spikes(spark):
+    # Made-up clicks: user u clicks once a minute for twenty minutes, then six
+    # times in one minute; user v clicks six times in every one of its minutes.
+    rows = []
+    offset = 0
+    for minute in range(20):
+        rows.append(("u", _click("u", "[2024,1,1]"), offset, minute * 60_000 + 1_000))
+        offset += 1
+    for i in range(6):
+        rows.append(("u", _click("u", "[2024,1,1]"), offset, 30 * 60_000 + i * 1_000))
+        offset += 1
+    for minute in range(3):
+        for i in range(6):
+            rows.append(("v", _click("v", "[2024,1,1]"), offset, minute * 60_000 + i * 1_000))
+            offset += 1
+    spikes = C.click_spikes(C.counted_records(envelope(spark, rows))).collect()
+    assert [(r.user_key, r.click_count) for r in spikes] == [("u", 6)]
+    assert spikes[0].window_start.minute == 30 and spikes[0].active_minutes == 21

@@ -18,6 +18,7 @@ CASES = [
     ("reading_quality_daily", WJ.READING_QUALITY_DAILY_SQL),
     ("station_hot_share", WJ.STATION_HOT_SHARE_SQL),
     ("station_reading_gaps", WJ.STATION_READING_GAPS_SQL),
+    ("station_running_means", WJ.STATION_RUNNING_MEANS_SQL),
 ]
 
 
