@@ -57,7 +57,8 @@ def exact_sum_aggs(value: Column, include: Column, scale: int, prefix: str) -> l
     The finite values that fit a decimal are summed as decimals, so the total
     does not depend on the order rows are added in. Infinities and NaN are
     counted apart and the plain double sum is kept for values too large for a
-    decimal. ``exact_sum_double`` and ``exact_mean_rounded`` read these back.
+    decimal. ``exact_sum_double``, ``exact_mean_double`` and ``exact_mean_text``
+    read these back.
     """
     dec = value.try_cast(f"decimal(38,{scale})")
     finite = include & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

@@ -88,15 +88,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{path}/{COMMITS}")
 
 
-def read_committed_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed batch outputs below ``path`` with their ``batch_id`` column."""
+def read_committed_batches(
+    spark: SparkSession, path: str, schema: T.StructType, after: int | None = None
+) -> DataFrame:
+    """Committed batch outputs below ``path`` (those after batch ``after``, if given), with ``batch_id``.
+
+    The commit table grows by one row per batch, so it is joined like any
+    table; adaptive execution broadcasts it while it is small.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
-        commits = spark.read.schema("batch_id long").parquet(f"{path}/{COMMITS}").distinct()
+        commits = spark.read.schema("batch_id long").parquet(f"{path}/{COMMITS}")
     except Exception:
         return spark.createDataFrame([], full)
     data = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
-    return data.join(F.broadcast(commits), "batch_id", "left_semi")
+    if after is not None:
+        commits = commits.where(F.col("batch_id") > after)
+        data = data.where(F.col("batch_id") > after)
+    return data.join(commits.distinct(), "batch_id", "left_semi")
 
 
 COMPACTIONS = "_compactions"
@@ -124,12 +133,12 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list
     after it, so the cost follows the keys, not the length of the history.
     """
     upto = _compacted_upto(spark, path)
-    batches = read_committed_batches(spark, path, schema)
+    batches = read_committed_batches(spark, path, schema, after=upto)
     if upto is None:
         return _latest_per_key(batches, keys)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     base = spark.read.schema(full).parquet(f"{path}/_compacted/upto={upto}")
-    return _latest_per_key(base.unionByName(batches.where(F.col("batch_id") > upto)), keys)
+    return _latest_per_key(base.unionByName(batches), keys)
 
 
 def compact_batches(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int | None:
