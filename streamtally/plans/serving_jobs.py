@@ -54,7 +54,9 @@ def run_serving_merge(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     changelog = _changelog(spark, base_dir)
     S.changelog_rejects(changelog).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     merged = S.serving_merge(_snapshot(spark, base_dir), S.changelog_updates(changelog))
-    merged.write.mode("overwrite").parquet(f"{out_dir}/serving")
+    # The merge leaves rows clustered by key; sorting each file by key lets
+    # point lookups skip row groups by their statistics.
+    merged.sortWithinPartitions("count_key").write.mode("overwrite").parquet(f"{out_dir}/serving")
     return out_dir
 
 
