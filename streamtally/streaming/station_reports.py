@@ -19,7 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import weather as W
 from streamtally.sources.envelope import observed
-from streamtally.sources.sinks import compact_batches, read_committed_batches, read_latest, write_batch
+from streamtally.sources.sinks import (
+    compact_batches,
+    read_committed_batches,
+    read_latest,
+    write_batch,
+    write_keyed_records,
+)
 from streamtally.streaming.click_counter import DEDUP_HORIZON, dedup_recent
 
 REPORT_ROW = T.StructType(
@@ -42,7 +48,7 @@ def station_sums_stream(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> Data
     return W.station_sums(dedup_recent(hot, horizon))
 
 
-def _publish(out: str):
+def _publish(out: str, kafka: tuple[str, str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         reports = W.station_reports(batch)
         rows = reports.select(
@@ -55,6 +61,10 @@ def _publish(out: str):
             F.col("report").alias("value"),
         )
         write_batch(rows, out, batch_id)
+        if kafka:
+            # At least once: a re-run batch publishes the same reports again.
+            written = batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}")
+            write_keyed_records(written, kafka_servers=kafka[0], topic=kafka[1])
 
     return write
 
@@ -79,8 +89,13 @@ def start_station_reports(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 second",
+    kafka: tuple[str, str] | None = None,
 ) -> StationReportRun:
-    """Start the report and reject queries writing below ``out_dir``."""
+    """Start the report and reject queries writing below ``out_dir``.
+
+    ``kafka`` = (bootstrap servers, topic) also publishes each changed
+    station's report, keyed by station, to that topic.
+    """
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -89,7 +104,7 @@ def start_station_reports(
         station_sums_stream(observed(stream, "weather_feed"))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/reports")
-        .foreachBatch(_publish(f"{out_dir}/reports"))
+        .foreachBatch(_publish(f"{out_dir}/reports", kafka))
     ).start()
     rejects = trigger(
         dedup_recent(W.rejected_readings(stream.select("partition", "offset", "timestamp", "value")), DEDUP_HORIZON)
