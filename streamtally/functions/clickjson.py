@@ -73,12 +73,12 @@ def _array_time(parts: Column) -> Column:
         & nanos.between(0, 999_999_999)
     )
     made = F.try_make_timestamp_ntz(
-        part(0).cast("int"),
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        seconds.cast("decimal(16,6)"),
+        part(0).try_cast("int"),
+        part(1).try_cast("int"),
+        part(2).try_cast("int"),
+        part(3).try_cast("int"),
+        part(4).try_cast("int"),
+        seconds.try_cast("decimal(16,6)"),
     )
     return F.when(in_range, made)
 

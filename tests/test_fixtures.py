@@ -216,6 +216,8 @@ def test_json_decoding(spark):
         '{"userId":"a","timestamp":[2024,2,30]}',
         '{"userId":"a","timestamp":123}',
         "{'userId':'a'}",
+        '{"userId":"a","timestamp":[2024,99999999999,1]}',
+        '{"userId":"a","timestamp":[2024,1,1,0,0,0,0,0]}',
     ]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, value string")
     got = {r.i: (r.click_ok, r.click_user, r.click_action, r.click_time) for r in with_click_fields(df).collect()}
@@ -223,7 +225,7 @@ def test_json_decoding(spark):
     assert got[1] == (True, "a", None, dt.datetime(2024, 1, 1, 0, 1))
     assert got[2] == (True, "a", None, dt.datetime(2024, 1, 1, 0, 0, 5, 123000))
     assert got[3] == (True, None, None, None)
-    for i in range(4, 12):
+    for i in range(4, len(bodies)):
         assert got[i][0] is False, bodies[i]
 
 
