@@ -138,6 +138,24 @@ def _number_sql(text: str) -> str:
     )
 
 
+
+def _scaled_to_double(total: str, scale: int) -> str:
+    """SQL for the double nearest to ``total`` / 10^scale (``total`` an exact integer).
+
+    The exact decimal text is parsed, which rounds once, as a decimal sum's
+    conversion to double does.
+    """
+    plain = f"CAST(abs({total}) AS VARCHAR)"
+    digits = f"(repeat('0', greatest(0, {scale + 1} - length({plain}))) || {plain})"
+    text = (
+        f"(CASE WHEN {total} < 0 THEN '-' ELSE '' END || left({digits}, length({digits}) - {scale})"
+        f" || '.' || right({digits}, {scale}))"
+    )
+    return f"CAST({text} AS DOUBLE)"
+
+
+_H18_DOUBLE = _scaled_to_double("h18", 18)
+
 _FIELDS_SQL = f"""
 WITH rec AS (
   SELECT DISTINCT ON ("partition", "offset") key, value, "partition", "offset", "timestamp" FROM weather_feed
@@ -211,17 +229,17 @@ _STATION_SUMS_SQL = _FIELDS_SQL + """
 )
 """
 
-STATION_TOTALS_SQL = _STATION_SUMS_SQL + """
+STATION_TOTALS_SQL = _STATION_SUMS_SQL + f"""
 SELECT station, n,
        CASE WHEN n = 0 THEN 0.0 WHEN t_special IS NOT NULL THEN t_special ELSE CAST(t10 AS DOUBLE) / 10 END AS sum_temp_f,
-       CASE WHEN n = 0 THEN 0.0 WHEN h_special IS NOT NULL THEN h_special ELSE CAST(h18 AS DOUBLE) / 1e18 END AS sum_humidity
+       CASE WHEN n = 0 THEN 0.0 WHEN h_special IS NOT NULL THEN h_special ELSE {_H18_DOUBLE} END AS sum_humidity
 FROM special
 """
 
-STATION_AVERAGES_SQL = _STATION_SUMS_SQL + """
+STATION_AVERAGES_SQL = _STATION_SUMS_SQL + f"""
 SELECT station, n,
        CASE WHEN n = 0 THEN NULL WHEN t_special IS NOT NULL THEN t_special ELSE CAST(t10 AS DOUBLE) / 10 / n END AS avg_temp_f,
-       CASE WHEN n = 0 THEN NULL WHEN h_special IS NOT NULL THEN h_special ELSE CAST(h18 AS DOUBLE) / 1e18 / n END AS avg_humidity
+       CASE WHEN n = 0 THEN NULL WHEN h_special IS NOT NULL THEN h_special ELSE {_H18_DOUBLE} / n END AS avg_humidity
 FROM special
 """
 
@@ -243,7 +261,7 @@ def _special_text(col: str) -> str:
 STATION_REPORTS_SQL = _STATION_SUMS_SQL + f"""
 SELECT station, n,
        CASE WHEN n = 0 THEN NULL WHEN t_special IS NOT NULL THEN t_special ELSE CAST(t10 AS DOUBLE) / 10 / n END AS avg_temp_f,
-       CASE WHEN n = 0 THEN NULL WHEN h_special IS NOT NULL THEN h_special ELSE CAST(h18 AS DOUBLE) / 1e18 / n END AS avg_humidity,
+       CASE WHEN n = 0 THEN NULL WHEN h_special IS NOT NULL THEN h_special ELSE {_H18_DOUBLE} / n END AS avg_humidity,
        CASE WHEN n = 0 THEN station || ' : Aucune donnée'
             ELSE station || ' : Température Moyenne = '
                  || CASE WHEN t_special IS NOT NULL THEN {_special_text("t_special")} ELSE {_tenths_text("t10", "CAST(n AS HUGEINT)")} END
