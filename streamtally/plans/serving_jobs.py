@@ -67,19 +67,26 @@ def serving_counts_merge(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/serving").select(*S.SERVING_COLUMNS)
 
 
-def merge_day(spark: SparkSession, out_dir: str, previous: str | None, day: str) -> str:
+def applied_days(spark: SparkSession, out_dir: str) -> set[str]:
+    """Days whose version is committed below ``out_dir``."""
+    try:
+        return {r[0] for r in spark.read.parquet(f"{out_dir}/_applied_days").collect()}
+    except Exception:
+        return set()
+
+
+def merge_day(
+    spark: SparkSession, out_dir: str, previous: str | None, day: str, applied: set[str] | None = None
+) -> str:
     """Merge one day's updates into the previous day's table; write ``versions/day=<day>``.
 
     A day that already has a committed version is not merged again, so
-    re-running a day cannot apply its updates twice.
+    re-running a day cannot apply its updates twice. ``applied`` is the set
+    of committed days when the caller already read it.
     """
     target = f"{out_dir}/versions/day={day}"
     done = f"{out_dir}/_applied_days"
-    try:
-        applied = {r[0] for r in spark.read.parquet(done).where(F.col("day") == day).collect()}
-    except Exception:
-        applied = set()
-    if day in applied:
+    if day in (applied if applied is not None else applied_days(spark, out_dir)):
         return target
     base = spark.read.parquet(previous) if previous else None
     updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("day") == F.lit(day).cast("date")).drop("day")
@@ -101,9 +108,10 @@ def serving_incremental_merge(spark: SparkSession, base_dir: str, out_dir: str |
     updates.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/updates")
     _snapshot(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/snapshot")
     days = [str(r[0]) for r in spark.read.parquet(f"{out_dir}/updates").select("day").distinct().orderBy("day").collect()]
+    applied = applied_days(spark, out_dir)
     previous = None
     for day in days:
-        previous = merge_day(spark, out_dir, previous, day)
+        previous = merge_day(spark, out_dir, previous, day, applied)
     if previous is None:
         return _snapshot(spark, base_dir).select(*S.SERVING_COLUMNS)
     return spark.read.parquet(previous).select(*S.SERVING_COLUMNS)
