@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.llm.wordhash import slices
+from streamtally.sources.sinks import checkpointed
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -128,3 +129,20 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "
     rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), docs[text_column].alias("text"))
     schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(_identify(profiles.collect(), size), schema)
+
+
+def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", min_score: float = 0.2) -> DataFrame:
+    """``docs`` without those whose language can't be told, with unchanged columns.
+
+    Profiles are learned from the labelled rows of ``docs``. A text goes if it
+    has no letter or if its n-grams are strange to every profile (a score
+    below ``min_score``, where running text scores 0.4 and more). Without any
+    label there is nothing to compare with, and every row with a letter stays.
+    """
+    profiles = checkpointed(language_profiles(docs, text_column, lang_column))
+    found = identify_language(docs, profiles, text_column)
+    if profiles.isEmpty():
+        clean = docs.where(F.col(text_column).rlike(r"\p{L}"))
+    else:
+        clean = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    return clean

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import decontaminate, language_id, near_dedup, packing
+from streamtally.llm import decontaminate, language_id, near_dedup, packing, passages, pii, sharding, warc
+from streamtally.sources.sinks import new_work_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +50,49 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def random_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in random order, cut into 16 shards of equal row counts."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = sharding.shuffle_into_shards(docs)
+    return found.select(
+        "row.doc_id",
+        (F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one contains."""
+    found = passages.remove_repeated_passages(_read(spark, folder, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back, one row per record."""
+    files = warc.write_archives(_read(spark, folder, "pages"), new_work_dir(spark, "archives"))
+    found = warc.read_archives(files)
+    prefix = len(warc.page_urn(None))
+    return found.select(
+        F.expr(f"try_cast(substring(record_id, {prefix + 1}) as bigint)").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.expr(f"try_cast(substring(refers_to, {prefix + 1}) as bigint)").alias("refers_to"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans with the terms that reveal them."""
+    found = pii.find_personal_data(_read(spark, folder, "documents"), keep=["doc_id"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        "row.doc_id", *[of_kind(k) for k in pii.KINDS], F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
