@@ -32,7 +32,7 @@ from streamtally.llm.wordhash import slices, words_of
 
 WINDOW_WORDS = 13
 #: Text whose windows one part of the index holds.
-PART_BYTES = 16 * 1024 * 1024
+PART_BYTES = 8 * 1024 * 1024
 
 _CODEC = "zstd"
 _PRIME, _FACTOR = 2**31 - 1, 1103515245  # spread ids over buckets without overflow
