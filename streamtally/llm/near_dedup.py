@@ -171,6 +171,8 @@ def near_duplicate_components(
             F.col("component").alias("group"), "node", "blocks", F.pmod(F.hash("node"), "blocks").alias("block")
         )
     )
+    # Only members of a group are compared: fetch their texts once for both comparisons.
+    texts = checkpointed(texts.join(members.select("node"), "node"))
     first_meets_all = members.select(
         "group", "node", F.lit(0).alias("left"),
         F.explode(
