@@ -83,6 +83,11 @@ def _array_time(parts: Column) -> Column:
     return F.when(in_range, made)
 
 
+def is_one_value(body: Column) -> Column:
+    """True when the text is a single JSON value; the object parser ignores what follows the first."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     """Add ``parsed`` as column ``name``, evaluated once per row."""
     return with_columns_once(df, {name: parsed})
@@ -95,7 +100,7 @@ def with_click_fields(df: DataFrame, value: str = "value") -> DataFrame:
     the event time as timestamp_ntz (microseconds, nanoseconds truncated).
     """
     body = F.col(value)
-    first = parse_once(df, F.from_json(body, _ARRAY_BODY, JSON_OPTIONS), "_j1")
+    first = parse_once(df, F.when(is_one_value(body), F.from_json(body, _ARRAY_BODY, JSON_OPTIONS)), "_j1")
     j1 = F.col("_j1")
     retry = j1.isNotNull() & j1[_CORRUPT].isNotNull()
     both = parse_once(first, F.when(retry, F.from_json(body, _TEXT_BODY, JSON_OPTIONS)), "_j2")

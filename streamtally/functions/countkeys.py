@@ -16,6 +16,9 @@ WINDOW_INFIX = "-window-"
 # A window key ends in the infix followed by two epoch-millisecond numbers.
 WINDOW_KEY_PATTERN = r"^(.*)-window-([0-9]+)-([0-9]+)\z"
 
+# The last millisecond of the year 9999.
+MAX_MILLIS = 253_402_300_799_999
+
 KIND_USER = "user"
 KIND_GLOBAL = "global"
 KIND_WINDOW = "window"
@@ -41,10 +44,16 @@ def key_kind(key: Column) -> Column:
     )
 
 
+def _time(digits: Column) -> Column:
+    """Epoch milliseconds as a timestamp, null beyond the range of timestamps."""
+    millis = digits.try_cast("long")
+    return F.timestamp_millis(F.when(millis <= MAX_MILLIS, millis))
+
+
 def window_key_parts(key: Column) -> tuple[Column, Column, Column]:
     """(user text, window start, window end) of a window key; text before the last infix."""
     pattern = r"(?s)" + WINDOW_KEY_PATTERN
     user = F.regexp_extract(key, pattern, 1)
-    start = F.timestamp_millis(F.regexp_extract(key, pattern, 2).try_cast("long"))
-    end = F.timestamp_millis(F.regexp_extract(key, pattern, 3).try_cast("long"))
+    start = _time(F.regexp_extract(key, pattern, 2))
+    end = _time(F.regexp_extract(key, pattern, 3))
     return user, start, end

@@ -122,8 +122,9 @@ def _round_half_up_ratio(total: Column, n: Column) -> Column:
     nd = n.cast("decimal(20,0)")
     guess = F.round(total / nd, 1).cast("decimal(36,1)")
     half = F.lit(0.05).cast("decimal(3,2)")
-    lo = (guess - half) * nd
-    hi = (guess + half) * nd
+    # Narrow bounds: compared with a wide decimal they would cost the total its last digits.
+    lo = ((guess - half) * nd).try_cast("decimal(20,2)")
+    hi = ((guess + half) * nd).try_cast("decimal(20,2)")
     step = F.lit(0.1).cast("decimal(2,1)")
     positive = total >= 0
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.running import running_aggregate
+from streamtally.sources.sinks import read_if_there
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -41,19 +42,21 @@ def log_rejects(events: DataFrame) -> DataFrame:
 
 
 def write_log(rows: DataFrame, path: str) -> None:
-    """Write log rows partitioned by click date, replacing only the dates written.
+    """Add log rows below ``path``, partitioned by click date; rows already there stay.
 
-    Re-running the job over the same feed rewrites the same dates with the
-    same rows, so no row is ever doubled. Rows are range-partitioned on
-    (date, user, record): each task writes a contiguous, user-sorted slice
-    (so per-user reads skip row groups by their statistics), and neither a
-    busy day nor a heavy user ends up in a single task.
+    Only records that the log does not hold yet are added, so a run over the
+    same feed adds nothing and late clicks join the rows of their old date.
+    Rows are range-partitioned on (date, user, record): each task writes a
+    contiguous, user-sorted slice (so per-user reads skip row groups by their
+    statistics), and neither a busy day nor a heavy user ends up in one task.
     """
+    logged = read_if_there(rows.sparkSession, path)
+    if logged is not None:
+        rows = rows.join(logged.select("click_date", "partition", "offset"), ["click_date", "partition", "offset"], "left_anti")
     (
         rows.repartitionByRange("click_date", "user_id", "partition", "offset")
         .sortWithinPartitions("click_date", "user_id", "partition", "offset")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("click_date")
         .parquet(path)
     )
@@ -92,7 +95,7 @@ def user_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def click_history(lookups: DataFrame, log: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def click_history(lookups: DataFrame, log: DataFrame, slices: int | None = None) -> DataFrame:
     """Every logged click of each requested user, newest first, with its position.
 
     Requested users are the distinct non-null keys asked about. Positions
@@ -108,9 +111,8 @@ def click_history(lookups: DataFrame, log: DataFrame, rows_per_bucket: int = 1_0
         prepared,
         keys=["user_id"],
         order=["_t", "_i"],
-        bucket_on=F.col("_t"),
         sums={"_one": "position"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     return ranked.select("user_id", F.col("position").cast("long"), "id", "click_timestamp", "session_id")
 

@@ -142,7 +142,7 @@ def daily_click_counts(counted: DataFrame) -> DataFrame:
     )
 
 
-def with_lateness(counted: DataFrame, size_ms: int = WINDOW_MS, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def with_lateness(counted: DataFrame, size_ms: int = WINDOW_MS, slices: int | None = None) -> DataFrame:
     """Add each record's window, its partition clock and a ``late`` flag.
 
     The clock at a record is the greatest timestamp among counted records
@@ -159,10 +159,9 @@ def with_lateness(counted: DataFrame, size_ms: int = WINDOW_MS, rows_per_bucket:
         prepared,
         keys=["partition"],
         order=["offset"],
-        bucket_on=F.col("offset"),
         maxes={"_clock_src": "_clock_us"},
         include_current=False,
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     start, end = minute_window(F.col("timestamp"), size_ms)
     return (
@@ -359,7 +358,7 @@ def click_spikes(counted: DataFrame, factor: float = 4.0, min_clicks: int = 5) -
     )
 
 
-def running_click_counts(counted: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def running_click_counts(counted: DataFrame, slices: int | None = None) -> DataFrame:
     """Running per-user and global counts after each record, in (time, partition, offset) order.
 
     Both are running counts computed by ``running_aggregate``: the global one
@@ -372,17 +371,15 @@ def running_click_counts(counted: DataFrame, rows_per_bucket: int = 1_000_000) -
         base.where(F.col("key").isNotNull()),
         keys=["key"],
         order=order,
-        bucket_on=F.unix_micros("timestamp"),
         sums={"_one": "user_running_count"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     ).select("partition", "offset", "user_running_count")
     overall = running_aggregate(
         base.withColumn("_all", F.lit(0)),
         keys=["_all"],
         order=order,
-        bucket_on=F.unix_micros("timestamp"),
         sums={"_one": "global_running_count"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     return overall.join(per_user, ["partition", "offset"], "left").select(
         "partition",

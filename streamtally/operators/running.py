@@ -2,26 +2,13 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task; when a single user or station holds a large share of a feed, that
-task holds it too. Here a key's rows are cut into consecutive slices of its
-ordering column, each slice is scanned by its own window, and the totals of
-earlier slices are added back from a small table of slice totals:
+task holds it too. Here all rows are range-partitioned by key and order, which
+cuts them into slices of about equal row counts whatever the keys and values
+are, and the slice number is written down once:
 
-1. Count rows per key (a partial aggregate, cheap). A key is *heavy* when
-   it holds more than ``rows_per_bucket`` rows and more than
-   1/``MAX_HEAVY_KEYS`` of all rows, so there are at most ``MAX_HEAVY_KEYS``
-   heavy keys and their table is always small enough to broadcast. The total
-   is a scalar subquery, planned in the same query, with no extra action.
-2. Heavy keys get a slice width so that a slice holds about
-   ``rows_per_bucket`` rows; other keys stay in slice 0.
-3. One window per (key, slice) gives the running values inside a slice.
-4. Totals per (key, slice) of heavy keys are prefix-summed over slices (at
-   most a few rows per heavy key) and joined back on (key, slice). The big
-   side is already hash-partitioned on (key, slice) by step 3, so only the
-   small table moves.
-
-The slice must not decrease along the ordering: ``bucket_on`` is a numeric
-column that is monotone in ``order`` (the record time for time order, the
-offset for offset order).
+1. One window per (key, slice) gives the running values inside a slice.
+2. Only the first key of a slice can have begun in an earlier one. The totals
+   of its earlier slices, one row per slice at most, are broadcast and added.
 """
 
 from __future__ import annotations
@@ -33,57 +20,25 @@ from pyspark.sql import functions as F
 
 from streamtally.sources.sinks import checkpointed
 
-# Upper bound on the number of heavy keys, hence on the broadcast table of
-# their slice widths (a key and two longs per row, tens of MB at most). A key
-# that is not heavy holds at most max(rows_per_bucket, rows / MAX_HEAVY_KEYS)
-# rows, which bounds the largest single window task.
-MAX_HEAVY_KEYS = 1_000_000
-
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
 
 
-def _slice(df: DataFrame, keys: list[str], bucket_on: Column, rows_per_bucket: int) -> DataFrame:
-    # The input feeds the key statistics, the windows and the slice totals:
-    # written once, it is read three times instead of being recomputed.
-    with_b = checkpointed(df.withColumn("_b", bucket_on.cast("long")))
-    stats = with_b.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.min("_b").alias("_bmin"), F.max("_b").alias("_bmax")
-    )
-    total = stats.select(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(rows_per_bucket), total / F.lit(MAX_HEAVY_KEYS))
-    heavy = stats.where(F.col("_n") > threshold).select(
-        *[F.col(k).alias(f"_h_{k}") for k in keys],
-        "_bmin",
-        F.greatest(
-            F.lit(1),
-            F.ceil((F.col("_bmax") - F.col("_bmin") + 1) * F.lit(rows_per_bucket) / F.col("_n")),
-        )
-        .cast("long")
-        .alias("_width"),
-    )
-    joined = with_b.join(F.broadcast(heavy), _key_match(with_b, heavy, keys, "_h_"), "left")
-    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col("_b") - F.col("_bmin")) / F.col("_width"))
-    )
-    return (
-        joined.withColumn("_bucket", bucket.cast("long"))
-        .withColumn("_heavy", F.col("_width").isNotNull())
-        .drop(*[f"_h_{k}" for k in keys], "_bmin", "_width")
-    )
+def _sliced(df: DataFrame, keys: list[str], order: list[str], slices: int | None) -> DataFrame:
+    ranges = [slices] if slices else []
+    return checkpointed(df.repartitionByRange(*ranges, *keys, *order).withColumn("_slice", F.spark_partition_id()))
 
 
 def running_aggregate(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    bucket_on: Column,
     sums: dict[str, str] | None = None,
     maxes: dict[str, str] | None = None,
     previous: dict[str, str] | None = None,
     include_current: bool = True,
-    rows_per_bucket: int = 1_000_000,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add running sums and maxima per key in ``order``.
 
@@ -92,41 +47,44 @@ def running_aggregate(
     otherwise only the rows strictly before it (null or 0 when there are
     none). ``previous`` maps a column to the name of its value on the
     preceding row of the same key (null on the first). ``order`` must be a
-    total order within a key. All input columns are kept.
+    total order within a key. All input columns are kept. ``slices`` is the
+    number of slices, by default that of the session's shuffle partitions.
     """
     sums = sums or {}
     maxes = maxes or {}
     previous = previous or {}
-    sliced = _slice(df, keys, bucket_on, rows_per_bucket)
+    sliced = _sliced(df, keys, order, slices)
 
     end = Window.currentRow if include_current else -1
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = sliced
     for src, dst in sums.items():
         local = local.withColumn(f"_l_{dst}", F.sum(src).over(w))
     for src, dst in maxes.items():
         local = local.withColumn(f"_l_{dst}", F.max(src).over(w))
-    ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    ordered = Window.partitionBy(*keys, "_slice").orderBy(*order)
     for src, dst in previous.items():
         local = local.withColumn(f"_l_{dst}", F.lag(src).over(ordered))
         local = local.withColumn(f"_first_{dst}", F.row_number().over(ordered) == 1)
 
     position = F.struct(*order)
-    totals = sliced.where("_heavy").groupBy(*keys, "_bucket").agg(
+    totals = sliced.groupBy(*keys, "_slice").agg(
         *[F.sum(src).alias(f"_t_{dst}") for src, dst in sums.items()],
         *[F.max(src).alias(f"_t_{dst}") for src, dst in maxes.items()],
         *[F.max_by(F.struct(F.col(src).alias("v")), position).alias(f"_t_{dst}") for src, dst in previous.items()],
     )
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.withColumn("_part", F.row_number().over(Window.partitionBy(*keys).orderBy("_slice"))).select(
+        "_part",
         *[F.col(k).alias(f"_p_{k}") for k in keys],
-        F.col("_bucket").alias("_p_bucket"),
+        F.col("_slice").alias("_p_slice"),
         *[F.sum(f"_t_{dst}").over(before).alias(f"_p_{dst}") for dst in sums.values()],
         *[F.max(f"_t_{dst}").over(before).alias(f"_p_{dst}") for dst in maxes.values()],
         *[F.last(f"_t_{dst}", ignorenulls=True).over(before)["v"].alias(f"_p_{dst}") for dst in previous.values()],
     )
-    cond = _key_match(local, prefix, keys, "_p_") & (local["_bucket"] == prefix["_p_bucket"])
-    out = local.join(prefix, cond, "left")
+    continued = prefix.where("_part > 1").drop("_part")
+    cond = _key_match(local, continued, keys, "_p_") & (local["_slice"] == continued["_p_slice"])
+    out = local.join(F.broadcast(continued), cond, "left")
     for dst in sums.values():
         out = out.withColumn(dst, F.coalesce(F.col(f"_l_{dst}"), F.lit(0)) + F.coalesce(F.col(f"_p_{dst}"), F.lit(0)))
     for dst in maxes.values():
@@ -134,6 +92,6 @@ def running_aggregate(
     for dst in previous.values():
         out = out.withColumn(dst, F.when(F.col(f"_first_{dst}"), F.col(f"_p_{dst}")).otherwise(F.col(f"_l_{dst}")))
     every = [*sums.values(), *maxes.values(), *previous.values()]
-    drop = ["_b", "_bucket", "_heavy", "_p_bucket", *[f"_p_{k}" for k in keys]]
+    drop = ["_slice", "_p_slice", *[f"_p_{k}" for k in keys]]
     drop += [f"_l_{d}" for d in every] + [f"_p_{d}" for d in every] + [f"_first_{d}" for d in previous.values()]
     return out.drop(*drop)

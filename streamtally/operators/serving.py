@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtally.functions.clickjson import parse_once
+from streamtally.functions.clickjson import is_one_value
 from streamtally.functions.countkeys import GLOBAL_KEY, KIND_USER, KIND_WINDOW, key_kind, window_key_parts
+from streamtally.functions.once import with_columns_once
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import distinct_records, utc_day
 from streamtally.sources.sinks import checkpointed
@@ -51,13 +52,17 @@ def decode_changelog(changelog: DataFrame) -> DataFrame:
 
     The body is parsed once per row; the fields are read from that parse.
     """
-    parsed = parse_once(changelog, F.from_json(F.col("value"), _BODY, _JSON_OPTIONS), "_body")
+    value = F.col("value")
+    typed = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.key", "variant"))
+    fields = F.struct(F.from_json(value, _BODY, _JSON_OPTIONS).alias("body"), typed.alias("key_type"))
+    parsed = with_columns_once(changelog, {"_parsed": F.when(is_one_value(value), fields)})
+    parsed = parsed.select("*", F.col("_parsed.body").alias("_body"), F.col("_parsed.key_type").alias("_key_type"))
     body = F.col("_body")
     ok = body.isNotNull() & body[_CORRUPT].isNull()
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~ok, F.lit("corrupt"))
-        .when(body["key"].isNull(), F.lit("null_key"))
+        .when(body["key"].isNull() | (F.col("_key_type") != "STRING"), F.lit("null_key"))
         .when(body["count"].isNull(), F.lit("null_count"))
     )
     return parsed.select(
@@ -247,7 +252,7 @@ def _key_prefix_number(key: Column) -> Column:
     return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("long")
 
 
-def ranked_counts(serving: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def ranked_counts(serving: DataFrame, slices: int | None = None) -> DataFrame:
     """Every user row with its rank by count descending, ties by key ascending.
 
     A rank over the whole table is the number of rows with a higher count
@@ -268,9 +273,8 @@ def ranked_counts(serving: DataFrame, rows_per_bucket: int = 1_000_000) -> DataF
         users.withColumn("_one", F.lit(1).cast("long")),
         keys=["count_value"],
         order=["count_key"],
-        bucket_on=_key_prefix_number(F.col("count_key")),
         sums={"_one": "_pos"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     return within.join(F.broadcast(above), "count_value").select(
         (F.col("_above") + F.col("_pos")).cast("long").alias("rank"),
@@ -362,7 +366,7 @@ def serving_log_drift(serving: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def count_drops(updates: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def count_drops(updates: DataFrame, slices: int | None = None) -> DataFrame:
     """Updates whose count is below the key's previous valid update (a counter reset).
 
     The previous update is a lag per key; ``running_aggregate`` slices busy
@@ -380,9 +384,8 @@ def count_drops(updates: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFra
         prepared,
         keys=["count_key"],
         order=["_o1", "partition", "offset"],
-        bucket_on=F.when(F.col("_spans"), t_us).otherwise(F.col("offset")),
         previous={"count_value": "previous_count"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     return lagged.where(F.col("count_value") < F.col("previous_count")).select(
         "partition", "offset", "count_key", "previous_count", "count_value"

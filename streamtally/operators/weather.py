@@ -207,7 +207,7 @@ def station_report_batch(feed: DataFrame) -> DataFrame:
     return station_reports(station_sums(hot_readings_of_feed(feed)))
 
 
-def station_running_means(hot: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def station_running_means(hot: DataFrame, slices: int | None = None) -> DataFrame:
     """Each station's running mean after every hot reading, in record-time order.
 
     A reading with non-numeric humidity changes nothing and repeats the
@@ -229,9 +229,8 @@ def station_running_means(hot: DataFrame, rows_per_bucket: int = 1_000_000) -> D
         prepared,
         keys=["station"],
         order=["record_time", "partition", "offset"],
-        bucket_on=F.unix_micros("record_time"),
         sums={"c": "n", "st": "sum_t", "sh": "sum_h"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     n = F.col("n")
     return running.select(
@@ -286,7 +285,7 @@ def weather_records(feed: DataFrame) -> DataFrame:
     return distinct_records(feed).select("key", "value", *RECORD_ID, "timestamp")
 
 
-def station_reading_gaps(readings: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def station_reading_gaps(readings: DataFrame, slices: int | None = None) -> DataFrame:
     """Per station, its readings and the longest silence between two consecutive ones.
 
     Readings are ordered by record time, partition and offset; the gap is
@@ -301,9 +300,8 @@ def station_reading_gaps(readings: DataFrame, rows_per_bucket: int = 1_000_000)
         prepared,
         keys=["station"],
         order=["_t", "partition", "offset"],
-        bucket_on=F.col("_t"),
         previous={"_t": "_prev"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     gap = F.col("_t") - F.col("_prev")
     return (

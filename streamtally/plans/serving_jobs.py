@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import serving as S
 from streamtally.sources.envelope import read_feed
-from streamtally.sources.sinks import new_work_dir
+from streamtally.sources.sinks import new_work_dir, read_if_there
 from streamtally.sources.tables import read_click_log, read_count_lookups, read_count_snapshot
 
 
@@ -69,10 +69,8 @@ def serving_counts_merge(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def applied_days(spark: SparkSession, out_dir: str) -> set[str]:
     """Days whose version is committed below ``out_dir``."""
-    try:
-        return {r[0] for r in spark.read.parquet(f"{out_dir}/_applied_days").collect()}
-    except Exception:
-        return set()
+    done = read_if_there(spark, f"{out_dir}/_applied_days", "day string")
+    return set() if done is None else {r[0] for r in done.collect()}
 
 
 def merge_day(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +77,16 @@ def write_keyed_records(
         out.write.mode("overwrite").parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written there; any other error is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder and record it as committed.
 
@@ -89,22 +100,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_committed_batches(
-    spark: SparkSession, path: str, schema: T.StructType, after: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, after: int | None = None, before: int | None = None
 ) -> DataFrame:
-    """Committed batch outputs below ``path`` (those after batch ``after``, if given), with ``batch_id``.
+    """Committed batch outputs below ``path`` (between ``after`` and ``before``, both excluded), with ``batch_id``.
 
     The commit table grows by one row per batch, so it is joined like any
     table; adaptive execution broadcasts it while it is small.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        commits = spark.read.schema("batch_id long").parquet(f"{path}/{COMMITS}")
-    except Exception:
+    commits = read_if_there(spark, f"{path}/{COMMITS}", "batch_id long")
+    if commits is None:
         return spark.createDataFrame([], full)
     data = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
     if after is not None:
         commits = commits.where(F.col("batch_id") > after)
         data = data.where(F.col("batch_id") > after)
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+        data = data.where(F.col("batch_id") < before)
     return data.join(commits.distinct(), "batch_id", "left_semi")
 
 
@@ -119,21 +132,23 @@ def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*others, "batch_id"]])
 
 
-def _compacted_upto(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.schema("upto long").parquet(f"{path}/{COMPACTIONS}").agg(F.max("upto")).first()[0]
-    except Exception:
+def _compacted_upto(spark: SparkSession, path: str, before: int | None) -> int | None:
+    done = read_if_there(spark, f"{path}/{COMPACTIONS}", "upto long")
+    if done is None:
         return None
+    return (done if before is None else done.where(F.col("upto") < before)).agg(F.max("upto")).first()[0]
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest row per key over a job's committed batches, with its ``batch_id``.
+def read_latest(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The latest row per key over a job's committed batches (those before ``before``), with its ``batch_id``.
 
     Reads the newest compaction (if any) and only the batches committed
     after it, so the cost follows the keys, not the length of the history.
     """
-    upto = _compacted_upto(spark, path)
-    batches = read_committed_batches(spark, path, schema, after=upto)
+    upto = _compacted_upto(spark, path, before)
+    batches = read_committed_batches(spark, path, schema, after=upto, before=before)
     if upto is None:
         return _latest_per_key(batches, keys)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

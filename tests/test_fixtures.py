@@ -173,7 +173,7 @@ def test_late_clicks(click_feed):
 
 def test_late_clicks_when_partitions_are_sliced(click_feed):
     counted = C.counted_records(click_feed)
-    late = C.late_clicks(C.with_lateness(counted, rows_per_bucket=2)).collect()
+    late = C.late_clicks(C.with_lateness(counted, slices=2)).collect()
     assert sorted(r.offset for r in late) == [4, 8]
 
 

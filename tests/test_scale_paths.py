@@ -35,17 +35,16 @@ def skewed(spark):
     return spark.createDataFrame(rows, "k string, t long, o long, v long")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [7, 50, 1_000_000])
-def test_running_aggregate_equals_plain_window(skewed, rows_per_bucket):
+@pytest.mark.parametrize("slices", [400, 50, 1])
+def test_running_aggregate_equals_plain_window(skewed, slices):
     got = running_aggregate(
         skewed,
         keys=["k"],
         order=["t", "o"],
-        bucket_on=F.col("t"),
         sums={"v": "s"},
         maxes={"v": "m"},
         previous={"v": "p"},
-        rows_per_bucket=rows_per_bucket,
+        slices=slices,
     )
     w = Window.partitionBy("k").orderBy("t", "o")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -62,7 +61,7 @@ def test_running_aggregate_equals_plain_window(skewed, rows_per_bucket):
 
 def test_running_max_excluding_current(skewed):
     got = running_aggregate(
-        skewed, keys=["k"], order=["o"], bucket_on=F.col("o"), maxes={"t": "clock"}, include_current=False, rows_per_bucket=5
+        skewed, keys=["k"], order=["o"], maxes={"t": "clock"}, include_current=False, slices=100
     )
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = skewed.select("k", "o", F.max("t").over(w).alias("clock"))
@@ -184,7 +183,7 @@ def test_leaderboard_is_a_bounded_take(spark, sf001):
 
 def test_count_drops_with_sliced_keys(spark, sf001):
     updates = S.changelog_updates(spark.read.parquet(f"{sf001}/count_changelog.parquet"))
-    sliced = S.count_drops(updates, rows_per_bucket=20)
+    sliced = S.count_drops(updates, slices=20)
     plain = S.count_drops(updates)
     # Compared as collected rows: exceptAll over a dropDuplicates lineage
     # fails to plan in this Spark version.
@@ -195,6 +194,6 @@ def test_reading_gaps_with_sliced_stations(spark, sf001):
     from streamtally.operators import weather as W
 
     readings = WJ.parse_readings(spark, sf001)
-    sliced = W.station_reading_gaps(readings, rows_per_bucket=25)
+    sliced = W.station_reading_gaps(readings, slices=25)
     plain = W.station_reading_gaps(readings)
     assert sorted(sliced.collect()) == sorted(plain.collect())
