@@ -107,54 +107,36 @@ def update_aggregates(updates: DataFrame) -> DataFrame:
     )
 
 
-def _winner(aggs: DataFrame) -> DataFrame:
-    one_partition = F.col("_pmin") == F.col("_pmax")
-    last = F.when(one_partition, F.col("_last_by_offset")).otherwise(
-        F.struct(
-            F.col("_last_by_time.offset").alias("offset"),
-            F.col("_last_by_time.record_time").alias("record_time"),
-            F.col("_last_by_time.partition").alias("partition"),
-            F.col("_last_by_time.count_value").alias("count_value"),
-        )
-    )
-    extra = ["applied_at"] if "applied_at" in aggs.columns else []
-    return aggs.select(
-        "count_key",
-        "updates",
-        *extra,
-        last["count_value"].alias("last_count"),
-        last["partition"].alias("last_partition"),
-        last["offset"].alias("last_offset"),
-        last["record_time"].alias("last_time"),
-    )
-
-
-def _later(p1: Column, o1: Column, t1: Column, p2: Column, o2: Column, t2: Column) -> Column:
-    """True when update 1 comes after update 2 (offset order within a partition, else time order)."""
-    same = p1 == p2
-    by_time = (t1 > t2) | ((t1 == t2) & ((p1 > p2) | ((p1 == p2) & (o1 > o2))))
-    return F.when(same, o1 > o2).otherwise(by_time)
+def merged_aggregates() -> list[Column]:
+    """Aggregates that combine rows of ``update_aggregates`` of one key."""
+    return [F.sum("updates").alias("updates"), *[how(c).alias(c) for c, how in _LAST.items()]]
+
+
+#: How the columns that tell a key's last update combine.
+_LAST = {"_pmin": F.min, "_pmax": F.max, "_last_by_offset": F.max, "_last_by_time": F.max}
+_LAST_TYPES = {
+    "_pmin": "int",
+    "_pmax": "int",
+    "_last_by_offset": "struct<offset:bigint,record_time:timestamp,partition:int,count_value:bigint>",
+    "_last_by_time": "struct<record_time:timestamp,partition:int,offset:bigint,count_value:bigint>",
+}
 
 
 def empty_positions(table: DataFrame) -> DataFrame:
-    """A serving table with no known position of its last update (e.g. a snapshot)."""
-    return table.select(
-        *SERVING_COLUMNS,
-        F.lit(None).cast("int").alias("pos_partition"),
-        F.lit(None).cast("long").alias("pos_offset"),
-        F.lit(None).cast("timestamp").alias("pos_time"),
-    )
+    """A serving table that knows of no update yet (e.g. a snapshot)."""
+    return table.select(*SERVING_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in _LAST_TYPES.items()])
 
 
 def merge_updates(table: DataFrame, updates: DataFrame, applied_at: Column | None = None) -> DataFrame:
-    """Upsert a set of updates into a serving table that carries update positions.
-
-    ``table`` has the serving columns plus ``pos_partition``, ``pos_offset``
-    and ``pos_time`` of the update that set each row (null for rows from a
-    snapshot, which any update replaces). A key's new count is that of its
-    latest update, whether the latest is in ``updates`` or already applied;
-    its version rises by the number of updates. New keys start at version
-    ``updates - 1`` and get fresh ids above every existing id.
+    """Upsert a set of updates into a serving table that knows its last updates.
+
+    ``table`` has the serving columns plus those of ``empty_positions``. A
+    key's new count is that of its latest update, whether the latest is in
+    ``updates`` or already applied: by offset while all updates of the key
+    came from one partition, by record time otherwise. Its version rises by
+    the number of updates. New keys start at version ``updates - 1`` and get
+    fresh ids above every existing id. Merging in steps, in any order, gives
+    the same counts and versions as merging at once.
     """
     return merge_aggregates(table, update_aggregates(updates), applied_at)
 
@@ -168,34 +150,25 @@ def merge_aggregates(table: DataFrame, aggs: DataFrame, applied_at: Column | Non
     """
     if applied_at is None:
         applied_at = F.col("u.applied_at") if "applied_at" in aggs.columns else F.localtimestamp()
-    win = _winner(aggs).alias("u")
-    cur = table.alias("t")
-    joined = cur.join(win, F.col("t.count_key") == F.col("u.count_key"), "full_outer")
+    joined = table.alias("t").join(aggs.alias("u"), F.col("t.count_key") == F.col("u.count_key"), "full_outer")
     has_t = F.col("t.count_key").isNotNull()
     has_u = F.col("u.count_key").isNotNull()
-    newer = ~has_t | F.col("t.pos_partition").isNull() | _later(
-        F.col("u.last_partition"),
-        F.col("u.last_offset"),
-        F.col("u.last_time"),
-        F.col("t.pos_partition"),
-        F.col("t.pos_offset"),
-        F.col("t.pos_time"),
+    last = {c: (F.least if how is F.min else F.greatest)(f"t.{c}", f"u.{c}") for c, how in _LAST.items()}
+    last_count = F.when(last["_pmin"] == last["_pmax"], last["_last_by_offset"]["count_value"]).otherwise(
+        last["_last_by_time"]["count_value"]
     )
-    take = has_u & newer
     max_id = table.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_id = max_id + F.lit(1) + F.monotonically_increasing_id()
     return joined.select(
         F.when(has_t, F.col("t.id")).otherwise(new_id).alias("id"),
         F.coalesce(F.col("t.count_key"), F.col("u.count_key")).alias("count_key"),
-        F.when(take, F.col("u.last_count")).otherwise(F.col("t.count_value")).alias("count_value"),
+        F.coalesce(last_count, F.col("t.count_value")).alias("count_value"),
         F.when(has_u, applied_at).otherwise(F.col("t.last_updated")).alias("last_updated"),
         F.when(has_t & has_u, F.col("t.version") + F.col("u.updates"))
         .when(has_u, F.col("u.updates") - 1)
         .otherwise(F.col("t.version"))
         .alias("version"),
-        F.when(take, F.col("u.last_partition")).otherwise(F.col("t.pos_partition")).alias("pos_partition"),
-        F.when(take, F.col("u.last_offset")).otherwise(F.col("t.pos_offset")).alias("pos_offset"),
-        F.when(take, F.col("u.last_time")).otherwise(F.col("t.pos_time")).alias("pos_time"),
+        *[c.alias(name) for name, c in last.items()],
     )
 
 

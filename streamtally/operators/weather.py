@@ -22,6 +22,7 @@ from streamtally.functions.numbers import (
     exact_mean_text,
     exact_sum_aggs,
     exact_sum_double,
+    merge_exact_sums,
     parse_number,
     to_fahrenheit,
 )
@@ -152,6 +153,11 @@ def station_sums(hot: DataFrame) -> DataFrame:
     return hot.groupBy("station").agg(*_totals_aggs())
 
 
+def merged_sums() -> list[Column]:
+    """Aggregates that combine rows of ``station_sums`` of one station."""
+    return [F.sum("n").alias("n"), *merge_exact_sums("t"), *merge_exact_sums("h")]
+
+
 def station_totals(sums: DataFrame) -> DataFrame:
     """All-time sums of Fahrenheit temperature and humidity and the reading count."""
     n = F.col("n")
@@ -184,8 +190,8 @@ def report_text(station: Column, n: Column, temp_text: Column, humidity_text: Co
     return F.when(n > 0, report).otherwise(no_data)
 
 
-def station_reports(sums: DataFrame) -> DataFrame:
-    """Per station: count, means and the report sentence with exact rounded means."""
+def station_reports(sums: DataFrame, *more: str) -> DataFrame:
+    """Per station: count, means, the report sentence with exact rounded means, and the columns ``more``."""
     n = F.col("n")
     return sums.select(
         "station",
@@ -193,6 +199,7 @@ def station_reports(sums: DataFrame) -> DataFrame:
         exact_mean_double("t", n).alias("avg_temp_f"),
         exact_mean_double("h", n).alias("avg_humidity"),
         report_text(F.col("station"), n, exact_mean_text("t", n), exact_mean_text("h", n)).alias("report"),
+        *more,
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import serving as S
 from streamtally.sources.envelope import read_feed
-from streamtally.sources.sinks import new_work_dir, read_if_there
+from streamtally.sources.sinks import checkpointed, new_work_dir, read_if_there
 from streamtally.sources.tables import read_click_log, read_count_lookups, read_count_snapshot
 
 
@@ -67,52 +67,46 @@ def serving_counts_merge(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/serving").select(*S.SERVING_COLUMNS)
 
 
-def applied_days(spark: SparkSession, out_dir: str) -> set[str]:
-    """Days whose version is committed below ``out_dir``."""
-    done = read_if_there(spark, f"{out_dir}/_applied_days", "day string")
-    return set() if done is None else {r[0] for r in done.collect()}
+APPLIED = "step int, day date, partition int, high long"
 
 
-def merge_day(
-    spark: SparkSession, out_dir: str, previous: str | None, day: str, applied: set[str] | None = None
-) -> str:
-    """Merge one day's updates into the previous day's table; write ``versions/day=<day>``.
+def merge_days(spark: SparkSession, out_dir: str) -> str | None:
+    """Apply the staged updates below ``out_dir`` day by day; returns the newest table version, if any.
 
-    A day that already has a committed version is not merged again, so
-    re-running a day cannot apply its updates twice. ``applied`` is the set
-    of committed days when the caller already read it.
+    Every merge writes ``versions/step=N`` from the version before it, then
+    notes the highest offset it applied per day and partition. Later runs
+    apply only what lies beyond: nothing twice, and updates that arrive late
+    for a day already merged are not lost.
     """
-    target = f"{out_dir}/versions/day={day}"
-    done = f"{out_dir}/_applied_days"
-    if day in (applied if applied is not None else applied_days(spark, out_dir)):
-        return target
-    base = spark.read.parquet(previous) if previous else None
-    updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("day") == F.lit(day).cast("date")).drop("day")
-    table = base if base is not None else S.empty_positions(spark.read.parquet(f"{out_dir}/snapshot"))
-    S.merge_updates(table, updates).write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(done)
-    return target
+    staged = spark.read.parquet(f"{out_dir}/updates")
+    applied = read_if_there(spark, f"{out_dir}/applied", APPLIED) or spark.createDataFrame([], APPLIED)
+    done = applied.groupBy("day", "partition").agg(F.max("high").alias("high"))
+    new = checkpointed(staged.join(done, ["day", "partition"], "left").where("high is null or offset > high").drop("high"))
+    step = applied.agg(F.max("step")).first()[0]
+    version = None if step is None else f"{out_dir}/versions/step={step}"
+    for (day,) in new.select("day").distinct().orderBy("day").collect():
+        step = 0 if step is None else step + 1
+        table = spark.read.parquet(version) if version else S.empty_positions(spark.read.parquet(f"{out_dir}/snapshot"))
+        updates = new.where(F.col("day") == F.lit(day))
+        version = f"{out_dir}/versions/step={step}"
+        S.merge_updates(table, updates).write.mode("overwrite").parquet(version)
+        highs = updates.groupBy("day", "partition").agg(F.max("offset").alias("high"))
+        highs.select(F.lit(step).alias("step"), "day", "partition", "high").write.mode("append").parquet(f"{out_dir}/applied")
+    return version
 
 
 def serving_incremental_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the changelog one UTC day at a time; each day reads the previous day's table.
 
-    Valid updates are written once, partitioned by day, so a day's merge
-    reads only its own partition. One serving table version is written per
-    day; the last one is returned.
+    One serving table version is written per day; the last one is returned.
     """
     out_dir = out_dir or new_work_dir(spark, "serving_incremental_merge")
     updates = S.update_days(S.changelog_updates(_changelog(spark, base_dir)))
     updates.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/updates")
     _snapshot(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/snapshot")
-    days = [str(r[0]) for r in spark.read.parquet(f"{out_dir}/updates").select("day").distinct().orderBy("day").collect()]
-    applied = applied_days(spark, out_dir)
-    previous = None
-    for day in days:
-        previous = merge_day(spark, out_dir, previous, day, applied)
-    if previous is None:
-        return _snapshot(spark, base_dir).select(*S.SERVING_COLUMNS)
-    return spark.read.parquet(previous).select(*S.SERVING_COLUMNS)
+    version = merge_days(spark, out_dir)
+    table = spark.read.parquet(version) if version else _snapshot(spark, base_dir)
+    return table.select(*S.SERVING_COLUMNS)
 
 
 def global_click_lookup(spark: SparkSession, base_dir: str) -> DataFrame:

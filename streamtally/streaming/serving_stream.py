@@ -1,12 +1,10 @@
 """The serving job as a Structured Streaming query.
 
-The count changelog is read as a stream. Valid updates, with replayed copies
-removed by a processing-time watermark, fold into per-key aggregates in
-``update`` mode: the number of updates so far and the last update with its
-position. Spark keeps these in its state store and checkpoint, so a restart
-resumes where it stopped and a re-run batch changes nothing. Each batch
-writes the keys it changed, stamped with the time it applied them, to its
-own folder. Invalid records are appended to a reject folder.
+The count changelog is read as a stream. Valid updates fold into per-key
+aggregates, the number of updates so far and the last update with its
+position, whatever is delivered again. Each batch writes the keys it changed,
+stamped with the time it applied them, to its own folder. Invalid records go
+to a reject folder.
 
 The serving table is readable at any time: the snapshot merged with each
 key's latest committed aggregate, by the same rules as the batch merge.
@@ -14,8 +12,6 @@ key's latest committed aggregate, by the same rules as the batch merge.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import serving as S
 from streamtally.sources.envelope import observed
-from streamtally.sources.sinks import compact_batches, read_latest, write_batch
-from streamtally.streaming.click_counter import DEDUP_HORIZON, dedup_recent
+from streamtally.sources.sinks import compact_batches, read_latest
+from streamtally.streaming.totals import keep_totals
 
 _POSITION_OFFSET = T.StructType(
     [
@@ -55,35 +51,8 @@ AGGREGATE_ROW = T.StructType(
 )
 
 
-def update_state_stream(changelog: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Running per-key update aggregates of a changelog stream."""
-    valid = S.decode_changelog(changelog).where(F.col("reason").isNull())
-    updates = valid.select("partition", "offset", "record_time", "count_key", "count_value")
-    return S.update_aggregates(dedup_recent(updates, horizon))
-
-
-def _publish(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[c for c in AGGREGATE_ROW.fieldNames() if c != "applied_at"]).withColumn(
-            "applied_at", F.localtimestamp()
-        )
-        write_batch(rows, out, batch_id)
-
-    return write
-
-
-@dataclass
-class ServingRun:
-    updates: StreamingQuery
-    rejects: StreamingQuery
-
-    def wait(self) -> None:
-        self.updates.awaitTermination()
-        self.rejects.awaitTermination()
-
-    def stop(self) -> None:
-        self.updates.stop()
-        self.rejects.stop()
+def _stamped(aggs: DataFrame) -> DataFrame:
+    return aggs.withColumn("applied_at", F.localtimestamp())
 
 
 def start_serving_stream(
@@ -92,27 +61,14 @@ def start_serving_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 second",
-) -> ServingRun:
-    """Start the update and reject queries writing below ``out_dir``."""
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-
-    updates = trigger(
-        update_state_stream(observed(changelog, "count_changelog"))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/updates")
-        .foreachBatch(_publish(f"{out_dir}/updates"))
-    ).start()
-    bad = S.decode_changelog(changelog).where(F.col("reason").isNotNull())
-    rejects = trigger(
-        dedup_recent(bad.select("partition", "offset", "key", "value", "reason"), DEDUP_HORIZON)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/rejects")
-        .option("checkpointLocation", f"{checkpoint_dir}/rejects")
-    ).start()
-    return ServingRun(updates, rejects)
+) -> StreamingQuery:
+    """Start the query writing ``updates`` and ``rejects`` below ``out_dir``."""
+    return keep_totals(
+        observed(changelog, "count_changelog"), out_dir, checkpoint_dir,
+        decode=S.decode_changelog, fold=lambda rows: S.update_aggregates(rows.where("reason is null")),
+        merge=S.merged_aggregates, finish=_stamped, schema=AGGREGATE_ROW, keys=["count_key"], name="updates",
+        available_now=available_now, processing_time=processing_time,
+    )
 
 
 def current_serving_table(spark: SparkSession, snapshot: DataFrame, out_dir: str) -> DataFrame:

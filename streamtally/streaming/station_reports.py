@@ -1,86 +1,48 @@
-"""The weather job as Structured Streaming queries.
-
-``reports``: hot readings, deduplicated by (partition, offset) with a
-processing-time watermark (so no late reading is ever dropped), fold into
-per-station exact-sum aggregates in ``update`` mode. Each micro-batch writes
-the reports of the stations that changed to its own folder, replacing the
-batch's output if it is run again; a station's latest report replaces the
-earlier ones. ``rejects`` appends unusable records with their reason.
+"""The weather job as a Structured Streaming query.
+
+The feed is read and parsed once. Hot readings fold into per-station exact
+sums; each micro-batch emits the reports of the stations that changed, and a
+station's latest report replaces the earlier ones. Unusable records go to a
+reject folder with their reason. Copies of a record never count twice and no
+late reading is dropped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import weather as W
-from streamtally.sources.envelope import observed
-from streamtally.sources.sinks import (
-    compact_batches,
-    read_committed_batches,
-    read_latest,
-    write_batch,
-    write_keyed_records,
-)
-from streamtally.streaming.click_counter import DEDUP_HORIZON, dedup_recent
-
-REPORT_ROW = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("avg_temp_f", T.DoubleType()),
-        T.StructField("avg_humidity", T.DoubleType()),
-        T.StructField("report", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
-def station_sums_stream(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Running per-station aggregates of a stream of weather records."""
-    narrow = stream.select("partition", "offset", "timestamp", "value")
-    hot = W.hot_readings(W.parse_readings(narrow))
-    return W.station_sums(dedup_recent(hot, horizon))
-
-
-def _publish(out: str, kafka: tuple[str, str] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reports = W.station_reports(batch)
-        rows = reports.select(
-            "station",
-            "n",
-            "avg_temp_f",
-            "avg_humidity",
-            "report",
-            F.col("station").alias("key"),
-            F.col("report").alias("value"),
-        )
-        write_batch(rows, out, batch_id)
-        if kafka:
-            # At least once: a re-run batch publishes the same reports again.
-            written = batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id}")
-            write_keyed_records(written, kafka_servers=kafka[0], topic=kafka[1])
-
-    return write
-
-
-@dataclass
-class StationReportRun:
-    reports: StreamingQuery
-    rejects: StreamingQuery
-
-    def wait(self) -> None:
-        self.reports.awaitTermination()
-        self.rejects.awaitTermination()
-
-    def stop(self) -> None:
-        self.reports.stop()
-        self.rejects.stop()
+from streamtally.sources.envelope import ENVELOPE, observed
+from streamtally.sources.sinks import compact_batches, read_committed_batches, read_latest
+from streamtally.streaming.totals import keep_totals
+
+REPORT_COLUMNS = ["station", "n", "avg_temp_f", "avg_humidity", "report"]
+
+
+def decoded_records(records: DataFrame) -> DataFrame:
+    """Parsed lines with the reason why they are unusable, else null."""
+    fielded = W.with_fields(records)
+    outcome = W.reading_outcome(fielded)
+    return fielded.withColumn("reason", F.when(outcome.isin(W.REJECT_REASONS), outcome))
+
+
+def folded_sums(fielded: DataFrame) -> DataFrame:
+    """Exact sums of the hot readings among parsed lines."""
+    readings = fielded.where("temp_c is not null").withColumnRenamed("timestamp", "record_time")
+    return W.station_sums(W.hot_readings(readings))
+
+
+def _with_reports(sums: DataFrame) -> DataFrame:
+    reports = W.station_reports(sums, *[c for c in sums.columns if c not in ("station", "n")])
+    return reports.withColumns({"key": F.col("station"), "value": F.col("report")})
+
+
+def _state(spark: SparkSession) -> T.StructType:
+    """Columns of a station's running sums and its report."""
+    return _with_reports(folded_sums(decoded_records(spark.createDataFrame([], ENVELOPE)))).schema
 
 
 def start_station_reports(
@@ -90,43 +52,32 @@ def start_station_reports(
     available_now: bool = True,
     processing_time: str = "1 second",
     kafka: tuple[str, str] | None = None,
-) -> StationReportRun:
-    """Start the report and reject queries writing below ``out_dir``.
+) -> StreamingQuery:
+    """Start the query writing ``reports`` and ``rejects`` below ``out_dir``.
 
     ``kafka`` = (bootstrap servers, topic) also publishes each changed
     station's report, keyed by station, to that topic.
     """
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-
-    reports = trigger(
-        station_sums_stream(observed(stream, "weather_feed"))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/reports")
-        .foreachBatch(_publish(f"{out_dir}/reports", kafka))
-    ).start()
-    rejects = trigger(
-        dedup_recent(W.rejected_readings(stream.select("partition", "offset", "timestamp", "value")), DEDUP_HORIZON)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/rejects")
-        .option("checkpointLocation", f"{checkpoint_dir}/rejects")
-    ).start()
-    return StationReportRun(reports, rejects)
+    return keep_totals(
+        observed(stream, "weather_feed"), out_dir, checkpoint_dir,
+        decode=decoded_records, fold=folded_sums, merge=W.merged_sums, finish=_with_reports,
+        schema=_state(stream.sparkSession), keys=["station"], name="reports",
+        available_now=available_now, processing_time=processing_time, kafka=kafka,
+    )
 
 
 def emitted_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every report the job emitted (committed batches), with its batch id."""
-    return read_committed_batches(spark, f"{out_dir}/reports", REPORT_ROW)
+    emitted = read_committed_batches(spark, f"{out_dir}/reports", _state(spark))
+    return emitted.select(*REPORT_COLUMNS, "key", "value", "batch_id")
 
 
 def latest_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each station's latest report: the row of its highest batch."""
-    latest = read_latest(spark, f"{out_dir}/reports", REPORT_ROW, ["station"])
-    return latest.select("station", "n", "avg_temp_f", "avg_humidity", "report")
+    latest = read_latest(spark, f"{out_dir}/reports", _state(spark), ["station"])
+    return latest.select(*REPORT_COLUMNS)
 
 
 def compact_reports(spark: SparkSession, out_dir: str) -> None:
     """Fold the committed report batches into one latest-per-station table."""
-    compact_batches(spark, f"{out_dir}/reports", REPORT_ROW, ["station"])
+    compact_batches(spark, f"{out_dir}/reports", _state(spark), ["station"])

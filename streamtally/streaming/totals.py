@@ -1,0 +1,82 @@
+"""Running totals of a topic that count every record once, however often it is delivered.
+
+A topic hands out each partition in offset order, so one number per partition,
+the highest offset seen, tells a new record from a repeated delivery after any
+delay. Each micro-batch
+
+1. drops records at or below its partition's offset,
+2. folds the rest into totals per key and adds the totals so far,
+3. writes the changed keys, the rejected records and the new offsets.
+
+All three are tables of one folder per batch. A batch that runs again reads
+only what earlier batches committed and replaces its own folders, so a restart
+changes nothing. The query's checkpoint holds the position in the source.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from streamtally.sources.envelope import distinct_records
+from streamtally.sources.sinks import checkpointed, compact_batches, read_latest, write_batch, write_keyed_records
+
+OFFSETS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("high", T.LongType())])
+
+#: Batches after which the totals are folded into one table, so that a batch reads few folders.
+COMPACT_EVERY = 25
+
+
+def keep_totals(
+    stream: DataFrame,
+    out: str,
+    checkpoint_dir: str,
+    decode: Callable[[DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+    merge: Callable[[], list[Column]],
+    finish: Callable[[DataFrame], DataFrame],
+    schema: T.StructType,
+    keys: list[str],
+    name: str,
+    available_now: bool = True,
+    processing_time: str = "1 second",
+    kafka: tuple[str, str] | None = None,
+) -> StreamingQuery:
+    """Start the query that keeps the totals of ``stream`` in ``out/name``.
+
+    ``decode`` turns records into rows with a ``reason`` that is null unless
+    the record is rejected, ``fold`` aggregates the usable ones by ``keys``,
+    ``merge`` combines two such aggregates, and ``finish`` adds what is
+    published; ``schema`` is the result. With ``kafka`` = (bootstrap servers,
+    topic) the (key, value) columns of changed rows also go to that topic, at
+    least once.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = read_latest(spark, f"{out}/offsets", OFFSETS, ["partition"], before=batch_id).drop("batch_id")
+        new = batch.join(seen, "partition", "left").where("high is null or offset > high").drop("high")
+        rows = checkpointed(decode(distinct_records(new)))
+
+        changed = checkpointed(fold(rows))
+        known = read_latest(spark, f"{out}/{name}", schema, keys, before=batch_id)
+        before = known.select(*changed.columns).join(changed.select(*keys), keys, "left_semi")
+        totals = checkpointed(before.unionByName(changed).groupBy(*keys).agg(*merge()))
+        write_batch(finish(totals).select(*schema.fieldNames()), f"{out}/{name}", batch_id)
+        write_batch(
+            rows.where("reason is not null").select("partition", "offset", "key", "value", "reason"), f"{out}/rejects", batch_id
+        )
+        write_batch(rows.groupBy("partition").agg(F.max("offset").alias("high")), f"{out}/offsets", batch_id)
+        if kafka:
+            written = spark.read.parquet(f"{out}/{name}/batch_id={batch_id}")
+            write_keyed_records(written, kafka_servers=kafka[0], topic=kafka[1])
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_batches(spark, f"{out}/{name}", schema, keys)
+            compact_batches(spark, f"{out}/offsets", OFFSETS, ["partition"])
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
