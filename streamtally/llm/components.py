@@ -1,14 +1,14 @@
 """Connected components of a graph of links, found by repeated contraction.
 
-Every round maps each node to the smallest node it touches, itself included,
-and replaces the links by links between those; the links shrink until none
-are left. All rounds are joins and aggregates, so neither links nor
+Every round ranks the nodes anew at random, maps each to the lowest-ranked node
+it touches, itself included, and replaces the links by links between those.
+Random ranks shrink even a long chain by a constant share each round. All rounds are joins and aggregates, so neither links nor
 components ever pass through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.sources.sinks import checkpointed
@@ -23,10 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = checkpointed(links.select("a", "b"))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = checkpointed(nodes.select("node", F.col("node").alias("component")))
-    links = links.where("a != b")
+    links, turn = links.where("a != b"), 0
     while not links.isEmpty():
+        turn += 1
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        lowest = checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
+
+        def ranked(node: str) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("node"))
+
+        lowest = checkpointed(both.groupBy("a").agg(F.least(ranked("a"), F.min(ranked("b")))["node"].alias("low")))
         links = checkpointed(
             links.join(lowest, "a")
             .select(F.col("low").alias("x"), F.col("b").alias("a"))
@@ -39,4 +44,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels.join(lowest.withColumnRenamed("a", "component"), "component", "left")
             .select("node", F.coalesce("low", "component").alias("component"))
         )
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
