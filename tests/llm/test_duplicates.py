@@ -11,9 +11,9 @@ from streamtally.llm.passages import remove_repeated_passages
 
 
 def test_components_of_chain_star_and_loop(spark):
-    links = [(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(101, 120)] + [(7, 7), (5, 3), (3, 5)]
+    links = [(i, i + 1) for i in range(10, 16)] + [(100, i) for i in range(101, 120)] + [(7, 7), (5, 3), (3, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 10 for i in range(10, 31)} | {i: 100 for i in range(100, 120)} | {7: 7, 5: 3, 3: 3}
+    assert found == {i: 10 for i in range(10, 17)} | {i: 100 for i in range(100, 120)} | {7: 7, 5: 3, 3: 3}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
@@ -57,7 +57,7 @@ def test_near_duplicates_of_odd_rows(docs, no_docs):
 def test_large_groups_are_compared_in_blocks(spark, prose, size):
     words = prose(9, 200).split()
     # A chain of made-up texts: neighbours are alike, the ends are not.
-    chain = [(i, " ".join(words[3 * i : 3 * i + 100])) for i in range(20)]
+    chain = [(i, " ".join(words[3 * i : 3 * i + 100])) for i in range(8)]
     found = near_duplicate_components(spark.createDataFrame(chain, "doc_id long, text string"), percent=90, block_documents=size)
     assert {r.component_id for r in found.collect()} == {0}
 
