@@ -1,9 +1,11 @@
 """Connected components of a graph of links, found by repeated contraction.
 
-Every round maps each node to the smallest node it touches, itself included,
-and replaces the links by links between those; the links shrink until none
-are left. All rounds are joins and aggregates, so neither links nor
-components ever pass through the driver.
+Every round points each node to the smallest node it touches, itself included,
+follows the pointers to their ends and replaces the links by links between
+those ends. At least half of the linked nodes go in any two rounds, and following
+doubles its stride with every step, so long chains take few rounds too. All
+rounds are joins and aggregates, so neither links nor components ever pass
+through the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +16,17 @@ from pyspark.sql import functions as F
 from streamtally.sources.sinks import checkpointed
 
 
+def _ends(pointers: DataFrame) -> DataFrame:
+    """``pointers`` (a, low) with ``low`` replaced by the last node on the way down from it."""
+    following = pointers.select(F.col("a").alias("low"), F.col("low").alias("next"))
+    while True:
+        jumped = checkpointed(pointers.join(following, "low").select("a", F.col("next").alias("low"), (F.col("next") != F.col("low")).alias("moved")))
+        pointers = jumped.select("a", "low")
+        if jumped.where("moved").isEmpty():
+            return pointers
+        following = pointers.select(F.col("a").alias("low"), F.col("low").alias("next"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: long); component is its smallest member.
 
@@ -26,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a != b")
     while not links.isEmpty():
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        lowest = checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
+        lowest = _ends(checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))))
         links = checkpointed(
             links.join(lowest, "a")
             .select(F.col("low").alias("x"), F.col("b").alias("a"))

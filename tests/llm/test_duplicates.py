@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from streamtally.llm import components
 from streamtally.llm.components import connected_components
 from streamtally.llm.near_dedup import drop_near_duplicates, near_duplicate_components, spanning_links
 from streamtally.llm.passages import remove_repeated_passages
+from streamtally.sources.sinks import checkpointed
 
 
 def test_components_of_chain_star_and_loop(spark):
@@ -17,6 +19,15 @@ def test_components_of_chain_star_and_loop(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "checkpointed", lambda df: written.append(df) or checkpointed(df))
+    chain = spark.range(1, 300).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(chain)
+    assert (found.count(), found.where("component = 1").count()) == (300, 300)
+    assert len(written) < 20
+
+
 def test_spanning_links_connect_like_all_pairs():
     rng = np.random.default_rng(3)
     base = np.arange(60, dtype=np.uint64)
