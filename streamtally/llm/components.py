@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.sources.sinks import checkpointed
+from streamtally.llm.stored import stored
 
 
 def _ends(pointers: DataFrame) -> DataFrame:
     """``pointers`` (a, low) with ``low`` replaced by the last node on the way down from it."""
     following = pointers.select(F.col("a").alias("low"), F.col("low").alias("next"))
     while True:
-        jumped = checkpointed(pointers.join(following, "low").select("a", F.col("next").alias("low"), (F.col("next") != F.col("low")).alias("moved")))
+        jumped = stored(pointers.join(following, "low").select("a", F.col("next").alias("low"), (F.col("next") != F.col("low")).alias("moved")))
         pointers = jumped.select("a", "low")
         if jumped.where("moved").isEmpty():
             return pointers
@@ -33,14 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links of a node to itself and repeated links change nothing; without
     links the result is empty.
     """
-    links = checkpointed(links.select("a", "b"))
+    links = stored(links.select("a", "b"))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = checkpointed(nodes.select("node", F.col("node").alias("component")))
+    labels = stored(nodes.select("node", F.col("node").alias("component")))
     links = links.where("a != b")
     while not links.isEmpty():
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        lowest = _ends(checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))))
-        links = checkpointed(
+        lowest = _ends(stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))))
+        links = stored(
             links.join(lowest, "a")
             .select(F.col("low").alias("x"), F.col("b").alias("a"))
             .join(lowest, "a")
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a != b")
             .distinct()
         )
-        labels = checkpointed(
+        labels = stored(
             labels.join(lowest.withColumnRenamed("a", "component"), "component", "left")
             .select("node", F.coalesce("low", "component").alias("component"))
         )

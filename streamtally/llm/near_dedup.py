@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
 from streamtally.llm.minhash import band_keys, signatures
+from streamtally.llm.stored import stored
 from streamtally.llm.wordhash import mix, slices, words_of
-from streamtally.sources.sinks import checkpointed
 
 SHINGLE_WORDS = 5
 BANDS = 25
@@ -153,8 +153,8 @@ def near_duplicate_components(
         F.col(text_column).alias("text"),
     )
     texts = rows.select("node", "text")
-    sketches = checkpointed(rows.mapInArrow(_sketch, _SKETCH))
-    classes = checkpointed(
+    sketches = stored(rows.mapInArrow(_sketch, _SKETCH))
+    classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("digest_a", "digest_b")
         .agg(F.min("node").alias("class"), F.first("bands").alias("bands"))
@@ -166,13 +166,13 @@ def near_duplicate_components(
     groups = connected_components(stars.select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct())
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))
-    members = checkpointed(
+    members = stored(
         groups.join(sizes, "component").select(
             F.col("component").alias("group"), "node", "blocks", F.pmod(F.hash("node"), "blocks").alias("block")
         )
     )
     # Only members of a group are compared: fetch their texts once for both comparisons.
-    texts = checkpointed(texts.join(members.select("node"), "node"))
+    texts = stored(texts.join(members.select("node"), "node"))
     first_meets_all = members.select(
         "group", "node", F.lit(0).alias("left"),
         F.explode(
@@ -180,12 +180,12 @@ def near_duplicate_components(
             .otherwise(F.array("block"))
         ).alias("right"),
     )
-    links = checkpointed(_links_within(first_meets_all, texts, percent))
+    links = stored(_links_within(first_meets_all, texts, percent))
     components = connected_components(links)
 
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        placed = checkpointed(
+        placed = stored(
             large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         )
         counted = placed.groupBy("group", "component").agg(F.count("*").alias("n"))

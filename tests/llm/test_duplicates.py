@@ -9,7 +9,7 @@ from streamtally.llm import components
 from streamtally.llm.components import connected_components
 from streamtally.llm.near_dedup import drop_near_duplicates, near_duplicate_components, spanning_links
 from streamtally.llm.passages import remove_repeated_passages
-from streamtally.sources.sinks import checkpointed
+from streamtally.llm.stored import stored
 
 
 def test_components_of_chain_star_and_loop(spark):
@@ -21,7 +21,7 @@ def test_components_of_chain_star_and_loop(spark):
 
 def test_long_chains_take_few_rounds(spark, monkeypatch):
     written = []
-    monkeypatch.setattr(components, "checkpointed", lambda df: written.append(df) or checkpointed(df))
+    monkeypatch.setattr(components, "stored", lambda df: written.append(df) or stored(df))
     chain = spark.range(1, 300).selectExpr("id as a", "id + 1 as b")
     found = connected_components(chain)
     assert (found.count(), found.where("component = 1").count()) == (300, 300)
