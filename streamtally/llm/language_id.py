@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,8 @@ from streamtally.llm.wordhash import slices
 from streamtally.sources.sinks import checkpointed
 
 PROFILE_SIZE = 400
+#: Bytes of text handled at a time; the n-grams of a slice take about a hundred times as much memory.
+SLICE_BYTES = 1 << 18
 UNDETERMINED = "und"
 
 
@@ -63,7 +66,7 @@ def _grams(letters: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text", SLICE_BYTES):
             letters, bounds = _codes(part["text"])
             by_lang: dict[str, list[np.ndarray]] = {}
             for lang, a, b in zip(part["lang"].to_pylist(), bounds, bounds[1:]):
@@ -87,7 +90,7 @@ def language_profiles(labelled: DataFrame, text_column: str = "text", lang_colum
     return counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size).select("lang", "gram", "rank")
 
 
-def _identify(profile: list[Row], size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _identify(profile: list[Row], size: int, text_field: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     langs = sorted({x.lang for x in profile})
     known = np.unique(np.array([x.gram for x in profile], np.int64))
     ranks = np.full((len(langs), len(known) + 1), -1, np.int64)
@@ -108,7 +111,9 @@ def _identify(profile: list[Row], size: int) -> Callable[[Iterator[pa.RecordBatc
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            if text_field is not None:
+                batch = batch.append_column("text", pc.struct_field(batch["row"], [text_field]))
+            for part in slices(batch, "text", SLICE_BYTES):
                 letters, bounds = _codes(part["text"])
                 found = [nearest(letters[a : b + 1]) for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
@@ -126,9 +131,13 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "
     none of them. ``profiles`` has ``size`` rows a language and is sent to
     every task.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), docs[text_column].alias("text"))
+    kept = keep or docs.columns
+    # A text that is kept anyway goes to the tasks once, inside its row.
+    text_field = kept.index(text_column) if text_column in kept else None
+    texts = [docs[text_column].alias("text")] if text_field is None else []
+    rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), *texts)
     schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_identify(profiles.collect(), size), schema)
+    return rows.mapInArrow(_identify(profiles.collect(), size, text_field), schema)
 
 
 def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", min_score: float = 0.2) -> DataFrame:
