@@ -40,6 +40,8 @@ SHINGLE_WORDS = 5
 BANDS = 25
 BAND_ROWS = 5
 BLOCK_DOCUMENTS = 512
+#: Bytes of text hashed at a time.
+SLICE_BYTES = 1 << 18
 
 #: Stand-in ids of rows without one start here, above all real ids.
 _NO_ID = 2**62
@@ -62,7 +64,7 @@ def _distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             owner, hashes = _distinct(*words_of(part["text"], fold_case=True).shingles(SHINGLE_WORDS))
             rows = part.num_rows
             sums = []
@@ -118,9 +120,11 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 def _compare(percent: int):
     def links(table: pa.Table) -> pa.Table:
-        texts = table["text"].combine_chunks()
-        owner, hashes = _distinct(*words_of(texts, fold_case=True).shingles(SHINGLE_WORDS))
-        sets = np.split(hashes, np.searchsorted(owner, np.arange(1, len(texts))))
+        sets: list[np.ndarray] = []
+        for batch in table.to_batches():
+            for part in slices(batch, "text", SLICE_BYTES):
+                owner, hashes = _distinct(*words_of(part["text"], fold_case=True).shingles(SHINGLE_WORDS))
+                sets += np.split(hashes, np.searchsorted(owner, np.arange(1, part.num_rows)))
         nodes = table["node"].to_numpy()
         pairs = np.array(spanning_links(sets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
