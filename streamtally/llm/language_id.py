@@ -18,10 +18,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtally.llm.wordhash import slices
 from streamtally.sources.sinks import checkpointed
@@ -90,7 +88,7 @@ def language_profiles(labelled: DataFrame, text_column: str = "text", lang_colum
     return counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size).select("lang", "gram", "rank")
 
 
-def _identify(profile: list[Row], size: int, text_field: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _identify(profile: list[Row], size: int) -> Callable[[Column], Column]:
     langs = sorted({x.lang for x in profile})
     known = np.unique(np.array([x.gram for x in profile], np.int64))
     ranks = np.full((len(langs), len(known) + 1), -1, np.int64)
@@ -109,19 +107,19 @@ def _identify(profile: list[Row], size: int, text_field: int | None) -> Callable
         best = int(far.argmin())
         return langs[best], 1 - float(far[best]) / (size * len(top))
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if text_field is not None:
-                batch = batch.append_column("text", pc.struct_field(batch["row"], [text_field]))
-            for part in slices(batch, "text", SLICE_BYTES):
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = []
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
                 letters, bounds = _codes(part["text"])
-                found = [nearest(letters[a : b + 1]) for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [part["row"], pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                    ["row", "lang_pred", "score"],
-                )
+                found += [nearest(letters[a : b + 1]) for a, b in zip(bounds, bounds[1:])]
+            yield pa.StructArray.from_arrays(
+                [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
+                ["lang_pred", "score"],
+            )
 
-    return identify
+    # Otherwise a filter on the result would be moved below it and run the function twice.
+    return F.arrow_udf(identify, "lang_pred string, score double").asNondeterministic()
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "text", size: int = PROFILE_SIZE, keep: list[str] | None = None) -> DataFrame:
@@ -129,15 +127,11 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "
 
     ``score`` is 1 when the n-grams rank as in the profile and 0 when it has
     none of them. ``profiles`` has ``size`` rows a language and is sent to
-    every task.
+    every task. Only texts go to Python and only the answers come back.
     """
-    kept = keep or docs.columns
-    # A text that is kept anyway goes to the tasks once, inside its row.
-    text_field = kept.index(text_column) if text_column in kept else None
-    texts = [docs[text_column].alias("text")] if text_field is None else []
-    rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), *texts)
-    schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_identify(profiles.collect(), size, text_field), schema)
+    identify = _identify(profiles.collect(), size)
+    found = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), identify(docs[text_column]).alias("found"))
+    return found.select("row", "found.lang_pred", "found.score")
 
 
 def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", min_score: float = 0.2) -> DataFrame:
