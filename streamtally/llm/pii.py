@@ -169,7 +169,7 @@ def revealing_terms(docs: DataFrame, text_column: str = "text", max_disclosure:
     )
 
 
-def _mark(terms: list[str], first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _mark(terms: list[str], first: bool, masked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.sort(_hashes(terms))
         for batch in batches:
@@ -185,16 +185,20 @@ def _mark(terms: list[str], first: bool) -> Callable[[Iterator[pa.RecordBatch]],
                         if not any(s < b and a < e for _, s, e in spans[doc]):
                             spans[doc].append(("term", a, b))
                 spans = [[dict(zip(("kind", "start", "end"), s)) for s in sorted(x, key=lambda s: (s[1], KINDS.index(s[0])))] for x in spans]
-                yield pa.RecordBatch.from_arrays([part["row"], part["text"], pa.array(spans, pa.list_(SPAN))], ["row", "text", "spans"])
+                out = pa.array([x and mask(x, s) for x, s in zip(texts, spans)], pa.string()) if masked else part["text"]
+                yield pa.RecordBatch.from_arrays([part["row"], out, pa.array(spans, pa.list_(SPAN))], ["row", "text", "spans"])
 
     return mark
 
 
-def find_personal_data(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None, **limits: float) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, text_column: str = "text", keep: list[str] | None = None, masked: bool = False, **limits: float
+) -> DataFrame:
     """(row, text, spans) per document; ``row`` holds the columns ``keep`` (all by default).
 
     ``spans`` are code-point spans with their kind, in order. Revealing terms
-    never overlap values found by form.
+    never overlap values found by form. With ``masked``, ``text`` has them
+    replaced by their kind in brackets.
     """
     terms = checkpointed(revealing_terms(docs, text_column, **limits).select("term"))
     blocks = 1 + terms.count() // BLOCK_TERMS
@@ -204,7 +208,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema])
     for block in range(blocks):
         part = [x.term for x in terms.where(F.pmod(F.hash("term"), F.lit(blocks)) == block).collect()]
-        found = (checkpointed(found) if block else found).mapInArrow(_mark(part, not block), schema)
+        found = (checkpointed(found) if block else found).mapInArrow(_mark(part, not block, masked and block == blocks - 1), schema)
     return found
 
 
@@ -218,16 +222,8 @@ def mask(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _mask_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [x and mask(x, spans) for x, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
-
-
 def redact_personal_data(docs: DataFrame, text_column: str = "text", **limits: float) -> DataFrame:
     """``docs`` with every value and revealing term replaced by its kind in brackets; other columns unchanged."""
     rest = [c for c in docs.columns if c != text_column]
-    found = find_personal_data(docs, text_column, keep=rest or None, **limits)
-    schema = T.StructType([found.schema["row"], found.schema["text"]])
-    masked = found.mapInArrow(_mask_texts, schema)
-    return masked.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
+    found = find_personal_data(docs, text_column, keep=rest or None, masked=True, **limits)
+    return found.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
