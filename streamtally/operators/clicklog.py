@@ -8,7 +8,7 @@ JSON event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.running import running_aggregate
@@ -41,37 +41,45 @@ def log_rejects(events: DataFrame) -> DataFrame:
     )
 
 
-def write_log(rows: DataFrame, path: str) -> None:
+def write_log(rows: DataFrame, path: str, record: tuple[str, ...] = ("partition", "offset")) -> None:
     """Add log rows below ``path``, partitioned by click date; rows already there stay.
 
+    The columns ``record`` identify the logged record within its date.
+
     Only records that the log does not hold yet are added, so a run over the
     same feed adds nothing and late clicks join the rows of their old date.
     Rows are range-partitioned on (date, user, record): each task writes a
     contiguous, user-sorted slice (so per-user reads skip row groups by their
     statistics), and neither a busy day nor a heavy user ends up in one task.
     """
-    logged = read_if_there(rows.sparkSession, path)
+    logged = read_if_there(rows.sparkSession, path, rows.schema)
     if logged is not None:
-        rows = rows.join(logged.select("click_date", "partition", "offset"), ["click_date", "partition", "offset"], "left_anti")
+        known = ["click_date", *record]
+        dates = [x.click_date for x in rows.select("click_date").distinct().collect()]
+        rows = rows.join(logged.where(F.col("click_date").isin(dates)).select(*known), known, "left_anti")
     (
-        rows.repartitionByRange("click_date", "user_id", "partition", "offset")
-        .sortWithinPartitions("click_date", "user_id", "partition", "offset")
+        rows.repartitionByRange("click_date", "user_id", *record)
+        .sortWithinPartitions("click_date", "user_id", *record)
         .write.mode("append")
         .partitionBy("click_date")
         .parquet(path)
     )
 
 
-def click_events_of_log(log: DataFrame) -> DataFrame:
-    """Each logged click as a keyed JSON click event (key = user id)."""
-    body = F.to_json(
+def click_event_body() -> Column:
+    """JSON click event of a log row."""
+    return F.to_json(
         F.struct(
             F.col("user_id").alias("userId"),
             F.lit("click").alias("action"),
             F.date_format("click_timestamp", ISO_MICROS).alias("timestamp"),
         )
     )
-    return log.select("id", F.col("user_id").alias("key"), body.alias("value"))
+
+
+def click_events_of_log(log: DataFrame) -> DataFrame:
+    """Each logged click as a keyed JSON click event (key = user id)."""
+    return log.select("id", F.col("user_id").alias("key"), click_event_body().alias("value"))
 
 
 def log_user_counts(lookups: DataFrame, log: DataFrame) -> DataFrame:
@@ -144,3 +152,19 @@ def session_activity(log: DataFrame) -> DataFrame:
             ((F.max(micros) - F.min(micros)) / F.lit(1_000_000)).alias("duration_seconds"),
         )
     )
+
+
+def daily_retention(log: DataFrame) -> DataFrame:
+    """Of the users who first clicked on a day, how many clicked again so many days later.
+
+    A user's days are collected as a set, merged map-side and no longer than
+    the log's span in days, so a heavy user costs no more than any other.
+    """
+    users = log.groupBy("user_id").agg(F.collect_set(F.to_date("click_timestamp")).alias("days"))
+    returns = users.select(F.array_min("days").alias("cohort_date"), F.explode("days").alias("day"))
+    active = returns.groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_number")).agg(F.count("*").alias("active_users"))
+    # Day 0 has every user of the cohort; a cohort has one row per day here.
+    everyone = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    return active.withColumn("cohort_users", everyone).select(
+        "cohort_date", "day_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )

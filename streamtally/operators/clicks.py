@@ -59,21 +59,29 @@ def click_rejects(feed: DataFrame) -> DataFrame:
     return distinct_records(rejects)
 
 
+def decodable_records(feed: DataFrame) -> DataFrame:
+    """Decodable records, copies included, narrowed to (partition, offset, key, timestamp)."""
+    narrow = with_click_fields(feed.select("partition", "offset", "key", "timestamp", "value"))
+    return narrow.where("click_ok").select("partition", "offset", "key", "timestamp")
+
+
 def counted_records(feed: DataFrame) -> DataFrame:
-    """Distinct decodable records, narrowed to (partition, offset, key, timestamp).
+    """Distinct decodable records.
 
     The body is decoded before the dedup shuffle, so only narrow rows move.
     """
-    narrow = with_click_fields(feed.select("partition", "offset", "key", "timestamp", "value"))
-    return distinct_records(narrow.where("click_ok").select("partition", "offset", "key", "timestamp"))
+    return distinct_records(decodable_records(feed))
 
 
-def staged_records(feed: DataFrame) -> DataFrame:
+def staged_records(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Each distinct record once, decoded: (partition, offset, key, timestamp, click_ok, value).
 
     ``value`` is kept only for records that do not decode, so the staged
-    table stays narrow; counts and rejects are both read from it.
+    table stays narrow; counts and rejects are both read from it. With
+    ``strict``, a body that is there but no click ends the job in an error.
     """
+    where = F.concat(F.lit("Malformed click record at partition "), "partition", F.lit(", offset "), "offset")
+    rejected = F.when(F.col("value").isNotNull(), F.raise_error(where).cast("string")) if strict else F.col("value")
     decoded = with_click_fields(feed.select("partition", "offset", "key", "timestamp", "value"))
     return distinct_records(
         decoded.select(
@@ -82,7 +90,7 @@ def staged_records(feed: DataFrame) -> DataFrame:
             "key",
             "timestamp",
             "click_ok",
-            F.when(~F.col("click_ok"), F.col("value")).alias("value"),
+            F.when(~F.col("click_ok"), rejected).alias("value"),
         )
     )
 
@@ -269,18 +277,15 @@ def click_count_reconciliation(counted: DataFrame, lateness: DataFrame) -> DataF
     )
 
 
-def trending_users(counted: DataFrame, hours: int = 1, limit: int = 10) -> DataFrame:
+def trending_users(clicks: DataFrame, hours: int = 1, limit: int = 10) -> DataFrame:
     """The ``limit`` keys with most clicks in the last ``hours`` of record time.
 
-    The end of the feed, T, is a scalar subquery; the filter and count are one
-    partial aggregate and the top-k needs no full sort.
+    ``clicks`` may hold copies of a record: they don't move the end of the
+    feed, a scalar subquery, and only the last hours' copies are removed.
     """
-    counted = checkpointed(counted)
-    t_end = counted.select(F.max("timestamp")).scalar()
-    recent = counted.where(
-        F.col("key").isNotNull()
-        & (F.col("timestamp") >= t_end - F.expr(f"INTERVAL {int(hours)} HOURS"))
-        & (F.col("timestamp") <= t_end)
+    t_end = clicks.select(F.max("timestamp")).scalar()
+    recent = distinct_records(
+        clicks.where(F.col("key").isNotNull() & (F.col("timestamp") >= t_end - F.expr(f"INTERVAL {int(hours)} HOURS")))
     )
     top = (
         recent.groupBy(F.col("key").alias("user_key"))
@@ -389,3 +394,62 @@ def running_click_counts(counted: DataFrame, slices: int | None = None) -> DataF
         "user_running_count",
         "global_running_count",
     )
+
+
+def strict_stops(feed: DataFrame) -> DataFrame:
+    """Per feed partition, its malformed records and where a strict run would stop.
+
+    ``counted_before`` is the number of clicks at lower offsets than the first
+    malformed record, or of all clicks when there is none. Null bodies are
+    skipped by a strict run and so aren't malformed.
+    """
+    decoded = with_click_fields(feed.select("partition", "offset", "value"))
+    bad = ~F.col("click_ok") & F.col("value").isNotNull()
+    records = checkpointed(distinct_records(decoded.select("partition", "offset", "click_ok", bad.alias("malformed"))))
+    stops = records.groupBy("partition").agg(
+        F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
+        F.min(F.when(F.col("malformed"), F.col("offset"))).alias("stop_offset"),
+    )
+    before = (
+        records.where("click_ok")
+        .select("partition", "offset")
+        .join(stops.select("partition", "stop_offset"), "partition")
+        .where("stop_offset is null or offset < stop_offset")
+        .groupBy("partition")
+        .agg(F.count("*").alias("counted_before"))
+    )
+    return stops.join(before, "partition", "left").select(
+        "partition", "malformed", "stop_offset", F.coalesce("counted_before", F.lit(0)).cast("long").alias("counted_before")
+    )
+
+
+def click_visits(counted: DataFrame, timeout_minutes: float = 30, slices: int | None = None) -> DataFrame:
+    """Each user's visits: runs of clicks with no gap longer than the timeout.
+
+    A user's history is sliced by ``running_aggregate``, which gives every
+    click its position and the time of the click before it. A visit ends
+    where the next one starts, so only the first clicks of visits (at most
+    one per timeout and user) meet in a window per user.
+    """
+    clicks = checkpointed(
+        counted.where(F.col("key").isNotNull()).select(
+            F.col("key").alias("user_key"), F.unix_micros("timestamp").alias("_us"), "partition", "offset", F.lit(1).cast("long").alias("_one")
+        )
+    )
+    placed = running_aggregate(
+        clicks, keys=["user_key"], order=["_us", "partition", "offset"], sums={"_one": "_at"}, previous={"_us": "_prev"}, slices=slices
+    )
+    timeout_us = round(timeout_minutes * 60_000_000)
+    starts = placed.where(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > timeout_us)).select("user_key", "_us", "_at", "_prev")
+    # One row after each user's last click closes the last visit.
+    ends = clicks.groupBy("user_key").agg(
+        F.lit(None).cast("long").alias("_us"), (F.count("*") + 1).alias("_at"), F.max("_us").alias("_prev")
+    )
+    following = Window.partitionBy("user_key").orderBy("_at")
+    return (
+        starts.unionByName(ends)
+        .withColumn("_end", F.lead("_prev").over(following))
+        .withColumn("clicks", F.lead("_at").over(following) - F.col("_at"))
+        .where(F.col("_us").isNotNull())
+        .select("user_key", F.timestamp_micros("_us").alias("visit_start"), F.timestamp_micros("_end").alias("visit_end"), "clicks")
+    )

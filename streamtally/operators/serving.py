@@ -392,3 +392,37 @@ def publish_delay(updates: DataFrame) -> DataFrame:
             (F.unix_millis("last_update") - F.unix_millis(end)).alias("final_delay_ms"),
         )
     )
+
+
+def answers_as_of(lookups: DataFrame, updates: DataFrame, snapshot: DataFrame, slices: int | None = None) -> DataFrame:
+    """Each request with the count that was current when it was asked.
+
+    Requests and updates of a key are lined up in time; the latest update so
+    far is a running maximum, which ``running_aggregate`` slices for keys such
+    as 'global'. A request without an earlier update gets the snapshot's
+    count, and 0 if the key is not there either.
+    """
+    update = F.struct("record_time", "partition", "offset", "count_value")
+    changes = updates.select(
+        "count_key", F.col("record_time").alias("at"), F.lit(0).alias("_asks"), "partition", "offset",
+        update.alias("_update"), F.lit(None).cast("long").alias("lookup_id"),
+    )
+    asked = lookups.select(
+        "count_key", F.col("asked_at").alias("at"), F.lit(1).alias("_asks"), F.lit(0).alias("partition"), F.col("lookup_id").alias("offset"),
+        F.lit(None).cast(changes.schema["_update"].dataType).alias("_update"), "lookup_id",
+    )
+    answered = running_aggregate(
+        changes.unionByName(asked),
+        keys=["count_key"],
+        order=["at", "_asks", "partition", "offset"],
+        maxes={"_update": "_latest"},
+        slices=slices,
+    ).where("_asks = 1")
+    known = snapshot.select("count_key", F.col("count_value").alias("_stored"))
+    return answered.join(known, "count_key", "left").select(
+        "lookup_id",
+        "count_key",
+        F.col("at").alias("asked_at"),
+        F.coalesce("_latest.count_value", "_stored", F.lit(0)).cast("long").alias("click_count"),
+        F.col("_latest.record_time").alias("updated_at"),
+    )

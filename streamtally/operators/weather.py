@@ -68,14 +68,14 @@ def with_fields(records: DataFrame) -> DataFrame:
     return fields.drop("_parts")
 
 
-def is_hot(temp_c: Column) -> Column:
+def is_hot(temp_c: Column, threshold: float = HOT_THRESHOLD_C) -> Column:
     """Strictly above the threshold; NaN is never hot (it compares high in Spark)."""
-    return (temp_c > F.lit(HOT_THRESHOLD_C)) & ~F.isnan(temp_c)
+    return (temp_c > F.lit(float(threshold))) & ~F.isnan(temp_c)
 
 
-def reading_outcome(fielded: DataFrame) -> Column:
+def reading_outcome(fielded: DataFrame, threshold: float = HOT_THRESHOLD_C) -> Column:
     """One outcome per record: a reject reason, else ``hot`` or ``cool``."""
-    hot = is_hot(F.col("temp_c"))
+    hot = is_hot(F.col("temp_c"), threshold)
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("n_fields") < 3, F.lit("too_few_fields"))
@@ -107,7 +107,7 @@ def parse_readings(records: DataFrame) -> DataFrame:
     )
 
 
-def rejected_readings(records: DataFrame) -> DataFrame:
+def rejected_readings(records: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Records the job cannot use, with the reason.
 
     Bad humidity only rejects a hot reading; a cool reading is dropped by the
@@ -115,15 +115,15 @@ def rejected_readings(records: DataFrame) -> DataFrame:
     """
     fielded = with_fields(records)
     return (
-        fielded.withColumn("reason", reading_outcome(fielded))
+        fielded.withColumn("reason", reading_outcome(fielded, threshold))
         .where(F.col("reason").isin(REJECT_REASONS))
         .select("partition", "offset", "value", "reason")
     )
 
 
-def hot_readings(readings: DataFrame) -> DataFrame:
-    """Readings strictly above 30 °C, converted to Fahrenheit, keyed by station."""
-    return readings.where(is_hot(F.col("temp_c"))).select(
+def hot_readings(readings: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
+    """Readings strictly above the threshold, converted to Fahrenheit, keyed by station."""
+    return readings.where(is_hot(F.col("temp_c"), threshold)).select(
         "partition",
         "offset",
         "record_time",
@@ -203,15 +203,15 @@ def station_reports(sums: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def hot_readings_of_feed(feed: DataFrame) -> DataFrame:
+def hot_readings_of_feed(feed: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Distinct hot readings of a raw feed; lines are parsed before the shuffle."""
     narrow = feed.select("partition", "offset", "timestamp", "value")
-    return distinct_records(hot_readings(parse_readings(narrow)))
+    return distinct_records(hot_readings(parse_readings(narrow), threshold))
 
 
-def station_report_batch(feed: DataFrame) -> DataFrame:
+def station_report_batch(feed: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Whole weather job over a raw feed: one report per station with a hot reading."""
-    return station_reports(station_sums(hot_readings_of_feed(feed)))
+    return station_reports(station_sums(hot_readings_of_feed(feed, threshold)))
 
 
 def station_running_means(hot: DataFrame, slices: int | None = None) -> DataFrame:
@@ -329,3 +329,64 @@ def station_reading_gaps(readings: DataFrame, slices: int | None = None) -> Data
             F.timestamp_millis(F.col("_g.start")).alias("gap_start"),
         )
     )
+
+
+def station_hot_spells(readings: DataFrame, threshold: float = HOT_THRESHOLD_C, slices: int | None = None) -> DataFrame:
+    """Unbroken runs of readings above ``threshold`` per station, with their length and peak.
+
+    All readings of one spell have the same number of cool readings before
+    them. That running count numbers the spells, so a spell of any length is
+    a partial aggregate and never sits in one task.
+    """
+    hot = is_hot(F.col("temp_c"), threshold)
+    counted = running_aggregate(
+        readings.select("station", "record_time", "partition", "offset", "temp_c", F.when(hot, 0).otherwise(1).cast("long").alias("_cool")),
+        keys=["station"],
+        order=["record_time", "partition", "offset"],
+        sums={"_cool": "_spell"},
+        slices=slices,
+    )
+    return (
+        counted.where("_cool = 0")
+        .groupBy("station", "_spell")
+        .agg(
+            F.min(F.struct("record_time", "partition", "offset")).alias("_first"),
+            F.max("record_time").alias("spell_end"),
+            F.count("*").alias("readings"),
+            F.max("temp_c").alias("peak_c"),
+        )
+        .select(
+            "station",
+            F.col("_first.partition").alias("first_partition"),
+            F.col("_first.offset").alias("first_offset"),
+            F.col("_first.record_time").alias("spell_start"),
+            "spell_end",
+            "readings",
+            "peak_c",
+        )
+    )
+
+
+def _is_finite(number: Column) -> Column:
+    return ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+
+
+def station_daily_climate(readings: DataFrame) -> DataFrame:
+    """Per station and UTC day, the range and mean of its finite temperatures and its mean humidity.
+
+    ``max_at`` is when the day's highest temperature was first read.
+    Humidity that is missing or not finite is left out of its own mean only.
+    """
+    hottest = F.max(F.struct("temp_c", (-F.unix_micros("record_time")).alias("neg_us")))
+    return (
+        readings.where(_is_finite(F.col("temp_c")))
+        .groupBy("station", utc_day(F.col("record_time")).alias("day"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("temp_c").alias("min_c"),
+            F.max("temp_c").alias("max_c"),
+            F.avg("temp_c").alias("mean_c"),
+            F.timestamp_micros(-hottest["neg_us"]).alias("max_at"),
+            F.avg(F.when(_is_finite(F.col("humidity")), F.col("humidity"))).alias("mean_humidity"),
+        )
+    )

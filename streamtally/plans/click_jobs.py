@@ -81,7 +81,7 @@ def running_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trending_users_last_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten users by clicks in the feed's last hour."""
-    return C.trending_users(_counted(spark, base_dir))
+    return C.trending_users(C.decodable_records(_feed(spark, base_dir)))
 
 
 def hourly_active_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +104,19 @@ def payload_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.payload_key_mismatch(C.click_events(_feed(spark, base_dir)))
 
 
-def run_click_count_job(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+def click_strict_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed partition, where a strict click-count run would stop."""
+    return C.strict_stops(_feed(spark, base_dir))
+
+
+def click_sessions_inferred(spark: SparkSession, base_dir: str, timeout_minutes: float = 30) -> DataFrame:
+    """Each user's visits, separated by more than ``timeout_minutes`` without a click."""
+    return C.click_visits(_counted(spark, base_dir), timeout_minutes)
+
+
+def run_click_count_job(
+    spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False, kafka: tuple[str, str] | None = None
+) -> str:
     """The whole click-count job.
 
     Writes below ``out_dir``: ``rejects`` (quarantined records with the
@@ -113,8 +125,10 @@ def run_click_count_job(spark: SparkSession, base_dir: str, out_dir: str) -> str
     lastUpdated). The feed is decoded and deduplicated once into
     ``records`` (the raw text is kept only for rejected records); the window
     tallies are written once and the three kinds of count roll up from them.
+    ``strict`` ends the job in an error at a malformed record. With ``kafka``
+    = (bootstrap servers, topic) the wire records go to that topic instead.
     """
-    C.staged_records(_feed(spark, base_dir)).write.mode("overwrite").parquet(f"{out_dir}/records")
+    C.staged_records(_feed(spark, base_dir), strict).write.mode("overwrite").parquet(f"{out_dir}/records")
     records = spark.read.parquet(f"{out_dir}/records")
     C.rejects_of_staged(records).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     tallies = C.window_tallies(C.with_lateness(C.counted_of_staged(records)))
@@ -122,7 +136,7 @@ def run_click_count_job(spark: SparkSession, base_dir: str, out_dir: str) -> str
     counts = C.click_counts(spark.read.parquet(f"{out_dir}/window_tallies"))
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
     written = spark.read.parquet(f"{out_dir}/counts")
-    write_keyed_records(C.count_records(written), f"{out_dir}/changelog")
+    write_keyed_records(C.count_records(written), f"{out_dir}/changelog", *(kafka or ()))
     return out_dir
 
 
@@ -283,3 +297,27 @@ SELECT row_number() OVER (ORDER BY clicks DESC, user_key) AS rank, user_key, cli
 PAYLOAD_KEY_MISMATCH_SQL = _DECODED_SQL + """
 SELECT "partition", "offset", key AS record_key, user_id FROM decoded WHERE ok AND key IS DISTINCT FROM user_id
 """
+
+CLICK_STRICT_CHECK_SQL = _DECODED_SQL + """
+, flagged AS (
+  SELECT "partition" AS p, "offset" AS o, coalesce(ok, false) AS ok, value IS NOT NULL AND NOT coalesce(ok, false) AS bad FROM decoded
+), stops AS (
+  SELECT p, count(*) FILTER (WHERE bad) AS malformed, min(o) FILTER (WHERE bad) AS stop_offset FROM flagged GROUP BY p
+)
+SELECT p AS "partition", malformed, stop_offset,
+       (SELECT count(*) FROM flagged f WHERE f.p = s.p AND f.ok AND (s.stop_offset IS NULL OR f.o < s.stop_offset)) AS counted_before
+FROM stops s
+"""
+
+CLICK_SESSIONS_INFERRED_SQL = _DECODED_SQL + """
+, lagged AS (
+  SELECT key, "timestamp" AS t, "partition" AS p, "offset" AS o,
+         lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS prev
+  FROM counted WHERE key IS NOT NULL
+), numbered AS (
+  SELECT key, t, sum(CASE WHEN prev IS NULL OR t - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY key ORDER BY t, p, o ROWS UNBOUNDED PRECEDING) AS visit
+  FROM lagged
+)
+SELECT key AS user_key, min(t) AS visit_start, max(t) AS visit_end, count(*) AS clicks FROM numbered GROUP BY key, visit
+"""

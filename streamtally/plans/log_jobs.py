@@ -45,13 +45,18 @@ def click_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = N
     )
 
 
-def click_event_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each logged click as a keyed JSON event; return the published records with ids."""
+def click_event_publish(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, kafka: tuple[str, str] | None = None
+) -> DataFrame:
+    """Publish each logged click as a keyed JSON event; return the published records with ids.
+
+    They go to a folder or, with ``kafka`` = (bootstrap servers, topic), to that topic.
+    """
     out_dir = out_dir or new_work_dir(spark, "click_event_publish")
     events = L.click_events_of_log(_log(spark, base_dir))
     events.write.mode("overwrite").parquet(f"{out_dir}/events_with_ids")
     written = spark.read.parquet(f"{out_dir}/events_with_ids")
-    write_keyed_records(written, f"{out_dir}/published")
+    write_keyed_records(written, f"{out_dir}/published", *(kafka or ()))
     return written.select("id", "key", "value")
 
 
@@ -85,6 +90,11 @@ def session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.session_activity(_log(spark, base_dir))
 
 
+def user_retention_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first-click day, how many users came back on each later day."""
+    return L.daily_retention(_log(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the click-log queries, over views named after
 # the tables.
 
@@ -119,3 +129,12 @@ SELECT session_id, count(DISTINCT user_id) AS users, min(user_id) AS user_id, co
        (epoch_us(max(click_timestamp)) - epoch_us(min(click_timestamp))) / 1e6 AS duration_seconds
 FROM click_log WHERE session_id IS NOT NULL GROUP BY session_id
 """
+
+USER_RETENTION_DAILY_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(click_timestamp AS DATE) AS day FROM click_log),
+cohorts AS (SELECT user_id, min(day) AS cohort_date FROM days GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM cohorts GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_date) GROUP BY 1, 2
+"""

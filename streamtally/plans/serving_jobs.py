@@ -180,6 +180,12 @@ def changelog_publish_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.publish_delay(S.changelog_updates(_changelog(spark, base_dir)))
 
 
+def lookup_answers_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request with the count that was current at the moment it was asked."""
+    updates = S.changelog_updates(_changelog(spark, base_dir))
+    return S.answers_as_of(_lookups(spark, base_dir), updates, _snapshot(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the serving queries, over views named after the
 # tables. The serving table is restated as the snapshot fully outer-joined
 # with per-key update counts and last updates. Job-time columns (new ids and
@@ -341,3 +347,12 @@ SELECT count_key, any_value(user_key) AS user_key, make_timestamp(any_value(star
        epoch_ms(max(record_time)) - any_value(end_ms) AS final_delay_ms
 FROM windows GROUP BY count_key
 """
+
+LOOKUP_ANSWERS_AS_OF_SQL = _SERVING_SQL + """
+, latest AS (
+  SELECT l.lookup_id, arg_max(u.count_value, (u.record_time, u."partition", u."offset")) AS count_value, max(u.record_time) AS updated_at
+  FROM count_lookups l JOIN updates u ON u.count_key = l.count_key AND u.record_time <= l.asked_at GROUP BY l.lookup_id
+)
+SELECT l.lookup_id, l.count_key, l.asked_at, coalesce(t.count_value, s.count_value, 0) AS click_count, t.updated_at
+FROM count_lookups l LEFT JOIN latest t USING (lookup_id) LEFT JOIN count_snapshot s ON s.count_key = l.count_key
+"""

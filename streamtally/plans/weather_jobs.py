@@ -39,9 +39,9 @@ def rejected_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_records(W.rejected_readings(_narrow_feed(spark, base_dir)))
 
 
-def hot_readings_fahrenheit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings above 30 °C in Fahrenheit, keyed by station."""
-    return W.hot_readings_of_feed(read_feed(spark, feed_path(base_dir)))
+def hot_readings_fahrenheit(spark: SparkSession, base_dir: str, threshold: float = W.HOT_THRESHOLD_C) -> DataFrame:
+    """Readings above ``threshold`` °C in Fahrenheit, keyed by station."""
+    return W.hot_readings_of_feed(read_feed(spark, feed_path(base_dir)), threshold)
 
 
 def station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,20 +54,27 @@ def station_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.station_averages(W.station_sums(W.hot_readings_of_feed(read_feed(spark, feed_path(base_dir)))))
 
 
-def run_station_report_job(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+def run_station_report_job(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str,
+    threshold: float = W.HOT_THRESHOLD_C,
+    kafka: tuple[str, str] | None = None,
+) -> str:
     """The whole weather job: write rejects, the report table and keyed report records.
 
     Layout below ``out_dir``: ``rejects`` (partition, offset, value, reason),
     ``reports`` (the report table) and ``published`` (key = station, value =
-    report text). Returns ``out_dir``.
+    report text). With ``kafka`` = (bootstrap servers, topic) the records go
+    to that topic instead. Returns ``out_dir``.
     """
     narrow = _narrow_feed(spark, base_dir)
-    distinct_records(W.rejected_readings(narrow)).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    reports = W.station_report_batch(narrow)
+    distinct_records(W.rejected_readings(narrow, threshold)).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    reports = W.station_report_batch(narrow, threshold)
     reports.write.mode("overwrite").parquet(f"{out_dir}/reports")
     written = spark.read.parquet(f"{out_dir}/reports")
     write_keyed_records(
-        written.select(F.col("station").alias("key"), F.col("report").alias("value")), f"{out_dir}/published"
+        written.select(F.col("station").alias("key"), F.col("report").alias("value")), f"{out_dir}/published", *(kafka or ())
     )
     return out_dir
 
@@ -111,6 +118,16 @@ def station_reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.station_reading_gaps(parse_readings(spark, base_dir))
 
 
+def station_hot_spells(spark: SparkSession, base_dir: str, threshold: float = W.HOT_THRESHOLD_C) -> DataFrame:
+    """Each station's unbroken runs of readings above ``threshold`` °C."""
+    return W.station_hot_spells(parse_readings(spark, base_dir), threshold)
+
+
+def station_daily_climate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day, temperature range and means over all readings."""
+    return W.station_daily_climate(parse_readings(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the weather queries, over views named after the
 # tables. It restates the rules independently: a number is what the JVM's
 # Double.valueOf accepts (hex floats and f/d suffixes included), means are
@@ -310,3 +327,24 @@ SELECT station, "partition", "offset", record_time, n,
        CASE WHEN n > 0 THEN sum_t / n END AS avg_temp_f, CASE WHEN n > 0 THEN sum_h / n END AS avg_humidity
 FROM running
 """
+
+STATION_HOT_SPELLS_SQL = _FIELDS_SQL + """
+, runs AS (
+  SELECT station, "partition" AS p, "offset" AS o, "timestamp" AS t, temp_c, temp_c > 30.0 AND NOT isnan(temp_c) AS is_hot,
+         row_number() OVER (PARTITION BY station ORDER BY "timestamp", "partition", "offset")
+         - row_number() OVER (PARTITION BY station, temp_c > 30.0 AND NOT isnan(temp_c)
+                              ORDER BY "timestamp", "partition", "offset") AS run
+  FROM outcomes WHERE temp_c IS NOT NULL
+)
+SELECT station, arg_min(p, (t, p, o)) AS first_partition, arg_min(o, (t, p, o)) AS first_offset,
+       min(t) AS spell_start, max(t) AS spell_end, count(*) AS readings, max(temp_c) AS peak_c
+FROM runs WHERE is_hot GROUP BY station, run
+"""
+
+STATION_DAILY_CLIMATE_SQL = _FIELDS_SQL + """
+SELECT station, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS readings,
+       min(temp_c) AS min_c, max(temp_c) AS max_c, avg(temp_c) AS mean_c,
+       arg_min("timestamp", (-temp_c, "timestamp")) AS max_at,
+       avg(humidity) FILTER (WHERE isfinite(humidity)) AS mean_humidity
+FROM outcomes WHERE isfinite(temp_c) GROUP BY 1, 2
+"""

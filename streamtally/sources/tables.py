@@ -32,6 +32,15 @@ COUNT_LOOKUPS = T.StructType(
     ]
 )
 
+CLICK_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("session_id", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+
 
 def read_count_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The serving table of latest counts as it stood before the changelog."""
@@ -46,3 +55,8 @@ def read_click_log(spark: SparkSession, path: str) -> DataFrame:
 def read_count_lookups(spark: SparkSession, path: str) -> DataFrame:
     """Keys that clients asked the serving side about."""
     return spark.read.schema(COUNT_LOOKUPS).parquet(path)
+
+
+def read_click_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Click requests as the web servers received them, copies included."""
+    return spark.read.schema(CLICK_REQUESTS).parquet(path)

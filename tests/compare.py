@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["click_feed", "weather_feed", "count_changelog", "count_snapshot", "click_log", "count_lookups"]
+TABLES = ["click_feed", "weather_feed", "count_changelog", "count_snapshot", "click_log", "count_lookups", "click_requests"]
 
 
 def duckdb_result(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

@@ -21,6 +21,8 @@ CASES = [
     ("running_click_counts", CJ.RUNNING_CLICK_COUNTS_SQL),
     ("trending_users_last_hour", CJ.TRENDING_USERS_LAST_HOUR_SQL),
     ("payload_key_mismatch", CJ.PAYLOAD_KEY_MISMATCH_SQL),
+    ("click_strict_check", CJ.CLICK_STRICT_CHECK_SQL),
+    ("click_sessions_inferred", CJ.CLICK_SESSIONS_INFERRED_SQL),
 ]
 
 

@@ -33,6 +33,8 @@ CASES = [
     ("serving_log_drift", SJ.serving_log_drift, SJ.SERVING_LOG_DRIFT_SQL, None),
     ("changelog_count_drops", SJ.changelog_count_drops, SJ.CHANGELOG_COUNT_DROPS_SQL, None),
     ("changelog_publish_delay", SJ.changelog_publish_delay, SJ.CHANGELOG_PUBLISH_DELAY_SQL, None),
+    ("lookup_answers_as_of", SJ.lookup_answers_as_of, SJ.LOOKUP_ANSWERS_AS_OF_SQL, None),
+    ("user_retention_daily", LJ.user_retention_daily, LJ.USER_RETENTION_DAILY_SQL, None),
     ("log_total_count", LJ.log_total_count, LJ.LOG_TOTAL_COUNT_SQL, None),
     ("log_user_counts", LJ.log_user_counts, LJ.LOG_USER_COUNTS_SQL, None),
     ("user_stats", LJ.user_stats, LJ.USER_STATS_SQL, None),

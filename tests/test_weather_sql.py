@@ -19,6 +19,8 @@ CASES = [
     ("station_hot_share", WJ.STATION_HOT_SHARE_SQL),
     ("station_reading_gaps", WJ.STATION_READING_GAPS_SQL),
     ("station_running_means", WJ.STATION_RUNNING_MEANS_SQL),
+    ("station_hot_spells", WJ.STATION_HOT_SPELLS_SQL),
+    ("station_daily_climate", WJ.STATION_DAILY_CLIMATE_SQL),
 ]
 
 
