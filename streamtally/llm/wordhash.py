@@ -137,14 +137,14 @@ def words_of(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool =
     first[-1] = len(start)
     if not len(start):
         return Words(data, offsets, np.zeros(0, np.uint64), first, start, end)
-    size = max(1 << 21, 1 << int(len(data)).bit_length())
+    size = max(1 << 19, 1 << int(len(data)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * power[: len(data)], out=sums[1:])
     return Words(data, offsets, mix((sums[end] - sums[start]) * inverse[start]), first, start, end)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text, one row at least.
 
     Keeps the working memory of the hashing small whatever the batch size.
