@@ -13,6 +13,7 @@ packed once each.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,34 +30,49 @@ END_OF_DOCUMENT = 1
 #: How byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the split keeps together. The encoder's pattern search fails at about a million characters.
+_LONG_SPACE = 100_000
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACES = re.compile(rf"(?<![{_SPACE}])[{_SPACE}]{{{_LONG_SPACE},}}(?![^{_SPACE}])")
+
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 @lru_cache(maxsize=2)
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON file, for ids without special tokens.
+def load_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """The byte-level BPE of a ``tokenizers`` JSON file, with its added tokens.
 
     Such a file writes each byte as one printable character and numbers the
     tokens in order of merging, which is all the faster encoder needs.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {x["content"] for x in model["added_tokens"]}
+    special = {x["content"]: x["id"] for x in model["added_tokens"]}
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids that the ``tokenizers`` library gives ``text``, where an added token in the text is one id."""
+    encoding, parts, done = load_encoding(path), [], 0
+    for run in _LONG_SPACES.finditer(text) if len(text) >= _LONG_SPACE else ():
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        parts.append(load_encoding(path, r"\s+").encode_to_numpy(run[0]))
+        done = run.end()
+    parts.append(encoding.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(parts)
 
 
 def _tokenise(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(path, text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append((doc_id, start, len(piece), len(ids), piece.tobytes()))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from streamtally.llm import chat, fingerprint, pii
 from streamtally.llm.decontaminate import benchmark_matches, remove_benchmark_text
 from streamtally.llm.language_id import identify_language, keep_identified, language_profiles
-from streamtally.llm.packing import first_fit_decreasing, load_encoding, pack_documents
+from streamtally.llm.packing import first_fit_decreasing, load_encoding, pack_documents, token_ids
 from streamtally.llm.sharding import shuffle_into_shards
 from streamtally.llm.warc import read_archives, write_archives
 
@@ -42,6 +42,14 @@ def test_ids_equal_the_tokenizer_library(prose):
     assert [load_encoding(TOKENIZER).encode_ordinary(t) for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("text", [
+    "one<|endoftext|> two <|endoftext|><|endoftext", "a" + " " * 1_100_000 + "b  c", "<|endoftext|>" + "\n" * 1_100_000,
+    "x \n" + "\u3000 " * 550_000 + "\n<|endoftext|>y" + "\t" * 100_001 + "z", " " * 100_000 + "\x1cq",
+])
+def test_added_tokens_and_long_white_space_equal_the_tokenizer_library(text):
+    assert token_ids(TOKENIZER, text).tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_equals_plain_search():
     lengths = np.array([random.Random(i).randrange(1, 101) for i in range(200)])
     room, want = [], {}
