@@ -28,6 +28,8 @@ from streamtally.sources.sinks import checkpointed
 
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 WINDOW_WORDS = 10
+#: Share of a document that an item shorter than a window must make up to be removed.
+SHORT_ITEM_SHARE = 0.8
 #: Item text in one automaton; its states take a few hundred times as much memory.
 BLOCK_BYTES = 512 * 1024
 
@@ -149,6 +151,7 @@ def _scan(items: list[Row], window: int) -> Callable[[Iterator[pa.RecordBatch]],
             for part in slices(batch, "text"):
                 words = words_of(part["text"], SEPARATORS, fold_case=True)
                 spans, ids = part["spans"].to_pylist(), part["items"].to_pylist()
+                passages, n_words = part["passages"].to_pylist(), words.counts()
                 if len(known) and len(words.hashes):
                     near = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
                     in_item = np.zeros(len(near) + 2, bool)
@@ -163,18 +166,22 @@ def _scan(items: list[Row], window: int) -> Callable[[Iterator[pa.RecordBatch]],
                     for doc, a, b in zip(owners.tolist(), starts[long].tolist(), ends[long].tolist()):
                         run = [bytes(words.data[s:e]).lower() for s, e in zip(words.start[a:b], words.end[a:b])]
                         base, zero = int(words.first[doc]), int(words.offsets[doc])
-                        found = []
+                        found, telling = [], []
                         for end, size, who in automaton.windows_in(run):
                             i, j = a + end - size, a + end
                             found.append((i - base, j - base, int(words.start[i]) - zero, int(words.end[j - 1]) - zero))
+                            if size >= min(window, SHORT_ITEM_SHARE * n_words[doc]):
+                                telling.append(found[-1])
                             ids[doc] = list(set(ids[doc]) | who)
                         if found:
                             spans[doc] = _merged([*[tuple(x.values()) for x in spans[doc]], *found])
+                        if telling:
+                            passages[doc] = _merged([*[tuple(x.values()) for x in passages[doc]], *telling])
                 ids = [sorted(x for x in i if x is not None) for i in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["text"], pa.array(words.counts().astype(np.int64)),
-                     pa.array(spans, pa.list_(SPAN)), pa.array(ids, pa.list_(pa.string()))],
-                    ["row", "text", "n_words", "spans", "items"],
+                    [part["row"], part["text"], pa.array(n_words.astype(np.int64)),
+                     pa.array(spans, pa.list_(SPAN)), pa.array(passages, pa.list_(SPAN)), pa.array(ids, pa.list_(pa.string()))],
+                    ["row", "text", "n_words", "spans", "passages", "items"],
                 )
 
     return scan
@@ -184,11 +191,12 @@ def benchmark_matches(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text_column: str = "text",
     item_id: str = "item_id", item_text: str = "text", block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """(row, text, n_words, spans, items) per document.
+    """(row, text, n_words, spans, passages, items) per document.
 
     ``row`` holds all columns of ``docs``; ``spans`` are the hit stretches in
-    words and in UTF-8 bytes; ``items`` are the ids, as text, of the items
-    with a window in the document.
+    words and in UTF-8 bytes; ``passages`` are those that tell of a copied
+    item: a whole window, or a shorter item that is nearly the whole document.
+    ``items`` are the ids, as text, of the items with a window in the document.
     """
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -198,6 +206,7 @@ def benchmark_matches(
         F.col(text_column).alias("text"),
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast(_SPANS).alias("spans"),
+        F.array().cast(_SPANS).alias("passages"),
         F.array().cast("array<string>").alias("items"),
     )
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema])
@@ -212,17 +221,19 @@ def benchmark_matches(
 def remove_benchmark_text(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, max_share: float = 0.5, text_column: str = "text", **names: str
 ) -> DataFrame:
-    """``docs`` without hit stretches; a document with more than ``max_share`` of its words hit goes as a whole.
+    """``docs`` without copied passages; a document with more than ``max_share`` of its words in them goes as a whole.
 
-    The text around a removed stretch stays as it is; other columns are unchanged.
+    An item of a few words, such as "true or false", is everyday language
+    within a longer text and stays there. The text around a removed passage stays
+    as it is; other columns are unchanged.
     """
     found = benchmark_matches(docs, items, window, text_column, **names)
-    hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end_word"] - s["first_word"])
+    hit = F.aggregate("passages", F.lit(0), lambda n, s: n + s["end_word"] - s["first_word"])
     raw = F.encode("text", "utf-8")
-    # Pieces between the hit stretches: from each end (or 0) to the next start (or the end of the text).
-    ends = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["end"]))
-    starts = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.octet_length("text")))
+    # Pieces between the passages: from each end (or 0) to the next start (or the end of the text).
+    ends = F.concat(F.array(F.lit(0)), F.transform("passages", lambda s: s["end"]))
+    starts = F.concat(F.transform("passages", lambda s: s["start"]), F.array(F.octet_length("text")))
     kept = F.zip_with(ends, starts, lambda a, b: F.decode(F.substring(raw, a + 1, b - a), "utf-8"))
-    text = F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
+    text = F.when(F.size("passages") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
     clean = found.where(hit <= max_share * F.col("n_words")).withColumn("clean", text)
     return clean.select(*[F.col("clean").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

@@ -105,6 +105,15 @@ def test_benchmark_windows_equal_brute_force(spark, docs, no_docs, prose):
     assert remove_benchmark_text(no_docs, items).count() == 0 and benchmark_matches(docs, items.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_short_items_stay_within_longer_texts(spark, prose):
+    long = prose(9, 14)
+    items = spark.createDataFrame([(1, "yes"), (2, "True or false"), (3, long), (4, "no")], "item_id long, text string")
+    everyday = "Yes, no, yes: true or false? True or false, yes or no, yes yes no no yes."
+    texts = [everyday, "true or false", "Yes!", "oh yes", f"{prose(10, 40)} yes {long} no {prose(11, 40)}", f"a {long}"]
+    left = remove_benchmark_text(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), items)
+    assert {r.doc_id: r.text for r in left.collect()} == {0: everyday, 3: "oh yes", 4: texts[4].replace(long, "")}
+
+
 # Made-up addresses and numbers; 4111 1111 1111 1111 is the usual test card.
 @pytest.mark.parametrize("text, want", [
     ("to a.b@c.de, x@y and a@b@c.org.", ["a.b@c.de", "b@c.org"]),
