@@ -134,18 +134,20 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "
     return found.select("row", "found.lang_pred", "found.score")
 
 
-def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", min_score: float = 0.2) -> DataFrame:
+def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """``docs`` without those whose language can't be told, with unchanged columns.
 
     Profiles are learned from the labelled rows of ``docs``. A text goes if it
-    has no letter or if its n-grams are strange to every profile (a score
-    below ``min_score``, where running text scores 0.4 and more). Without any
-    label there is nothing to compare with, and every row with a letter stays.
+    has no letter, or if it has no label and no n-gram of any profile. Scores
+    set no other limit: a profile covers few n-grams of a script with thousands
+    of characters, so clean texts in it score low. Without any label there is
+    nothing to compare with, and every row with a letter stays.
     """
     profiles = checkpointed(language_profiles(docs, text_column, lang_column))
     found = identify_language(docs, profiles, text_column)
     if profiles.isEmpty():
         clean = docs.where(F.col(text_column).rlike(r"\p{L}"))
     else:
-        clean = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+        told = (F.col("score") > 0) | F.col("row")[lang_column].isNotNull()
+        clean = found.where((F.col("lang_pred") != UNDETERMINED) & told).select("row.*")
     return clean

@@ -36,6 +36,17 @@ def test_languages_of_odd_rows(docs, no_docs):
     assert keep_identified(no_docs).count() == 0
 
 
+def test_clean_texts_of_a_large_alphabet_stay(spark, prose):
+    # Made-up texts: 3,500 characters with Zipf-like frequencies, in words of a sentence's length.
+    rng = random.Random(1)
+    chars, weights = [chr(0x4E00 + i) for i in range(3500)], [1 / (i + 5) for i in range(3500)]
+    texts = ["".join(rng.choices(chars, weights, k=rng.randrange(20, 150))) for _ in range(300)]
+    rows = [(i, text, "zz" if i % 2 else None) for i, text in enumerate(texts)] + [(1000 + i, prose(i, 40), "xx") for i in range(20)]
+    rows += [(2000, chars[-1], "zz"), (3000, "\u0561\u0562\u0563 \u0564", None), (3001, "12 34 !", "zz")]
+    left = keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in left.collect()} == {i for i, *_ in rows if i < 3000}
+
+
 def test_ids_equal_the_tokenizer_library(prose):
     texts = [prose(1, 50), "", " \n\n  x ", "don't Été 123,456!!\tok", "日本語 <|im_end|>   end ", "a" * 5000]
     plain = Tokenizer.from_file(TOKENIZER)
