@@ -9,8 +9,8 @@ the value itself. That ratio is 1 if every document with the term has the
 value and 0 if the two are independent. Terms beyond a threshold are spans of
 kind ``term`` wherever they occur.
 
-Only values seen in several different surroundings count, so copies of one
-document prove nothing. A null text counts as empty and has no spans; equal
+Only terms that accompany a value in several different texts count, so copies
+of one document prove nothing. A null text counts as empty and has no spans; equal
 rows are counted and marked each.
 """
 
@@ -31,8 +31,8 @@ from streamtally.sources.sinks import checkpointed
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of a value whose company is counted.
 NEAR_WORDS = 5
-#: Different surroundings in which a term must accompany a value.
-MIN_SURROUNDINGS = 5
+#: Different texts in which a term must accompany a value.
+MIN_TEXTS = 5
 #: Share of a value's information that a term may give away.
 MAX_DISCLOSURE = 0.9
 #: Terms sent to the tasks at a time.
@@ -88,29 +88,35 @@ def find_values(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(value, term, surroundings, documents): which terms stand near which value.
+def _company(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(value, term, digest, documents): which terms stand near which value.
 
-    A null term stands for the value itself. ``documents`` is 1 in one row per
-    document, value and term and 0 in further surroundings of the same document.
+    A null term stands for the value itself. ``documents`` adds up to all
+    documents with both. No more than ``least`` digests of their texts are
+    named per batch, enough to tell whether there are that many.
     """
-    names = ["value", "term", "surroundings", "documents"]
-    for batch in batches:
-        rows: list[tuple[str, str | None, str, int]] = []
-        for text in batch["text"].to_pylist():
-            own: dict[tuple[str, str | None], set[str]] = {}
-            for kind, start, end in find_values(text or ""):
-                value = f"{kind}:{text[start:end].lower()}"
-                before = text[max(0, start - 40 * NEAR_WORDS) : start].split()[-NEAR_WORDS:]
-                after = text[end : end + 40 * NEAR_WORDS].split()[:NEAR_WORDS]
-                around = " ".join([*before[-2:], *after[:2]])
-                terms = [t.encode().lower().decode() for w in (*before, *after) for t in _TERM.findall(w) if t.isalpha()]
-                for term in (None, *terms):
-                    own.setdefault((value, term), set()).add(around)
-            for (value, term), places in own.items():
-                rows.extend((value, term, around, int(i == 0)) for i, around in enumerate(sorted(places)))
-        types = [pa.string()] * 3 + [pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)], names)
+
+    def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[tuple[str, str | None], dict[int, int]] = {}
+            for text, digest in zip(batch["text"].to_pylist(), batch["digest"].to_pylist()):
+                own: set[tuple[str, str | None]] = set()
+                for kind, start, end in find_values(text or ""):
+                    value = f"{kind}:{text[start:end].lower()}"
+                    before = text[max(0, start - 40 * NEAR_WORDS) : start].split()[-NEAR_WORDS:]
+                    after = text[end : end + 40 * NEAR_WORDS].split()[:NEAR_WORDS]
+                    terms = [t.encode().lower().decode() for w in (*before, *after) for t in _TERM.findall(w) if t.isalpha()]
+                    own.update((value, term) for term in (None, *terms))
+                for pair in own:
+                    digests = found.setdefault(pair, {})
+                    named = digest if digest in digests or len(digests) < least else next(iter(digests))
+                    digests[named] = digests.get(named, 0) + 1
+            rows = [(*pair, digest, n) for pair, digests in found.items() for digest, n in digests.items()]
+            columns = zip(*rows) if rows else [[]] * 4
+            types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["value", "term", "digest", "documents"])
+
+    return company
 
 
 def _hashes(terms: list[str]) -> np.ndarray:
@@ -142,14 +148,14 @@ def _occurrences(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, np.searchsorted(words.first, at, side="right") - 1, near[at]
 
 
-def revealing_terms(docs: DataFrame, text_column: str = "text", max_disclosure: float = MAX_DISCLOSURE, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
+def revealing_terms(docs: DataFrame, text_column: str = "text", max_disclosure: float = MAX_DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
     """(term, disclosure): terms that give away more than ``max_disclosure`` of some value, counted over all of ``docs``."""
     texts = docs.select(F.col(text_column).alias("text"))
-    company = texts.mapInArrow(_company, "value string, term string, surroundings string, documents long")
-    pairs = company.groupBy("value", "term", "surroundings").agg(F.sum("documents").alias("n"))
+    company = texts.withColumn("digest", F.xxhash64("text")).mapInArrow(_company(min_texts), "value string, term string, digest long, documents long")
+    pairs = company.groupBy("value", "term", "digest").agg(F.sum("documents").alias("n"))
     pairs = checkpointed(
         pairs.groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("different"))
-        .where(F.col("different") >= min_surroundings)
+        .where(F.col("different") >= min_texts)
     )
     candidates = checkpointed(pairs.where("term is not null").select("term").distinct())
     blocks = 1 + candidates.count() // BLOCK_TERMS

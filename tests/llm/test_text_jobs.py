@@ -148,6 +148,18 @@ def test_revealing_terms_are_masked_everywhere(spark, prose, no_docs):
     assert pii.redact_personal_data(no_docs).count() == 0
 
 
+def test_names_in_a_fixed_signature_are_masked(spark, prose):
+    # Made-up signatures: the first ends different mails, the second only copies of one mail.
+    rows = [(i, f"{prose(i, 20)} Jane Vandermolen at jane@x.org or call") for i in range(8)]
+    rows += [(50 + i, f"{prose(50, 20)} Carl Ostrowicki at carl@x.org or call") for i in range(8)]
+    rows += [(100 + i, f"{prose(i + 200, 30)} call jane") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text for r in pii.redact_personal_data(docs).collect()}
+    assert all(found[i].endswith("Jane [TERM] at [EMAIL] or call") for i in range(8))
+    assert all(found[i].endswith("Carl Ostrowicki at [EMAIL] or call") for i in range(50, 58))
+    assert all(found[k] == text for k, text in rows[16:])
+
+
 def test_fingerprints_tell_copies_from_others(docs, prose, no_docs):
     prints = {r.doc_id: r for r in fingerprint.with_fingerprint(docs).where("doc_id is not null").collect()}
     assert prints[20].fingerprint == prints[21].fingerprint != prints[22].fingerprint
