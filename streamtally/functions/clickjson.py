@@ -84,8 +84,14 @@ def _array_time(parts: Column) -> Column:
 
 
 def is_one_value(body: Column) -> Column:
-    """True when the text is a single JSON value; the object parser ignores what follows the first."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    """True when the text is a single JSON value and nothing else; the object parser ignores what follows the first.
+
+    The body's checksum goes behind it as a second array element. It is found
+    there only if the body neither closes the array nor adds to it.
+    """
+    checksum = F.crc32(body).cast("string")
+    pair = F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]"))
+    return F.coalesce(F.get_json_object(pair, "$[1]") == checksum, F.lit(False))
 
 
 def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:

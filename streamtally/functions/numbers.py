@@ -72,17 +72,6 @@ def exact_sum_aggs(value: Column, include: Column, scale: int, prefix: str) -> l
     ]
 
 
-def merge_exact_sums(prefix: str) -> list[Column]:
-    """Aggregates that add up rows of ``exact_sum_aggs`` results."""
-    dec, dbl = F.col(f"{prefix}_dec"), F.col(f"{prefix}_dbl")
-    overflowed = F.count(F.when(dec.isNull() & dbl.isNotNull(), 1))
-    return [
-        F.try_sum(dec).alias(f"{prefix}_dec"),
-        (F.sum(f"{prefix}_wide") + overflowed).alias(f"{prefix}_wide"),
-        *[F.sum(f"{prefix}_{k}").alias(f"{prefix}_{k}") for k in ("pinf", "ninf", "nan", "dbl")],
-    ]
-
-
 def _special(prefix: str) -> Column:
     """The IEEE result forced by infinities or NaN among the summed values, else null."""
     pinf, ninf, nan = (F.col(f"{prefix}_{k}") for k in ("pinf", "ninf", "nan"))

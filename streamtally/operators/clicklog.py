@@ -41,6 +41,18 @@ def log_rejects(events: DataFrame) -> DataFrame:
     )
 
 
+def of_dates(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a log, stored by click date, that has the dates of ``rows``; null counts as a date."""
+    dates = [x.click_date for x in rows.select("click_date").distinct().collect()]
+    return log.where(F.col("click_date").isin([d for d in dates if d]) | (F.col("click_date").isNull() & F.lit(None in dates)))
+
+
+def without_logged(rows: DataFrame, logged: DataFrame, record: tuple[str, ...]) -> DataFrame:
+    """Rows whose record the log doesn't hold at their date."""
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("click_date", *record)]
+    return rows.alias("r").join(logged.alias("l"), same, "left_anti")
+
+
 def write_log(rows: DataFrame, path: str, record: tuple[str, ...] = ("partition", "offset")) -> None:
     """Add log rows below ``path``, partitioned by click date; rows already there stay.
 
@@ -54,9 +66,7 @@ def write_log(rows: DataFrame, path: str, record: tuple[str, ...] = ("partition"
     """
     logged = read_if_there(rows.sparkSession, path, rows.schema)
     if logged is not None:
-        known = ["click_date", *record]
-        dates = [x.click_date for x in rows.select("click_date").distinct().collect()]
-        rows = rows.join(logged.where(F.col("click_date").isin(dates)).select(*known), known, "left_anti")
+        rows = without_logged(rows, of_dates(logged, rows), record)
     (
         rows.repartitionByRange("click_date", "user_id", *record)
         .sortWithinPartitions("click_date", "user_id", *record)

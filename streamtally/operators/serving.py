@@ -107,11 +107,6 @@ def update_aggregates(updates: DataFrame) -> DataFrame:
     )
 
 
-def merged_aggregates() -> list[Column]:
-    """Aggregates that combine rows of ``update_aggregates`` of one key."""
-    return [F.sum("updates").alias("updates"), *[how(c).alias(c) for c, how in _LAST.items()]]
-
-
 #: How the columns that tell a key's last update combine.
 _LAST = {"_pmin": F.min, "_pmax": F.max, "_last_by_offset": F.max, "_last_by_time": F.max}
 _LAST_TYPES = {

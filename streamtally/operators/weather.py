@@ -22,7 +22,6 @@ from streamtally.functions.numbers import (
     exact_mean_text,
     exact_sum_aggs,
     exact_sum_double,
-    merge_exact_sums,
     parse_number,
     to_fahrenheit,
 )
@@ -153,11 +152,6 @@ def station_sums(hot: DataFrame) -> DataFrame:
     return hot.groupBy("station").agg(*_totals_aggs())
 
 
-def merged_sums() -> list[Column]:
-    """Aggregates that combine rows of ``station_sums`` of one station."""
-    return [F.sum("n").alias("n"), *merge_exact_sums("t"), *merge_exact_sums("h")]
-
-
 def station_totals(sums: DataFrame) -> DataFrame:
     """All-time sums of Fahrenheit temperature and humidity and the reading count."""
     n = F.col("n")

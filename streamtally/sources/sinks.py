@@ -100,9 +100,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_committed_batches(
-    spark: SparkSession, path: str, schema: T.StructType, after: int | None = None, before: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, after: int | None = None
 ) -> DataFrame:
-    """Committed batch outputs below ``path`` (between ``after`` and ``before``, both excluded), with ``batch_id``.
+    """Committed batch outputs below ``path`` (those above ``after``), with ``batch_id``.
 
     The commit table grows by one row per batch, so it is joined like any
     table; adaptive execution broadcasts it while it is small.
@@ -115,9 +115,6 @@ def read_committed_batches(
     if after is not None:
         commits = commits.where(F.col("batch_id") > after)
         data = data.where(F.col("batch_id") > after)
-    if before is not None:
-        commits = commits.where(F.col("batch_id") < before)
-        data = data.where(F.col("batch_id") < before)
     return data.join(commits.distinct(), "batch_id", "left_semi")
 
 
@@ -132,23 +129,15 @@ def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [*others, "batch_id"]])
 
 
-def _compacted_upto(spark: SparkSession, path: str, before: int | None) -> int | None:
-    done = read_if_there(spark, f"{path}/{COMPACTIONS}", "upto long")
-    if done is None:
-        return None
-    return (done if before is None else done.where(F.col("upto") < before)).agg(F.max("upto")).first()[0]
-
-
-def read_latest(
-    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None
-) -> DataFrame:
-    """The latest row per key over a job's committed batches (those before ``before``), with its ``batch_id``.
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest row per key over a job's committed batches, with its ``batch_id``.
 
     Reads the newest compaction (if any) and only the batches committed
     after it, so the cost follows the keys, not the length of the history.
     """
-    upto = _compacted_upto(spark, path, before)
-    batches = read_committed_batches(spark, path, schema, after=upto, before=before)
+    done = read_if_there(spark, f"{path}/{COMPACTIONS}", "upto long")
+    upto = None if done is None else done.agg(F.max("upto")).first()[0]
+    batches = read_committed_batches(spark, path, schema, after=upto)
     if upto is None:
         return _latest_per_key(batches, keys)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

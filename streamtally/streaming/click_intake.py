@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators.clicklog import click_event_body, write_log
+from streamtally.operators.clicklog import click_event_body, of_dates, without_logged, write_log
 from streamtally.sources.sinks import checkpointed, read_if_there, write_batch, write_keyed_records
 from streamtally.sources.tables import CLICK_REQUESTS
 
@@ -82,9 +82,8 @@ def start_click_intake(
             )
         )
         clicks = rows.where("user_id is not null")
-        dates = [x.click_date for x in clicks.select("click_date").distinct().collect()]
-        earlier = logged_clicks(batch.sparkSession, out_dir).where(F.col("click_date").isin(dates) & (F.col("batch_id") < batch_id))
-        new = checkpointed(clicks.join(earlier.select("click_date", "request_id"), ["click_date", "request_id"], "left_anti").select(*LOG.names))
+        earlier = of_dates(logged_clicks(batch.sparkSession, out_dir), clicks).where(F.col("batch_id") < batch_id)
+        new = checkpointed(without_logged(clicks, earlier, _REQUEST).select(*LOG.names))
         events = new.select(F.col("user_id").alias("key"), click_event_body().alias("value"))
         if kafka:
             write_keyed_records(events, kafka_servers=kafka[0], topic=kafka[1])

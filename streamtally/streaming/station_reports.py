@@ -1,10 +1,10 @@
-"""The weather job as a Structured Streaming query.
+"""The weather job as Structured Streaming queries.
 
-The feed is read and parsed once. Hot readings fold into per-station exact
-sums; each micro-batch emits the reports of the stations that changed, and a
-station's latest report replaces the earlier ones. Unusable records go to a
-reject folder with their reason. Copies of a record never count twice and no
-late reading is dropped.
+The first query parses the feed once and lands its hot readings and rejects,
+each record once however often it is delivered. The second folds the readings
+into exact sums per station, kept by Spark as streaming state; each micro-batch
+emits the reports of the stations that changed, and a station's latest report
+replaces the earlier ones. No late reading is dropped.
 """
 
 from __future__ import annotations
@@ -15,34 +15,49 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import weather as W
-from streamtally.sources.envelope import ENVELOPE, observed
-from streamtally.sources.sinks import compact_batches, read_committed_batches, read_latest
-from streamtally.streaming.totals import keep_totals
+from streamtally.sources.envelope import observed
+from streamtally.sources.sinks import compact_batches, read_committed_batches, read_if_there, read_latest, write_batch, write_keyed_records
+from streamtally.streaming.landing import first_deliveries, land, landed_stream, start_query
 
 REPORT_COLUMNS = ["station", "n", "avg_temp_f", "avg_humidity", "report"]
-
-
-def decoded_records(records: DataFrame) -> DataFrame:
-    """Parsed lines with the reason why they are unusable, else null."""
-    fielded = W.with_fields(records)
+REPORT_ROW = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("avg_temp_f", T.DoubleType()),
+        T.StructField("avg_humidity", T.DoubleType()),
+        T.StructField("report", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+#: A landed record; ``outcome`` is hot or rejected.
+LANDED = "partition int, offset long, station string, temp_f double, humidity string, key string, value string, reason string, outcome string"
+
+
+def usable_records(stream: DataFrame) -> DataFrame:
+    """Hot readings and rejected records of the stream, once each; cool readings are left out."""
+    fielded = W.with_fields(stream)
     outcome = W.reading_outcome(fielded)
-    return fielded.withColumn("reason", F.when(outcome.isin(W.REJECT_REASONS), outcome))
-
-
-def folded_sums(fielded: DataFrame) -> DataFrame:
-    """Exact sums of the hot readings among parsed lines."""
-    readings = fielded.where("temp_c is not null").withColumnRenamed("timestamp", "record_time")
-    return W.station_sums(W.hot_readings(readings))
-
-
-def _with_reports(sums: DataFrame) -> DataFrame:
-    reports = W.station_reports(sums, *[c for c in sums.columns if c not in ("station", "n")])
-    return reports.withColumns({"key": F.col("station"), "value": F.col("report")})
+    rejected = outcome.isin(W.REJECT_REASONS)
+    narrow = fielded.select(
+        "partition",
+        "offset",
+        F.when(~rejected | (outcome == "bad_humidity"), F.col("station")).alias("station"),
+        F.coalesce(W.to_fahrenheit(F.col("temp_c")), F.lit(0.0)).alias("temp_f"),
+        F.col("humidity").cast("string").alias("humidity"),
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, outcome).alias("reason"),
+        F.when(rejected, "rejected").otherwise(outcome).alias("outcome"),
+    )
+    return first_deliveries(narrow.where("outcome in ('hot', 'rejected')")).drop("clock")
 
 
-def _state(spark: SparkSession) -> T.StructType:
-    """Columns of a station's running sums and its report."""
-    return _with_reports(folded_sums(decoded_records(spark.createDataFrame([], ENVELOPE)))).schema
+def folded_sums(landed: DataFrame) -> DataFrame:
+    """Exact sums per station; a hot reading without a usable humidity only creates its station."""
+    return W.station_sums(landed.where("station is not null").withColumn("humidity", F.col("humidity").cast("double")))
 
 
 def start_station_reports(
@@ -52,32 +67,46 @@ def start_station_reports(
     available_now: bool = True,
     processing_time: str = "1 second",
     kafka: tuple[str, str] | None = None,
-) -> StreamingQuery:
-    """Start the query writing ``reports`` and ``rejects`` below ``out_dir``.
+    files_per_batch: int | None = None,
+) -> list[StreamingQuery]:
+    """Start the queries writing ``records`` and ``reports`` below ``out_dir``.
 
     ``kafka`` = (bootstrap servers, topic) also publishes each changed
-    station's report, keyed by station, to that topic.
+    station's report, keyed by station, to that topic. ``files_per_batch``
+    bounds the landed files that one batch of reports takes.
     """
-    return keep_totals(
-        observed(stream, "weather_feed"), out_dir, checkpoint_dir,
-        decode=decoded_records, fold=folded_sums, merge=W.merged_sums, finish=_with_reports,
-        schema=_state(stream.sparkSession), keys=["station"], name="reports",
-        available_now=available_now, processing_time=processing_time, kafka=kafka,
-    )
+    timing = (available_now, processing_time)
+    landing = land(usable_records(observed(stream, "weather_feed")), f"{out_dir}/records", f"{checkpoint_dir}/records", *timing)
+    path = f"{out_dir}/reports"
+
+    def emit(changed: DataFrame, batch_id: int) -> None:
+        reports = W.station_reports(changed).withColumns({"key": F.col("station"), "value": F.col("report")})
+        write_batch(reports, path, batch_id)
+        if kafka:
+            written = changed.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
+            write_keyed_records(written, kafka_servers=kafka[0], topic=kafka[1])
+
+    sums = folded_sums(landed_stream(stream.sparkSession, f"{out_dir}/records", LANDED, files_per_batch))
+    return [landing, start_query(sums, sums.writeStream.outputMode("update").foreachBatch(emit), f"{checkpoint_dir}/reports", *timing)]
+
+
+def rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Unusable records set aside by the job, once each, with the reason."""
+    found = read_if_there(spark, f"{out_dir}/records", LANDED)
+    found = spark.createDataFrame([], LANDED) if found is None else found
+    return found.where("outcome = 'rejected'").select("partition", "offset", "key", "value", "reason")
 
 
 def emitted_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every report the job emitted (committed batches), with its batch id."""
-    emitted = read_committed_batches(spark, f"{out_dir}/reports", _state(spark))
-    return emitted.select(*REPORT_COLUMNS, "key", "value", "batch_id")
+    return read_committed_batches(spark, f"{out_dir}/reports", REPORT_ROW)
 
 
 def latest_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each station's latest report: the row of its highest batch."""
-    latest = read_latest(spark, f"{out_dir}/reports", _state(spark), ["station"])
-    return latest.select(*REPORT_COLUMNS)
+    return read_latest(spark, f"{out_dir}/reports", REPORT_ROW, ["station"]).select(*REPORT_COLUMNS)
 
 
 def compact_reports(spark: SparkSession, out_dir: str) -> None:
-    """Fold the committed report batches into one latest-per-station table."""
-    compact_batches(spark, f"{out_dir}/reports", _state(spark), ["station"])
+    """Fold the emitted reports into one latest-per-station table for readers."""
+    compact_batches(spark, f"{out_dir}/reports", REPORT_ROW, ["station"])

@@ -33,6 +33,14 @@ def test_requests_are_logged_and_published_once(spark, scratch):
     assert all(e["userId"] == e["key"] and e["action"] == "click" for e in events)
 
 
+def test_a_request_without_a_time_is_logged_once(spark, scratch):
+    for _ in range(2):
+        _take_in(spark, scratch, [(1, "ann", "S1", None), (2, "bob", None, DAY), (3, None, None, None)])
+    assert sorted(r.request_id for r in CI.logged_clicks(spark, f"{scratch}/out").collect()) == [1, 2]
+    assert [r.request_id for r in CI.rejected_requests(spark, f"{scratch}/out").collect()] == [3]
+    assert spark.read.parquet(f"{scratch}/out/events/batch_id=*").count() == 2
+
+
 def test_strict_count_ends_at_a_malformed_record(spark):
     good = [("a", '{"userId":"a"}', 0, 1, DAY), ("a", None, 0, 2, DAY)]
     assert staged_records(spark.createDataFrame(good, ENVELOPE), strict=True).count() == 2
