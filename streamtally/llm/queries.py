@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import decontaminate, language_id, near_dedup, packing, passages, pii, sharding, warc
+from streamtally.llm import decontaminate, language_id, near_dedup, packing, passages, pii, quality, sharding, warc, whitening
 from streamtally.sources.sinks import new_work_dir
 
 
@@ -96,3 +96,22 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "row.doc_id", *[of_kind(k) for k in pii.KINDS], F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 largest principal components, one row per component."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, model, key="vec_id")
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document, with the labelled good ones as trusted text."""
+    trusted = quality.trusted_documents(_read(spark, folder, "labels"))
+    found = quality.judge_quality(_read(spark, folder, "documents"), trusted)
+    return found.select("doc_id", *quality.COUNTS, "base_failed", "kept", "score")
