@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Quadrature nodes on the upper half of the contour, and eigenvalues per interval before it is cut again.
+#: Quadrature nodes on the upper half of the contour, rounds before an interval is halved, and eigenvalues aimed at per interval.
 NODES = 8
+ROUNDS = 12
 PER_INTERVAL = 24
 
 
@@ -40,17 +41,23 @@ def count_above(matrix: np.ndarray, shift: float) -> int:
     raise ArithmeticError(f"No stable factorisation near {shift}")
 
 
-def _pairs_between(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` eigenvalues in (low, high) with their vectors, in rising order."""
-    size = len(matrix)
+def _pairs_between(matrix: np.ndarray, low: float, high: float, above_low: int, above_high: int) -> tuple[np.ndarray, np.ndarray]:
+    """All eigenvalues in (low, high) with their vectors, in rising order.
+
+    ``above_low`` and ``above_high`` are the numbers of eigenvalues above the
+    two ends. The contour tells eigenvalues apart by their distance in
+    proportion to the interval, so one that converges slowly is halved.
+    """
+    size, count = len(matrix), above_low - above_high
+    if not count:
+        return np.zeros(0), np.zeros((size, 0))
     centre, radius = (low + high) / 2, (high - low) / 2
     nodes, weights = np.polynomial.legendre.leggauss(NODES)
     turns = np.exp(0.5j * np.pi * (nodes + 1))
     width = min(size, count + max(8, count // 2))
     basis = np.random.default_rng(0).standard_normal((size, width))
-    scale = np.abs(matrix).max()
-    for _ in range(60):
-        projected = np.zeros((size, basis.shape[1]))
+    for _ in range(ROUNDS):
+        projected = np.zeros((size, width))
         for turn, weight in zip(turns, weights):
             solved = np.linalg.solve((centre + radius * turn) * np.eye(size) - matrix, basis.astype(complex))
             projected += (weight / 2) * (radius * turn * solved).real
@@ -60,9 +67,13 @@ def _pairs_between(matrix: np.ndarray, low: float, high: float, count: int) -> t
         inside = (values > low) & (values < high)
         found, vectors = values[inside], basis[:, inside]
         error = np.abs(matrix @ vectors - vectors * found).max(initial=0)
-        if len(found) == count and error <= 1e-13 * scale * size:
+        if len(found) == count and error <= 1e-13 * np.abs(matrix).max() * size:
             return found, vectors
-    raise ArithmeticError(f"{len(found)} of {count} eigenvalues found between {low} and {high}")
+    if not low < centre < high or radius <= 1e-14 * abs(centre):
+        raise ArithmeticError(f"{len(found)} of {count} eigenvalues found between {low} and {high}")
+    above = count_above(matrix, centre)
+    lower, upper = _pairs_between(matrix, low, centre, above_low, above), _pairs_between(matrix, centre, high, above, above_high)
+    return np.concatenate([lower[0], upper[0]]), np.concatenate([lower[1], upper[1]], axis=1)
 
 
 def largest_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +101,7 @@ def largest_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
                 low, above_low = middle, above
             else:
                 high_side = middle
-        found, basis = _pairs_between(matrix, low, high, above_low - done)
+        found, basis = _pairs_between(matrix, low, high, above_low, done)
         values.append(found[::-1])
         vectors.append(basis[:, ::-1])
         high, done = low, above_low

@@ -16,6 +16,9 @@ def _matrices():
     yield np.cov(rng.standard_normal((400, 40)).T * np.linspace(1, 9, 40)[:, None])
     yield np.cov(rng.standard_normal((7, 40)).T)
     yield np.diag([5.0] * 20 + [1.0] * 30)
+    # One eigenvalue far above a dense group.
+    spread = np.linalg.qr(rng.standard_normal((60, 60)))[0]
+    yield spread @ np.diag([900.0, *np.linspace(61, 60, 59)]) @ spread.T
     yield np.diag([1e5, 3.0, 1.0])
     yield np.zeros((4, 4))
     yield np.array([[2.0]])
