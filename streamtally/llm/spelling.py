@@ -5,9 +5,11 @@ letters. Bigrams are ordered by how many words have them, rare ones first. A
 word's *prefix* is its three rarest bigrams with all ties, its *pivots* are two
 bigrams of the prefix that don't overlap. One edit can't touch both pivots, so
 two words one edit apart share a bigram that is a pivot of one of them and in
-the prefix of the other. The edit lies before or after that bigram; on the
-other side the words are equal up to their end, which fixes the position.
-Such pairs are verified by their edit distance.
+the prefix of the other. Either the edit comes after the first pivot, and the
+words are equal up to there, or before the second, and they are equal from
+there on. That fixes the bigram's position; of the part with the edit, the
+first or the second half is equal too. Words that agree on all this are
+verified by their edit distance.
 """
 
 from __future__ import annotations
@@ -105,9 +107,17 @@ def pivots_and_prefix(word: str, rank: dict[str, tuple[int, str]]) -> tuple[list
     return pair, prefix
 
 
-def _sides(word: str, at: int) -> tuple[str, str]:
-    """A bigram with all that is before it, and with all that follows; the marks keep the two apart."""
-    return f"<{word[: at + 2]}", f">{word[at:]}"
+def _agreements(word: str, at: int, backwards: bool, size: int) -> tuple[str, str]:
+    """What ``word`` must have in common with a word of ``size`` characters, one edit away, if they share the bigram ``at``.
+
+    The words are equal up to the end of the bigram, or with ``backwards``
+    from its start. The rest of the other word is cut in halves: the edit lies
+    in the second half (first key) or in the first (second key).
+    """
+    text, at = (word[::-1], len(word) - 2 - at) if backwards else (word, at)
+    cut = at + 2 + (size - at - 2) // 2
+    where = f"{'<' if backwards else '>'}{size},{at}"
+    return f"{where}+{text[:cut]}", f"{where}-{text[: at + 2]} {text[cut + len(word) - size :]}"
 
 
 def _keys(words: DataFrame) -> DataFrame:
@@ -123,8 +133,9 @@ def _keys(words: DataFrame) -> DataFrame:
             for word in batch["word"].to_pylist():
                 pivots, prefix = pivots_and_prefix(word, rank.value)
                 size = len(word)
-                asked.append([f"{n}{side}" for at in pivots for side in _sides(word, at) for n in (size - 1, size, size + 1)])
-                found.append([f"{size}{side}" for at in prefix for side in _sides(word, at)])
+                ends = zip(pivots, (False, True))
+                asked.append([key for at, back in ends for n in (size - 1, size, size + 1) for key in _agreements(word, at, back, n)])
+                found.append([key for at in prefix for back in (False, True) for key in _agreements(word, at, back, size)])
             lists = [pa.array(x, pa.list_(pa.string())) for x in (asked, found)]
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], *lists], ["word", "n", "asked", "found"])
 
