@@ -63,6 +63,8 @@ def write_log(rows: DataFrame, path: str, record: tuple[str, ...] = ("partition"
     Rows are range-partitioned on (date, user, record): each task writes a
     contiguous, user-sorted slice (so per-user reads skip row groups by their
     statistics), and neither a busy day nor a heavy user ends up in one task.
+    Late clicks add files whose range holds many users; their Bloom filters
+    tell a reader of one user which row groups to skip.
     """
     logged = read_if_there(rows.sparkSession, path, rows.schema)
     if logged is not None:
@@ -71,6 +73,7 @@ def write_log(rows: DataFrame, path: str, record: tuple[str, ...] = ("partition"
         rows.repartitionByRange("click_date", "user_id", *record)
         .sortWithinPartitions("click_date", "user_id", *record)
         .write.mode("append")
+        .option("parquet.bloom.filter.enabled#user_id", "true")
         .partitionBy("click_date")
         .parquet(path)
     )
@@ -135,6 +138,11 @@ def click_history(lookups: DataFrame, log: DataFrame, slices: int | None = None)
     return ranked.select("user_id", F.col("position").cast("long"), "id", "click_timestamp", "session_id")
 
 
+def user_history(log: DataFrame, user_id: str, record: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One user's logged clicks, newest first, on equal times by ``record``; reads only row groups that may hold the user."""
+    return log.where(F.col("user_id") == F.lit(user_id)).orderBy(F.desc("click_timestamp"), *[F.desc(c) for c in record])
+
+
 def daily_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users and exact rows per click date (HyperLogLog++)."""
     return log.groupBy(F.to_date("click_timestamp").alias("click_date")).agg(

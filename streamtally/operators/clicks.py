@@ -221,24 +221,24 @@ def window_tallies(lateness: DataFrame) -> DataFrame:
 
 
 def click_counts(tallies: DataFrame) -> DataFrame:
-    """The counter's output: user, global and on-time window counts as (kind, count_key, count_value)."""
-    users = (
-        tallies.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.sum("records").alias("count_value"))
-        .select(F.lit(KIND_USER).alias("kind"), F.col("key").alias("count_key"), "count_value")
-    )
-    total = (
-        tallies.agg(F.sum("records").alias("count_value"))
-        .where(F.col("count_value") > 0)
-        .select(F.lit(KIND_GLOBAL).alias("kind"), F.lit(GLOBAL_KEY).alias("count_key"), "count_value")
-    )
-    windows = tallies.where(F.col("key").isNotNull() & (F.col("on_time") > 0)).select(
-        F.lit(KIND_WINDOW).alias("kind"),
-        window_key(F.col("key"), F.col("window_start"), F.col("window_end")).alias("count_key"),
-        F.col("on_time").alias("count_value"),
-    )
-    return users.unionByName(total).unionByName(windows).withColumn("count_value", F.col("count_value").cast("long"))
+    """The counter's output: user, global and on-time window counts as (kind, count_key, count_value).
+
+    All three come from one aggregate over grouping sets, so the tallies are read once.
+    """
+    window = ["key", "window_start", "window_end"]
+    counts = tallies.groupingSets([window, ["key"], []], *window).agg(
+        F.grouping_id().alias("left_out"), F.sum("records").alias("records"), F.sum("on_time").alias("on_time")
+    )
+    # One bit per column that a grouping leaves out.
+    is_window, is_user = F.col("left_out") == 0b000, F.col("left_out") == 0b011
+    return counts.select(
+        F.when(is_window, KIND_WINDOW).when(is_user, KIND_USER).otherwise(KIND_GLOBAL).alias("kind"),
+        F.when(is_window, window_key(F.col("key"), F.col("window_start"), F.col("window_end")))
+        .when(is_user, F.col("key"))
+        .otherwise(GLOBAL_KEY)
+        .alias("count_key"),
+        F.when(is_window, F.col("on_time")).otherwise(F.col("records")).cast("long").alias("count_value"),
+    ).where("count_key is not null and count_value > 0")
 
 
 def count_body(clock: Column | None = None) -> Column:

@@ -89,6 +89,24 @@ def changelog_rejects(changelog: DataFrame) -> DataFrame:
     return distinct_records(bad.select("partition", "offset", "key", "value", "reason"))
 
 
+def staged_changelog(changelog: DataFrame) -> DataFrame:
+    """Each distinct record once, decoded, with the reason if it is no update; only rejects keep their raw key and text."""
+    rejected = F.col("reason").isNotNull()
+    return distinct_records(
+        decode_changelog(changelog).select(
+            "partition",
+            "offset",
+            "record_time",
+            "count_key",
+            "count_value",
+            F.when(rejected, F.col("key")).alias("key"),
+            F.when(rejected, F.col("value")).alias("value"),
+            "reason",
+            F.col("key").isNull().alias("null_key"),
+        )
+    )
+
+
 def update_aggregates(updates: DataFrame) -> DataFrame:
     """Per key: the number of updates and the winning (last) update with its position.
 

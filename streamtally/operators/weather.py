@@ -197,6 +197,29 @@ def station_reports(sums: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def staged_readings(feed: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
+    """Each distinct record once, parsed: what the station sums and the rejects need of it.
+
+    ``station``, ``temp_f`` and ``humidity`` are there for hot readings only,
+    ``reason`` and the raw ``value`` for rejects only, so most rows are narrow.
+    """
+    fielded = with_fields(feed.select("partition", "offset", "key", "value"))
+    outcome = reading_outcome(fielded, threshold)
+    hot, rejected = outcome.isin("hot", "bad_humidity"), outcome.isin(REJECT_REASONS)
+    return distinct_records(
+        fielded.select(
+            "partition",
+            "offset",
+            F.when(hot, F.col("station")).alias("station"),
+            F.when(hot, to_fahrenheit(F.col("temp_c"))).alias("temp_f"),
+            F.when(hot, F.col("humidity")).alias("humidity"),
+            F.when(rejected, F.col("value")).alias("value"),
+            F.when(rejected, outcome).alias("reason"),
+            F.col("key").isNull().alias("null_key"),
+        )
+    )
+
+
 def hot_readings_of_feed(feed: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Distinct hot readings of a raw feed; lines are parsed before the shuffle."""
     narrow = feed.select("partition", "offset", "timestamp", "value")

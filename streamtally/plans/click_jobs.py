@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import clicks as C
 from streamtally.sources.envelope import read_feed
+from streamtally.operators.run_report import RunAccount
 from streamtally.sources.sinks import new_work_dir, write_keyed_records
 
 
@@ -125,16 +126,22 @@ def run_click_count_job(
     lastUpdated). The feed is decoded and deduplicated once into
     ``records`` (the raw text is kept only for rejected records); the window
     tallies are written once and the three kinds of count roll up from them.
+    ``run_report`` accounts for the rows of the run.
     ``strict`` ends the job in an error at a malformed record. With ``kafka``
     = (bootstrap servers, topic) the wire records go to that topic instead.
     """
-    C.staged_records(_feed(spark, base_dir), strict).write.mode("overwrite").parquet(f"{out_dir}/records")
+    account = RunAccount("click_counts_batch")
+    staged = C.staged_records(account.reading(_feed(spark, base_dir)), strict)
+    rejected = ~F.col("click_ok")
+    staged = account.keeping(staged, F.col("key").isNull(), rejected & F.col("value").isNull(), rejected)
+    staged.write.mode("overwrite").parquet(f"{out_dir}/records")
     records = spark.read.parquet(f"{out_dir}/records")
     C.rejects_of_staged(records).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     tallies = C.window_tallies(C.with_lateness(C.counted_of_staged(records)))
     tallies.write.mode("overwrite").parquet(f"{out_dir}/window_tallies")
     counts = C.click_counts(spark.read.parquet(f"{out_dir}/window_tallies"))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    account.returning(counts).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    account.write(spark, f"{out_dir}/run_report")
     written = spark.read.parquet(f"{out_dir}/counts")
     write_keyed_records(C.count_records(written), f"{out_dir}/changelog", *(kafka or ()))
     return out_dir

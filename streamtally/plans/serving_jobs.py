@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import serving as S
+from streamtally.operators.run_report import RunAccount
 from streamtally.sources.envelope import read_feed
 from streamtally.sources.sinks import checkpointed, new_work_dir, read_if_there
 from streamtally.sources.tables import read_click_log, read_count_lookups, read_count_snapshot
@@ -50,13 +51,23 @@ def changelog_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_serving_merge(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Write ``rejects`` and the new ``serving`` table (one row per count key) below ``out_dir``."""
-    changelog = _changelog(spark, base_dir)
-    S.changelog_rejects(changelog).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    merged = S.serving_merge(_snapshot(spark, base_dir), S.changelog_updates(changelog))
+    """Write ``rejects``, the new ``serving`` table (one row per count key) and the ``run_report`` below ``out_dir``.
+
+    The changelog is decoded and deduplicated once, into ``records``.
+    """
+    account = RunAccount("serving_counts_merge")
+    staged = S.staged_changelog(account.reading(_changelog(spark, base_dir)))
+    rejected = F.col("reason").isNotNull()
+    staged = account.keeping(staged, F.col("null_key"), F.col("reason").eqNullSafe("null_value"), rejected)
+    staged.write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    rejects = records.where(rejected).select("partition", "offset", "key", "value", "reason")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    merged = account.returning(S.serving_merge(_snapshot(spark, base_dir), records.where(~rejected)))
     # The merge leaves rows clustered by key; sorting each file by key lets
     # point lookups skip row groups by their statistics.
     merged.sortWithinPartitions("count_key").write.mode("overwrite").parquet(f"{out_dir}/serving")
+    account.write(spark, f"{out_dir}/run_report")
     return out_dir
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import weather as W
+from streamtally.operators.run_report import RunAccount
 from streamtally.sources.envelope import distinct_records, read_feed
 from streamtally.sources.sinks import new_work_dir, write_keyed_records
 
@@ -68,10 +69,16 @@ def run_station_report_job(
     report text). With ``kafka`` = (bootstrap servers, topic) the records go
     to that topic instead. Returns ``out_dir``.
     """
-    narrow = _narrow_feed(spark, base_dir)
-    distinct_records(W.rejected_readings(narrow, threshold)).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    reports = W.station_report_batch(narrow, threshold)
-    reports.write.mode("overwrite").parquet(f"{out_dir}/reports")
+    account = RunAccount("station_report_batch")
+    staged = W.staged_readings(account.reading(read_feed(spark, feed_path(base_dir))), threshold)
+    rejected = F.col("reason").isNotNull()
+    staged = account.keeping(staged, F.col("null_key"), F.col("reason").eqNullSafe("null_value"), rejected)
+    staged.write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    records.where(rejected).select("partition", "offset", "value", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    reports = W.station_reports(W.station_sums(records.where("station is not null")))
+    account.returning(reports).write.mode("overwrite").parquet(f"{out_dir}/reports")
+    account.write(spark, f"{out_dir}/run_report")
     written = spark.read.parquet(f"{out_dir}/reports")
     write_keyed_records(
         written.select(F.col("station").alias("key"), F.col("report").alias("value")), f"{out_dir}/published", *(kafka or ())

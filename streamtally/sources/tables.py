@@ -60,3 +60,23 @@ def read_count_lookups(spark: SparkSession, path: str) -> DataFrame:
 def read_click_requests(spark: SparkSession, path: str) -> DataFrame:
     """Click requests as the web servers received them, copies included."""
     return spark.read.schema(CLICK_REQUESTS).parquet(path)
+
+
+def save_for_lookups(serving: DataFrame, name: str, path: str, buckets: int = 200) -> None:
+    """Save a serving table as table ``name`` at ``path``, bucketed and sorted by count key.
+
+    Joins on the key then read it as it lies: requests are sent to the
+    buckets, the table itself is never shuffled. Aim at some 100 MB a bucket.
+    """
+    rows = serving.select(*COUNT_SNAPSHOT.names).repartition(buckets, "count_key")
+    rows.write.bucketBy(buckets, "count_key").sortBy("count_key").option("path", path).mode("overwrite").saveAsTable(name)
+
+
+def open_for_lookups(spark: SparkSession, name: str, path: str, buckets: int = 200) -> DataFrame:
+    """The table saved by ``save_for_lookups``, also in a session whose catalog doesn't know it yet."""
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in COUNT_SNAPSHOT)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY (count_key) SORTED BY (count_key) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(name)
