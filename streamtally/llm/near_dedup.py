@@ -224,12 +224,15 @@ def near_duplicate_components(
 def drop_near_duplicates(
     docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each component left, the one with the smallest id; columns unchanged."""
+    """``docs`` with one document of each component left, the one with the smallest id; columns unchanged.
+
+    Repeated rows count as one; different texts under one id are different documents.
+    """
     node = "_near_dedup_node"
     kept = near_duplicate_components(docs, percent, id_column, text_column).where("kept")
     return (
         docs.withColumn(node, _node(id_column, text_column))
         .join(kept.select(F.col("node").alias(node)).distinct(), node, "left_semi")
-        .dropDuplicates([node])
+        .dropDuplicates([node, text_column])
         .drop(node)
     )

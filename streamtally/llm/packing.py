@@ -132,7 +132,9 @@ def pack_documents(
     executor.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    groups = 1 + docs.count() // group_pieces
+    # A document has a piece per sequence's worth of text, at some four bytes a token.
+    pieces = F.count(F.lit(1)) + F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / (4 * size)
+    groups = 1 + int(rows.agg(pieces).first()[0]) // group_pieces
     pieces = rows.mapInArrow(_tokenise(tokenizer_path, size), _PIECE)
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", F.crc32("ids")), F.lit(groups))
     return pieces.withColumn("group", group).groupBy("group").applyInArrow(_pack(size), _PIECE + ", sequence_id long, offset long")

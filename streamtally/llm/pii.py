@@ -103,9 +103,8 @@ def _company(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 own: set[tuple[str, str | None]] = set()
                 for kind, start, end in find_values(text or ""):
                     value = f"{kind}:{text[start:end].lower()}"
-                    before = text[max(0, start - 40 * NEAR_WORDS) : start].split()[-NEAR_WORDS:]
-                    after = text[end : end + 40 * NEAR_WORDS].split()[:NEAR_WORDS]
-                    terms = [t.encode().lower().decode() for w in (*before, *after) for t in _TERM.findall(w) if t.isalpha()]
+                    near = words_around(text, start, end, NEAR_WORDS)
+                    terms = [t.encode().lower().decode() for w in near for t in _TERM.findall(w) if t.isalpha()]
                     own.update((value, term) for term in (None, *terms))
                 for pair in own:
                     digests = found.setdefault(pair, {})
@@ -119,6 +118,20 @@ def _company(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return company
 
 
+def words_around(text: str, start: int, end: int, count: int) -> list[str]:
+    """The ``count`` whole words before ``start`` and the ``count`` after ``end``, however much white space lies between."""
+
+    def nearest(piece: Callable[[int], str], room: int, pick: slice) -> list[str]:
+        # The outermost word of a piece may be cut, so one more is needed unless the text ends there.
+        size = 40 * count
+        while len(words := piece(size).split()) <= count and size < room:
+            size *= 4
+        return words[pick]
+
+    before = nearest(lambda size: text[max(0, start - size) : start], start, slice(-count, None))
+    return before + nearest(lambda size: text[end : end + size], len(text) - end, slice(count))
+
+
 def _hashes(terms: list[str]) -> np.ndarray:
     return words_of(pa.array(terms, pa.string()), _TERM_SEPARATORS, fold_case=True).hashes
 

@@ -199,4 +199,6 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long")))
     ranges = files.where("bytes > 0").select("file", "bytes", starts.alias("start"))
     ranges = ranges.select("file", "start", F.least("bytes", F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition(F.col("file"), F.col("start")).mapInArrow(_read, RECORD)
+    # The list of ranges is tiny, so without a number of its own Spark would read all archives in one task.
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    return ranges.repartition(tasks, "file", "start").mapInArrow(_read, RECORD)

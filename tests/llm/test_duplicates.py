@@ -98,3 +98,9 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, part_bytes):
             assert (r.n_words, r.n_removed, r.kept_text) == want[r.row.doc_id]
             assert all(f.source_id < r.row.doc_id and f.words >= 13 for f in r.factors)
     assert remove_repeated_passages(no_docs).count() == 0
+
+
+def test_different_texts_under_one_id_both_stay(spark, prose):
+    rows = [(1, prose(1, 60)), (1, prose(2, 60)), (1, prose(2, 60)), (2, prose(1, 60))]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(left.collect()) == sorted(map(tuple, {rows[0], rows[1]}))

@@ -203,3 +203,27 @@ def test_archives_give_back_every_page(spark, scratch, range_bytes):
         assert r.payload_bytes == len(html or "") and r.record_type == ("response" if own == page_id else "revisit")
         assert r.refers_to == (None if own == page_id else f"urn:page:{own}") and (r.payload is None or r.payload.decode() == (html or ""))
     assert not found
+
+
+@pytest.mark.parametrize("gap", [1, 50, 210, 5000])
+def test_words_near_a_value_are_found_across_any_white_space(gap):
+    blank = " " * gap
+    text = f"far off{blank}one two{blank}Jane Doe is{blank}jane@example.org{blank}or call{blank}Max in{blank}town tomorrow"
+    start = text.index("jane@")
+    assert pii.words_around(text, start, start + 16, 5) == "one two Jane Doe is or call Max in town".split()
+    assert pii.words_around("a b@c.de f", 2, 8, 5) == ["a", "f"]
+
+
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 20).alias("html"))
+    files = write_archives(pages, scratch + "/archives")
+    records = read_archives(files, range_bytes=1000)
+    assert records.select(F.spark_partition_id()).distinct().count() > 4
+    assert records.where("record_type = 'response'").count() == 400
+
+
+def test_groups_to_pack_are_bounded_by_text_not_by_documents(spark, prose):
+    docs = spark.createDataFrame([(i, prose(i, 6000)) for i in range(12)], "doc_id long, text string")
+    pieces = pack_documents(docs, TOKENIZER, size=256, group_pieces=32)
+    sizes = pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 150
