@@ -135,7 +135,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "
 
 
 def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """``docs`` without those whose language can't be told, with unchanged columns.
+    """``docs`` without those whose language can't be told; rows without a label get the language found.
 
     Profiles are learned from the labelled rows of ``docs``. A text goes if it
     has no letter, or if it has no label and no n-gram of any profile. Scores
@@ -149,5 +149,8 @@ def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str
         clean = docs.where(F.col(text_column).rlike(r"\p{L}"))
     else:
         told = (F.col("score") > 0) | F.col("row")[lang_column].isNotNull()
-        clean = found.where((F.col("lang_pred") != UNDETERMINED) & told).select("row.*")
+        labelled = {lang_column: F.coalesce(F.col("row")[lang_column], F.col("lang_pred"))}
+        clean = found.where((F.col("lang_pred") != UNDETERMINED) & told).select(
+            *[labelled.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
+        )
     return clean

@@ -36,6 +36,14 @@ def test_languages_of_odd_rows(docs, no_docs):
     assert keep_identified(no_docs).count() == 0
 
 
+def test_unlabelled_texts_get_the_language_found(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 1, F.col("lang")))
+    found = keep_identified(hidden).join(docs.withColumnRenamed("lang", "true_lang"), ["doc_id", "text"])
+    right = found.agg(F.count("lang"), F.avg((F.col("lang") == F.col("true_lang")).cast("int")), F.count("*")).first()
+    assert right[0] == right[2] and right[1] > 0.97
+
+
 def test_clean_texts_of_a_large_alphabet_stay(spark, prose):
     # Made-up texts: 3,500 characters with Zipf-like frequencies, in words of a sentence's length.
     rng = random.Random(1)
