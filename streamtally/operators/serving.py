@@ -242,19 +242,20 @@ def ranked_counts(serving: DataFrame, slices: int | None = None) -> DataFrame:
     """Every user row with its rank by count descending, ties by key ascending.
 
     A rank over the whole table is the number of rows with a higher count
-    (a prefix sum over the few distinct counts) plus the position within
+    (a running sum over the distinct counts) plus the position within
     its count by key. The latter is a running count per count value, which
     ``running_aggregate`` slices by key prefix when many users share a count.
     """
     users = checkpointed(serving_with_kinds(serving).where(F.col("kind") == F.lit(KIND_USER)))
     per_value = users.groupBy("count_value").agg(F.count("*").alias("_same"))
-    above = per_value.select(
-        "count_value",
-        F.coalesce(
-            F.sum("_same").over(Window.orderBy(F.desc("count_value")).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_above"),
-    )
+    above = running_aggregate(
+        per_value.withColumns({"_all": F.lit(0), "_down": -F.col("count_value")}),
+        keys=["_all"],
+        order=["_down"],
+        sums={"_same": "_above"},
+        include_current=False,
+        slices=slices,
+    ).select("count_value", "_above")
     within = running_aggregate(
         users.withColumn("_one", F.lit(1).cast("long")),
         keys=["count_value"],
@@ -262,7 +263,7 @@ def ranked_counts(serving: DataFrame, slices: int | None = None) -> DataFrame:
         sums={"_one": "_pos"},
         slices=slices,
     )
-    return within.join(F.broadcast(above), "count_value").select(
+    return within.join(above, "count_value").select(
         (F.col("_above") + F.col("_pos")).cast("long").alias("rank"),
         "count_key",
         "count_value",
