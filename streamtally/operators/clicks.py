@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.clickjson import with_click_fields
 from streamtally.functions.countkeys import KIND_GLOBAL, KIND_USER, KIND_WINDOW, GLOBAL_KEY, window_key
 from streamtally.operators.running import running_aggregate
-from streamtally.sources.envelope import distinct_records, minute_window, utc_day_start, utc_hour_start
+from streamtally.sources.envelope import distinct_records, minute_window, utc_day, utc_day_start, utc_hour_start
 from streamtally.sources.sinks import checkpointed
 
 WINDOW_MS = 60_000
@@ -453,3 +453,70 @@ def click_visits(counted: DataFrame, timeout_minutes: float = 30, slices: int |
         .where(F.col("_us").isNotNull())
         .select("user_key", F.timestamp_micros("_us").alias("visit_start"), F.timestamp_micros("_end").alias("visit_end"), "clicks")
     )
+
+
+def daily_leaderboards(counted: DataFrame, limit: int = 10) -> DataFrame:
+    """The top ``limit`` users by all-time clicks at the end of each day that has clicks.
+
+    A user's count changes only on days they click, and nobody loses clicks.
+    So whoever is on a day's board was, on the last day they clicked, among
+    the first ``limit`` of that day's users. Only those places (``limit`` a
+    day) are carried forward to later days, never every user.
+    """
+    if limit < 0:
+        raise ValueError("limit must be at least 0")
+    so_far = Window.partitionBy("user_key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best = Window.partitionBy("day").orderBy(F.desc("click_count"), F.asc("user_key"))
+    daily = (
+        counted.where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("user_key"), utc_day(F.col("timestamp")).alias("day"))
+        .agg(F.count("*").alias("_clicks"))
+        .withColumn("click_count", F.sum("_clicks").over(so_far))
+    )
+    places = checkpointed(daily.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= limit))
+    days = places.select(F.array_sort(F.collect_set("day"))).scalar()
+    by_user = Window.partitionBy("user_key").orderBy("_at")
+    standing = (
+        places.select("user_key", "click_count", days.alias("_days"), "day")
+        .withColumn("_at", F.array_position("_days", F.col("day")))
+        .withColumn("_until", F.coalesce(F.lead("_at").over(by_user) - 1, F.size("_days")))
+        .select("user_key", "click_count", "_days", F.explode(F.sequence("_at", "_until")).alias("_at"))
+        .withColumn("day", F.element_at("_days", F.col("_at").cast("int")))
+    )
+    ranked = standing.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= limit)
+    day_before = F.lag("_at").over(by_user) == F.col("_at") - 1
+    return ranked.select("day", "rank", "user_key", "click_count", F.when(day_before, F.lag("rank").over(by_user)).alias("previous_rank"))
+
+
+def click_sessions(events: DataFrame, log: DataFrame, timeout_minutes: float = 30, slices: int | None = None) -> DataFrame:
+    """Each keyed click with the browser session its user was last logged in.
+
+    The session is that of the user's latest log row at or before the click,
+    of equally late rows the one with the greatest id, if it is no older than
+    the timeout. Clicks and log rows of a user are lined up in time and the
+    latest row so far is a running maximum, which ``running_aggregate``
+    slices for a heavy user.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def micros(time: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", epoch, F.col(time))
+
+    seen = F.struct(micros("click_timestamp").alias("us"), "id", "session_id", F.col("click_timestamp").alias("seen_at"))
+    logged = log.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
+        F.col("user_id").alias("user_key"), micros("click_timestamp").alias("_us"), F.lit(0).alias("_click"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("timestamp_ntz").alias("event_time"), seen.alias("_seen"),
+    )
+    clicks = events.where("record_key is not null and event_time is not null").select(
+        F.col("record_key").alias("user_key"), micros("event_time").alias("_us"), F.lit(1).alias("_click"),
+        "partition", "offset", "event_time", F.lit(None).cast(logged.schema["_seen"].dataType).alias("_seen"),
+    )
+    lined_up = running_aggregate(
+        logged.unionByName(clicks), keys=["user_key"], order=["_us", "_click", "partition", "offset"], maxes={"_seen": "_last"}, slices=slices
+    )
+    recent = F.col("_us") - F.col("_last.us") <= round(timeout_minutes * 60_000_000)
+    return lined_up.where("_click = 1").select(
+        "partition", "offset", "user_key", "event_time",
+        F.when(recent, F.col("_last.session_id")).alias("session_id"),
+        F.when(recent, F.col("_last.seen_at")).alias("seen_at"),
+    )

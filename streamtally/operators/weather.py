@@ -28,6 +28,7 @@ from streamtally.functions.numbers import (
 from streamtally.functions.once import with_columns_once
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.envelope import RECORD_ID, distinct_records, utc_day
+from streamtally.sources.sinks import checkpointed
 
 HOT_THRESHOLD_C = 30.0
 
@@ -407,3 +408,40 @@ def station_daily_climate(readings: DataFrame) -> DataFrame:
             F.avg(F.when(_is_finite(F.col("humidity")), F.col("humidity"))).alias("mean_humidity"),
         )
     )
+
+
+def _medians(counts: DataFrame, value: str, name: str, slices: int | None) -> DataFrame:
+    """Exact median of ``value`` per station, each value counting ``n`` times.
+
+    The median's place is found in a running count over a station's distinct
+    values, which ``running_aggregate`` slices when a station has many.
+    """
+    placed = running_aggregate(counts, keys=["station"], order=[value], sums={"n": "_upto"}, slices=slices)
+    totals = counts.groupBy("station").agg(F.sum("n").alias("_total"))
+    half = F.col("_total") / 2
+    # With an even number of values the median is the mean of the middle two.
+    lower = F.min(F.when(F.col("_upto") >= half, F.col(value)))
+    upper = F.min(F.when(F.col("_upto") > half, F.col(value)))
+    return placed.join(totals, "station").groupBy("station").agg((lower / 2 + upper / 2).alias(name))
+
+
+def station_outliers(readings: DataFrame, factor: float = 5.0, slices: int | None = None) -> DataFrame:
+    """Readings further from their station's median temperature than ``factor`` times the median distance.
+
+    Both medians are exact and ignore readings that are not finite, which are
+    always listed. Equal temperatures of a station are counted before
+    anything is sorted, so a busy station costs what its distinct
+    temperatures cost. Distances within 1e-9 degrees of the limit pass.
+    """
+    readings = checkpointed(readings.select("partition", "offset", "station", "record_time", "temp_c"))
+    finite = _is_finite(F.col("temp_c"))
+    counts = checkpointed(readings.where(finite).groupBy("station", "temp_c").agg(F.count("*").alias("n")))
+    usual = checkpointed(_medians(counts, "temp_c", "usual_c", slices))
+    distance = F.abs(F.col("temp_c") - F.col("usual_c"))
+    distances = counts.join(usual, "station").groupBy("station", distance.alias("distance")).agg(F.sum("n").alias("n"))
+    stations = usual.join(_medians(distances, "distance", "spread_c", slices), "station")
+    return (
+        readings.join(stations, "station", "left")
+        .where(~finite | (distance - F.lit(float(factor)) * F.col("spread_c") > 1e-9))
+        .select("partition", "offset", "station", "record_time", "temp_c", "usual_c", "spread_c")
+    )

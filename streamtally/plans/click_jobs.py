@@ -15,6 +15,7 @@ from streamtally.operators import clicks as C
 from streamtally.sources.envelope import read_feed
 from streamtally.operators.run_report import RunAccount
 from streamtally.sources.sinks import new_work_dir, write_keyed_records
+from streamtally.sources.tables import read_click_log
 
 
 def feed_path(base_dir: str, table: str = "click_feed") -> str:
@@ -115,6 +116,17 @@ def click_sessions_inferred(spark: SparkSession, base_dir: str, timeout_minutes:
     return C.click_visits(_counted(spark, base_dir), timeout_minutes)
 
 
+def click_session_attribution(spark: SparkSession, base_dir: str, timeout_minutes: float = 30) -> DataFrame:
+    """Each click of the feed with the browser session its user was last seen in."""
+    log = read_click_log(spark, feed_path(base_dir, "click_log"))
+    return C.click_sessions(click_events_decode(spark, base_dir), log, timeout_minutes)
+
+
+def leaderboard_daily_history(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
+    """The top users by all-time clicks at the end of each day, with their rank the day before."""
+    return C.daily_leaderboards(_counted(spark, base_dir), limit)
+
+
 def run_click_count_job(
     spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False, kafka: tuple[str, str] | None = None
 ) -> str:
@@ -328,3 +340,26 @@ CLICK_SESSIONS_INFERRED_SQL = _DECODED_SQL + """
 )
 SELECT key AS user_key, min(t) AS visit_start, max(t) AS visit_end, count(*) AS clicks FROM numbered GROUP BY key, visit
 """
+
+CLICK_SESSION_ATTRIBUTION_SQL = _DECODED_SQL + """
+SELECT d."partition", d."offset", d.key AS user_key, d.event_time, l.session_id, l.click_timestamp AS seen_at
+FROM decoded d LEFT JOIN click_log l
+  ON l.user_id = d.key AND l.session_id IS NOT NULL
+ AND l.click_timestamp <= d.event_time AND l.click_timestamp >= d.event_time - INTERVAL 30 MINUTE
+WHERE d.ok AND d.key IS NOT NULL AND d.event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY d."partition", d."offset" ORDER BY l.click_timestamp DESC, l.id DESC) = 1
+"""
+
+LEADERBOARD_DAILY_HISTORY_SQL = _DECODED_SQL + """
+, clicks AS (
+  SELECT key, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM counted WHERE key IS NOT NULL
+), days AS (
+  SELECT day, row_number() OVER (ORDER BY day) AS at FROM (SELECT DISTINCT day FROM clicks)
+), standing AS (
+  SELECT d.day, d.at, key, count(*) AS n FROM days d JOIN clicks c ON c.day <= d.day GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, key) AS rank FROM standing QUALIFY rank <= 10
+)
+SELECT r.day, r.rank, r.key AS user_key, r.n AS click_count, b.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked b ON b.key = r.key AND b.at = r.at - 1
+"""

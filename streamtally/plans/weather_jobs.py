@@ -135,6 +135,11 @@ def station_daily_climate(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.station_daily_climate(parse_readings(spark, base_dir))
 
 
+def station_outlier_readings(spark: SparkSession, base_dir: str, factor: float = 5) -> DataFrame:
+    """Readings far from what their station usually reports."""
+    return W.station_outliers(parse_readings(spark, base_dir), factor)
+
+
 # Reference SQL (DuckDB) for the weather queries, over views named after the
 # tables. It restates the rules independently: a number is what the JVM's
 # Double.valueOf accepts (hex floats and f/d suffixes included), means are
@@ -355,3 +360,13 @@ SELECT station, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS r
        avg(humidity) FILTER (WHERE isfinite(humidity)) AS mean_humidity
 FROM outcomes WHERE isfinite(temp_c) GROUP BY 1, 2
 """
+
+STATION_OUTLIER_READINGS_SQL = _FIELDS_SQL + """
+, readings AS (SELECT "partition" AS p, "offset" AS o, station, "timestamp" AS t, temp_c FROM outcomes WHERE temp_c IS NOT NULL),
+usual AS (SELECT station, median(temp_c) AS usual_c FROM readings WHERE isfinite(temp_c) GROUP BY station),
+spread AS (SELECT station, any_value(usual_c) AS usual_c, median(abs(temp_c - usual_c)) AS spread_c
+           FROM readings JOIN usual USING (station) WHERE isfinite(temp_c) GROUP BY station)
+SELECT p AS "partition", o AS "offset", station, t AS record_time, temp_c, usual_c, spread_c
+FROM readings LEFT JOIN spread USING (station)
+WHERE NOT isfinite(temp_c) OR abs(temp_c - usual_c) - 5 * spread_c > 1e-9
+"""

@@ -23,6 +23,8 @@ CASES = [
     ("payload_key_mismatch", CJ.PAYLOAD_KEY_MISMATCH_SQL),
     ("click_strict_check", CJ.CLICK_STRICT_CHECK_SQL),
     ("click_sessions_inferred", CJ.CLICK_SESSIONS_INFERRED_SQL),
+    ("click_session_attribution", CJ.CLICK_SESSION_ATTRIBUTION_SQL),
+    ("leaderboard_daily_history", CJ.LEADERBOARD_DAILY_HISTORY_SQL),
 ]
 
 

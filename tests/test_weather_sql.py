@@ -21,6 +21,7 @@ CASES = [
     ("station_running_means", WJ.STATION_RUNNING_MEANS_SQL),
     ("station_hot_spells", WJ.STATION_HOT_SPELLS_SQL),
     ("station_daily_climate", WJ.STATION_DAILY_CLIMATE_SQL),
+    ("station_outlier_readings", WJ.STATION_OUTLIER_READINGS_SQL),
 ]
 
 
