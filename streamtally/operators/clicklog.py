@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions.clickjson import with_click_fields
 from streamtally.operators.running import running_aggregate
 from streamtally.sources.sinks import read_if_there
 
@@ -95,6 +96,27 @@ def click_events_of_log(log: DataFrame) -> DataFrame:
     return log.select("id", F.col("user_id").alias("key"), click_event_body().alias("value"))
 
 
+def lost_clicks(log: DataFrame, events: DataFrame) -> DataFrame:
+    """Users and times with more logged clicks than delivered events (``key``, ``value`` records).
+
+    An event names its user and time but not its log row, so both sides are
+    counted per pair; one aggregate over them together needs no join.
+    """
+    delivered = with_click_fields(events.select("value")).where("click_ok")
+    both = log.select("user_id", "click_timestamp", F.lit(1).alias("_row"), F.lit(0).alias("_event")).unionByName(
+        delivered.select(F.col("click_user").alias("user_id"), F.col("click_time").alias("click_timestamp"), F.lit(0).alias("_row"), F.lit(1).alias("_event"))
+    )
+    pairs = both.groupBy("user_id", "click_timestamp").agg(F.sum("_row").alias("logged"), F.sum("_event").alias("delivered"))
+    return pairs.withColumn("missing", F.col("logged") - F.col("delivered")).where("missing > 0")
+
+
+def missing_events(lost: DataFrame) -> DataFrame:
+    """The events to publish again: as many per user and time as are missing."""
+    return lost.select(F.explode(F.sequence(F.lit(1), "missing")), "user_id", "click_timestamp").select(
+        F.col("user_id").alias("key"), click_event_body().alias("value")
+    )
+
+
 def log_user_counts(lookups: DataFrame, log: DataFrame) -> DataFrame:
     """Rows of the log per requested user, 0 when none (exact text match)."""
     per_user = log.groupBy(F.col("user_id").alias("count_key")).agg(F.count("*").alias("_n"))

@@ -220,8 +220,8 @@ def window_tallies(lateness: DataFrame) -> DataFrame:
     )
 
 
-def click_counts(tallies: DataFrame) -> DataFrame:
-    """The counter's output: user, global and on-time window counts as (kind, count_key, count_value).
+def rolled_up_tallies(tallies: DataFrame) -> DataFrame:
+    """User, global and on-time window totals of the tallies as (kind, count_key, count_value), zeros included.
 
     All three come from one aggregate over grouping sets, so the tallies are read once.
     """
@@ -238,15 +238,20 @@ def click_counts(tallies: DataFrame) -> DataFrame:
         .otherwise(GLOBAL_KEY)
         .alias("count_key"),
         F.when(is_window, F.col("on_time")).otherwise(F.col("records")).cast("long").alias("count_value"),
-    ).where("count_key is not null and count_value > 0")
+    ).where("count_key is not null")
+
+
+def click_counts(tallies: DataFrame) -> DataFrame:
+    """The counter's output: every count that is not zero."""
+    return rolled_up_tallies(tallies).where("count_value > 0")
 
 
-def count_body(clock: Column | None = None) -> Column:
-    """JSON body {key, count, lastUpdated} of a count row; ``lastUpdated`` is local ISO text of ``clock`` (now)."""
+def count_body(clock: Column | None = None, *more: str) -> Column:
+    """JSON body {key, count, lastUpdated} of a count row and its columns ``more``; ``lastUpdated`` is local ISO text of ``clock`` (now)."""
     clock = clock if clock is not None else F.localtimestamp()
     stamp = F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     return F.to_json(
-        F.struct(F.col("count_key").alias("key"), F.col("count_value").alias("count"), stamp.alias("lastUpdated"))
+        F.struct(*more, F.col("count_key").alias("key"), F.col("count_value").alias("count"), stamp.alias("lastUpdated"))
     )
 
 

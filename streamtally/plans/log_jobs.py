@@ -60,6 +60,19 @@ def click_event_publish(
     return written.select("id", "key", "value")
 
 
+def recover_lost_clicks(log: DataFrame, events: DataFrame, out_dir: str, kafka: tuple[str, str] | None = None) -> DataFrame:
+    """Find logged clicks without a delivered event and publish their events again; return what was lost.
+
+    ``events`` are the delivered (key, value) records. Below ``out_dir`` are
+    ``lost``, one row per user and time, and ``republished``, the records,
+    unless they go to ``kafka`` = (bootstrap servers, topic).
+    """
+    L.lost_clicks(log, events).write.mode("overwrite").parquet(f"{out_dir}/lost")
+    lost = log.sparkSession.read.parquet(f"{out_dir}/lost")
+    write_keyed_records(L.missing_events(lost), f"{out_dir}/republished", *(kafka or ()))
+    return lost
+
+
 def log_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log rows of each requested user."""
     return L.log_user_counts(_lookups(spark, base_dir), _log(spark, base_dir))

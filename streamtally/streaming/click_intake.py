@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators.clicklog import click_event_body, of_dates, without_logged, write_log
-from streamtally.sources.sinks import checkpointed, read_if_there, write_batch, write_keyed_records
+from streamtally.sources.sinks import checkpointed, read_committed_batches, read_if_there, write_batch, write_keyed_records
 from streamtally.sources.tables import CLICK_REQUESTS
 
 LOG = T.StructType(
@@ -30,6 +30,7 @@ LOG = T.StructType(
         T.StructField("click_date", T.DateType()),
     ]
 )
+EVENTS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 _REQUEST = ("request_id",)
 
 
@@ -56,6 +57,35 @@ def rejected_requests(spark: SparkSession, out_dir: str) -> DataFrame:
     return _table(spark, f"{out_dir}/rejects")
 
 
+def published_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The click events published below ``out_dir``: keyed JSON records, one per logged click."""
+    return read_committed_batches(spark, f"{out_dir}/events", EVENTS)
+
+
+def take_in_requests(requests: DataFrame, out_dir: str, batch_id: int = 0, kafka: tuple[str, str] | None = None) -> None:
+    """Take in one batch of requests; run again under its number, it leaves the same log and events."""
+    rows = checkpointed(
+        requests.dropDuplicates(list(_REQUEST)).select(
+            "request_id",
+            "user_id",
+            F.col("received_at").alias("click_timestamp"),
+            "session_id",
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.to_date("received_at").alias("click_date"),
+        )
+    )
+    clicks = rows.where("user_id is not null")
+    earlier = of_dates(logged_clicks(requests.sparkSession, out_dir), clicks).where(F.col("batch_id") < batch_id)
+    new = checkpointed(without_logged(clicks, earlier, _REQUEST).select(*LOG.names))
+    events = new.select(F.col("user_id").alias("key"), click_event_body().alias("value"))
+    if kafka:
+        write_keyed_records(events, kafka_servers=kafka[0], topic=kafka[1])
+    else:
+        write_batch(events, f"{out_dir}/events", batch_id)
+    write_log(new, f"{out_dir}/log", _REQUEST)
+    write_log(rows.where("user_id is null"), f"{out_dir}/rejects", _REQUEST)
+
+
 def start_click_intake(
     stream: DataFrame,
     out_dir: str,
@@ -71,26 +101,7 @@ def start_click_intake(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = checkpointed(
-            batch.dropDuplicates(list(_REQUEST)).select(
-                "request_id",
-                "user_id",
-                F.col("received_at").alias("click_timestamp"),
-                "session_id",
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.to_date("received_at").alias("click_date"),
-            )
-        )
-        clicks = rows.where("user_id is not null")
-        earlier = of_dates(logged_clicks(batch.sparkSession, out_dir), clicks).where(F.col("batch_id") < batch_id)
-        new = checkpointed(without_logged(clicks, earlier, _REQUEST).select(*LOG.names))
-        events = new.select(F.col("user_id").alias("key"), click_event_body().alias("value"))
-        if kafka:
-            write_keyed_records(events, kafka_servers=kafka[0], topic=kafka[1])
-        else:
-            write_batch(events, f"{out_dir}/events", batch_id)
-        write_log(new, f"{out_dir}/log", _REQUEST)
-        write_log(rows.where("user_id is null"), f"{out_dir}/rejects", _REQUEST)
+        take_in_requests(batch, out_dir, batch_id, kafka)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
