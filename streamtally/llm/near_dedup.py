@@ -9,12 +9,16 @@ data stays proportional to the input:
    set and the keys of its MinHash bands; equal sets are one class from here on;
 2. inside each band bucket every class is tied to the smallest one only (a
    star), never to all others, and the stars' components are the candidate groups;
-3. the texts of a group are compared by their full sets. A group too large for
-   one task is cut into blocks: all blocks meet a first block, and then only
+3. a group too large for one task, such as documents around one boilerplate,
+   is parted by rare shingles: two sets as alike as the threshold share one of
+   the rarest shingles of each, so only sets with a common one stay together;
+4. the texts of a group are compared by their full sets. A group that is still too
+   large is cut into blocks: all blocks meet a first block, and then only
    what has not joined the group's largest component meets every block.
 
-Step 3 tests every pair of a group that is not already connected, so a star
-centre unlike its neighbours loses no link between them.
+Step 4 tests every pair of a group that is not already connected, and step 3
+parts none that is alike, so a star centre unlike its neighbours loses no link
+between them.
 
 Rows: a null or wordless text has an empty set and is linked with nothing.
 Rows without an id take part too, ranked after all ids, and have a null
@@ -39,7 +43,11 @@ from streamtally.llm.wordhash import mix, slices, words_of
 SHINGLE_WORDS = 5
 BANDS = 25
 BAND_ROWS = 5
+#: Most documents, and about how many shingles, that one block holds.
 BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 1 << 20
+#: Counters that tell rare shingles from common ones; shingles may share one.
+COUNTERS = 1 << 20
 #: Bytes of text hashed at a time.
 SLICE_BYTES = 1 << 18
 
@@ -83,6 +91,53 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            hashes = _distinct(*words_of(part["text"], fold_case=True).shingles(SHINGLE_WORDS))[1]
+            np.add.at(total, _counter(hashes), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Of each set as many of its rarest shingles as any set alike must share one of."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                owner, hashes = _distinct(*words_of(part["text"], fold_case=True).shingles(SHINGLE_WORDS))
+                order = np.lexsort((hashes, counts[_counter(hashes)], owner))
+                owner, hashes = owner[order], hashes[order]
+                size = np.bincount(owner, minlength=part.num_rows)
+                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+                # Sets alike share at least percent of either, so they can't differ in all of the others and one more.
+                telling = place <= (size - -(-percent * size // 100))[owner]
+                at = pa.array(owner[telling])
+                yield pa.RecordBatch.from_arrays(
+                    [part["group"].take(at), part["node"].take(at), pa.array(hashes[telling].view(np.int64))], ["group", "node", "shingle"]
+                )
+
+    return rarest
+
+
+def _parted(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the groups that rare shingles leave of ``members`` (group, node); sets alone are left out."""
+    texts = stored(members.join(texts, "node").select("group", "node", "text"))
+    counted = texts.select("text").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    rare = stored(texts.mapInArrow(_rarest(counts, percent), "group long, node long, shingle long"))
+    centres = rare.groupBy("group", "shingle").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
+    stars = rare.join(centres.drop("last"), ["group", "shingle"]).where("node != centre")
+    return connected_components(stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect exactly the components of the sets' similarity graph, at most one per set.
 
@@ -161,7 +216,7 @@ def near_duplicate_components(
     classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("digest_a", "digest_b")
-        .agg(F.min("node").alias("class"), F.first("bands").alias("bands"))
+        .agg(F.min("node").alias("class"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"))
     )
 
     keys = classes.select("class", F.explode("bands").alias("key"))
@@ -169,12 +224,23 @@ def near_duplicate_components(
     stars = keys.join(centres.select("key", "centre"), "key").where("class != centre")
     groups = connected_components(stars.select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct())
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))
-    members = stored(
-        groups.join(sizes, "component").select(
-            F.col("component").alias("group"), "node", "blocks", F.pmod(F.hash("node"), "blocks").alias("block")
+    blocks_of = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    shingles = classes.groupBy(F.col("class").alias("node")).agg(F.max("n").alias("n"))
+
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        sized = groups.join(shingles, "node")
+        blocks = sized.groupBy("component").agg(blocks_of.alias("blocks"))
+        return stored(
+            sized.join(blocks, "component").select(
+                F.col("component").alias("group"), "node", "n", "blocks", F.pmod(F.hash("node"), "blocks").alias("block")
+            )
         )
-    )
+
+    members = in_blocks(groups)
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        parted = in_blocks(_parted(large.select("group", "node"), texts, percent))
+        members = stored(members.where("blocks = 1").unionByName(parted))
     # Only members of a group are compared: fetch their texts once for both comparisons.
     texts = stored(texts.join(members.select("node"), "node"))
     first_meets_all = members.select(
@@ -195,7 +261,7 @@ def near_duplicate_components(
         counted = placed.groupBy("group", "component").agg(F.count("*").alias("n"))
         hubs = counted.groupBy("group").agg(F.max_by("component", "n").alias("hub"))
         apart = placed.join(hubs, "group").where("component != hub")
-        spread = apart.groupBy("group").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("parts"))
+        spread = apart.groupBy("group").agg(blocks_of.alias("parts"))
         left = apart.join(spread, "group").select(
             "group", "node", F.pmod(F.hash("node"), "parts").alias("left"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("right"),
@@ -207,7 +273,7 @@ def near_duplicate_components(
         components = connected_components(links.unionByName(_links_within(tasks, texts, percent)))
 
     found = (
-        sketches.join(classes.drop("bands"), ["digest_a", "digest_b"], "left")
+        sketches.join(classes.drop("bands", "n"), ["digest_a", "digest_b"], "left")
         .withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class")).otherwise(F.col("node")))
         .join(components.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component", F.coalesce("component", "class"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from streamtally.llm import components
+from streamtally.llm import components, near_dedup
 from streamtally.llm.components import connected_components
 from streamtally.llm.near_dedup import drop_near_duplicates, near_duplicate_components, spanning_links
 from streamtally.llm.passages import remove_repeated_passages
@@ -104,3 +104,43 @@ def test_different_texts_under_one_id_both_stay(spark, prose):
     rows = [(1, prose(1, 60)), (1, prose(2, 60)), (1, prose(2, 60)), (2, prose(1, 60))]
     left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(left.collect()) == sorted(map(tuple, {rows[0], rows[1]}))
+
+
+def _boilerplate(prose, count, copies):
+    """Made-up texts that share three fifths of their words; every ``copies``-th is followed by a near copy."""
+    shared, rows = prose(1, 120), []
+    for i in range(count):
+        own = prose(1000 + i, 80).split()
+        rows.append((len(rows), f"{shared} {' '.join(own)}"))
+        if copies and i % copies == 0:
+            rows.append((len(rows), f"{shared} {' '.join(own[:-3])}"))
+    return rows
+
+
+def test_shared_boilerplate_costs_no_comparisons_of_all_with_all(spark, prose, monkeypatch):
+    compared = []
+    links_within = near_dedup._links_within
+    monkeypatch.setattr(near_dedup, "_links_within", lambda tasks, *rest: compared.append(tasks.count()) or links_within(tasks, *rest))
+    sent = {}
+    for count in (150, 300):
+        rows = spark.createDataFrame(_boilerplate(prose, count, 10), "doc_id long, text string")
+        near_duplicate_components(rows, percent=85, block_documents=16).count()
+        sent[count] = sum(compared)
+        compared.clear()
+    assert sent[150] >= 30
+    assert sent[300] <= 2.5 * sent[150]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_components_in_boilerplate_equal_brute_force(spark, prose, percent):
+    rows = _boilerplate(prose, 60, 3)
+    sets = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, w in ((i, t.lower().split()) for i, t in rows)}
+    label = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = {i: low if x == high else x for i, x in label.items()}
+    assert len(set(label.values())) < len(label)
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent, block_documents=8)
+    assert {r.doc_id: r.component_id for r in found.collect()} == label
