@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from streamtally.operators import serving as S
 from streamtally.operators.clicklog import user_history, write_log
 from streamtally.sources.envelope import ENVELOPE
 from streamtally.sources.replay import lay_out_in_offset_order
+from streamtally.sources.sinks import write_batch
 from streamtally.sources.tables import COUNT_SNAPSHOT, open_for_lookups, save_for_lookups
 from streamtally.streaming import click_counter as CC
 
@@ -71,3 +74,25 @@ def test_an_export_written_in_any_order_loses_no_click(spark, scratch):
         query.awaitTermination()
     counts = {(r.kind, r.count_key): r.count_value for r in CC.latest_counts(spark, f"{scratch}/out", CC.TOTALS).collect()}
     assert counts[("global", "global")] == 200 and sum(counts.values()) == 400
+
+
+def test_a_laid_out_step_is_read_by_many_tasks(spark, scratch):
+    # Clicks made up for the test, with 32 MB of text that doesn't compress.
+    rows = spark.range(8000).selectExpr(
+        "'u' AS key", "concat_ws('', transform(sequence(1, 64), i -> sha2(concat(id, '-', i), 256))) AS value",
+        "CAST(id % 4 AS INT) AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp",
+    )
+    path = lay_out_in_offset_order(rows, f"{scratch}/in", steps=2, files=4)
+    for step in range(2):
+        files = sorted(Path(path, f"step-{step:06d}").glob("part-*.parquet"))
+        assert len(files) == 4
+        assert all(pq.ParquetFile(file).num_row_groups > 1 for file in files)
+
+
+def test_latest_counts_need_no_sort(spark, scratch):
+    for batch in range(3):
+        counts = spark.createDataFrame([("user", f"u{i}", 10 * batch + i, "k", "v") for i in range(batch, 3)], CC.COUNT_ROW)
+        write_batch(counts, f"{scratch}/counts", batch)
+    latest = CC.latest_counts(spark, scratch, CC.TOTALS)
+    assert {r.count_key: r.count_value for r in latest.collect()} == {"u0": 0, "u1": 11, "u2": 22}
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
