@@ -49,10 +49,13 @@ def tally_changes(kept: DataFrame, export: DataFrame, slices: int | None = None)
     ones. A click is late if its window had ended by the latest keyed record
     before it. That clock is taken once over the kept records and once over
     all, and the difference of the two verdicts is the change.
+
+    What is known per feed partition goes to every task: a topic has few
+    partitions, and records dealt out by them would meet in as few tasks.
     """
     export = checkpointed(export.select(*RECORDS.names))
     first = export.groupBy("partition").agg(F.min("offset").alias("_from"))
-    touched = kept.select(*RECORDS.names).join(first, "partition")
+    touched = kept.select(*RECORDS.names).join(F.broadcast(first), "partition")
     keyed_time = F.when(F.col("key").isNotNull(), F.unix_micros("timestamp"))
     clocks = touched.where("offset < _from").groupBy("partition").agg(F.max(keyed_time).alias("_start"))
     tail = touched.where("offset >= _from").select(*RECORDS.names, F.lit(True).alias("_kept"))
@@ -67,7 +70,7 @@ def tally_changes(kept: DataFrame, export: DataFrame, slices: int | None = None)
         maxes={"_all": "_clock", "_old": "_old_clock"},
         include_current=False,
         slices=slices,
-    ).join(clocks, "partition", "left")
+    ).join(F.broadcast(clocks), "partition", "left")
     start, end = minute_window(F.col("timestamp"), WINDOW_MS)
 
     def on_time(clock: str):

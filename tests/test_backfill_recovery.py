@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
 from streamtally.operators import backfill as B
@@ -43,6 +44,21 @@ EXPORTS = [
 ]
 
 
+def test_records_of_one_feed_partition_are_judged_by_many_tasks(spark, scratch):
+    names = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in names}
+    spark.conf.set(names[0], "false")
+    spark.conf.set(names[1], "-1")
+    try:
+        kept, export = [C.counted_records(_feed(spark, [(0, o, f"u{o}", o) for o in range(first, 200, 2)])) for first in (0, 1)]
+        new, changes = B.tally_changes(kept, export, slices=8)
+        assert new.count() == 100 and changes.count() == 100
+        assert new.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_counts_equal_the_batch_job_after_each_export(spark, scratch):
     seen = []
     for number, export in enumerate(EXPORTS):
