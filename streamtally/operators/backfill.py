click_counts_backfill: move the records of an export once to judge them

Symptom: Applying an export shuffled every record that it touches three times before counting: to drop copies, to cut each feed partition into slices, and to run the clocks.
Evidence: click_counts_backfill wrote 85 MB of shuffle and read 95 MB over 210,630 clicks; in the third export of a run over 2.1 million clicks the three shuffles wrote 47, 52 and 53 MB.
Fix: Records are dealt out by ranges of offsets. Copies share a range and a range holds each offset once, so one shuffle serves all three steps and no range outgrows its width.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1541 -> 1607 s, shuffle 8.22 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.54 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7318 -> 5918 s, shuffle 49.84 -> 24.30 GB, spill 2.32 -> 3.71 GB, read 14.79 -> 15.31 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 884 -> 1007 MB; with hot keys, at 1 GB of input CPU 1543 -> 1408 s, shuffle 7.55 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -39,6 +39,9 @@ CHANGES = T.StructType(
         T.StructField("on_time", T.LongType()),
     ]
 )
+#: Ranges of offsets per task, so that hashing deals every task about as much, and the most offsets of a range.
+RANGES_PER_TASK = 8
+MOST_OFFSETS = 1_000_000
 PUBLISHED = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
@@ -52,15 +55,29 @@ def tally_changes(kept: DataFrame, export: DataFrame, slices: int | None = None)
 
     What is known per feed partition goes to every task: a topic has few
     partitions, and records dealt out by them would meet in as few tasks.
+    Records are dealt out by ranges of offsets instead. Copies share a range
+    and a range has each offset once, so one shuffle serves to drop the
+    copies and to run the clocks, and no range holds more than its width.
     """
+    slices = slices or int(export.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     export = checkpointed(export.select(*RECORDS.names))
-    first = export.groupBy("partition").agg(F.min("offset").alias("_from"))
+    first = export.groupBy("partition").agg(F.min("offset").alias("_from"), F.max("offset").alias("_to"))
     touched = kept.select(*RECORDS.names).join(F.broadcast(first), "partition")
     keyed_time = F.when(F.col("key").isNotNull(), F.unix_micros("timestamp"))
-    clocks = touched.where("offset < _from").groupBy("partition").agg(F.max(keyed_time).alias("_start"))
+    clocks = touched.groupBy("partition").agg(
+        F.max(F.when(F.col("offset") < F.col("_from"), keyed_time)).alias("_start"), F.max("offset").alias("_kept_to")
+    )
+    known = checkpointed(first.join(F.broadcast(clocks), "partition", "left"))
+    offsets = known.agg(F.sum(F.greatest("_to", "_kept_to") - F.col("_from") + 1)).first()[0] or 0
+    width = min(offsets // (slices * RANGES_PER_TASK) + 1, MOST_OFFSETS)
     tail = touched.where("offset >= _from").select(*RECORDS.names, F.lit(True).alias("_kept"))
-    # One shuffle drops copies within the export and those of kept records.
-    records = tail.unionByName(export.withColumn("_kept", F.lit(False))).groupBy("partition", "offset").agg(
+    dealt = (
+        tail.unionByName(export.withColumn("_kept", F.lit(False)))
+        .join(F.broadcast(known.select("partition", "_from")), "partition", "left")
+        .select(*RECORDS.names, "_kept", F.expr(f"(offset - _from) div {width}").alias("_range"))
+        .repartition("partition", "_range")
+    )
+    records = dealt.groupBy("partition", "_range", "offset").agg(
         F.any_value("key").alias("key"), F.any_value("timestamp").alias("timestamp"), F.max("_kept").alias("_kept")
     )
     timed = running_aggregate(
@@ -69,8 +86,8 @@ def tally_changes(kept: DataFrame, export: DataFrame, slices: int | None = None)
         order=["offset"],
         maxes={"_all": "_clock", "_old": "_old_clock"},
         include_current=False,
-        slices=slices,
-    ).join(F.broadcast(clocks), "partition", "left")
+        sliced_by="_range",
+    ).join(F.broadcast(known.select("partition", "_start")), "partition", "left")
     start, end = minute_window(F.col("timestamp"), WINDOW_MS)
 
     def on_time(clock: str):

@@ -9,6 +9,9 @@ are, and the slice number is written down once:
 1. One window per (key, slice) gives the running values inside a slice.
 2. Only the first key of a slice can have begun in an earlier one. The totals
    of its earlier slices, one row per slice at most, are broadcast and added.
+
+A caller that can tell the slice of a row from the row itself says so with
+``sliced_by``; then no range partitioning comes first and the rows move once.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ def running_aggregate(
     previous: dict[str, str] | None = None,
     include_current: bool = True,
     slices: int | None = None,
+    sliced_by: str | None = None,
 ) -> DataFrame:
     """Add running sums and maxima per key in ``order``.
 
@@ -49,13 +53,14 @@ def running_aggregate(
     preceding row of the same key (null on the first). ``order`` must be a
     total order within a key. All input columns are kept. ``slices`` is the
     number of slices, by default that of the session's shuffle partitions.
+    ``sliced_by`` names a column that numbers the slices of a key in ``order``.
     """
     sums = sums or {}
     maxes = maxes or {}
     previous = previous or {}
-    sliced = _sliced(df, keys, order, slices)
-
     end = Window.currentRow if include_current else -1
+    sliced = df.withColumn("_slice", F.col(sliced_by)) if sliced_by else _sliced(df, keys, order, slices)
+
     w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = sliced
     for src, dst in sums.items():
@@ -66,6 +71,9 @@ def running_aggregate(
     for src, dst in previous.items():
         local = local.withColumn(f"_l_{dst}", F.lag(src).over(ordered))
         local = local.withColumn(f"_first_{dst}", F.row_number().over(ordered) == 1)
+    if sliced_by:
+        # Kept as the windows leave them, so that the totals don't move the rows again.
+        local = sliced = checkpointed(local)
 
     position = F.struct(*order)
     totals = sliced.groupBy(*keys, "_slice").agg(

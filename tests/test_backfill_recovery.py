@@ -12,10 +12,11 @@ from compare import assert_same_rows, duckdb_result
 from streamtally.operators import backfill as B
 from streamtally.operators import clicklog as L
 from streamtally.operators import clicks as C
+from streamtally.operators import running
 from streamtally.plans import intake_jobs as IJ
 from streamtally.plans import log_jobs as LJ
 from streamtally.sources.envelope import ENVELOPE
-from streamtally.sources.sinks import write_batch
+from streamtally.sources.sinks import checkpointed, write_batch
 
 START = dt.datetime(2025, 3, 3, 12)
 
@@ -59,6 +60,26 @@ def test_records_of_one_feed_partition_are_judged_by_many_tasks(spark, scratch):
             spark.conf.set(name, value)
 
 
+def test_judging_an_export_moves_its_records_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(running, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpointed(df))
+    clicks = [(0, o, f"u{o}", o) for o in range(20)]
+    kept, export = [checkpointed(C.counted_records(_feed(spark, part))) for part in (clicks[:15], clicks[5:])]
+    new, _ = B.tally_changes(kept, export)
+    assert sorted(r.offset for r in new.collect()) == [*range(15, 20)]
+    # What lies below the first join only tells which records are concerned.
+    above = plans[0].partition("== Physical Plan ==")[2].partition("Join")[0]
+    assert "Window" in above and above.count("Exchange ") == 1
+
+
+def test_offsets_may_lie_far_apart(spark, scratch):
+    far = 10**15
+    exports = [[(0, far, "a", 90), (0, 5, "a", 10)], [(0, 7, "b", 70), (0, far + 1, "b", 20), (1, far, "a", 0)], [(0, 6, "a", 200)]]
+    for export in exports:
+        B.apply_export(_feed(spark, export), scratch)
+    assert _counts(B.kept_counts(spark, scratch)) == _batch(_feed(spark, sum(exports, [])))
+
+
 def test_counts_equal_the_batch_job_after_each_export(spark, scratch):
     seen = []
     for number, export in enumerate(EXPORTS):
