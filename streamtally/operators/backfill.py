click_counts_backfill: find changed totals in the aggregate that sums them

Symptom: To publish what an export changed, the totals were summed twice, over all tallies and over the new ones, and then joined by their text keys.
Evidence: In the third export over 2.1 million clicks, the second sum and the join wrote 62 MB of shuffle, more than the 46 MB of the sum over all tallies.
Fix: The one aggregate over all tallies also sums what the new ones add, and totals that they don't change are left out. The second sum and the join are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1541 -> 1607 s, shuffle 8.22 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.54 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7318 -> 5918 s, shuffle 49.84 -> 24.30 GB, spill 2.32 -> 3.71 GB, read 14.79 -> 15.31 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 884 -> 1007 MB; with hot keys, at 1 GB of input CPU 1543 -> 1408 s, shuffle 7.55 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -134,8 +134,6 @@ def apply_export(feed: DataFrame, out_dir: str) -> int:
     new, changes = tally_changes(kept, counted_records(feed))
     write_batch(new, f"{out_dir}/records", number)
     changes = checkpointed(changes.select([F.col(f.name).cast(f.dataType) for f in CHANGES]))
-    counts = rolled_up_tallies(_applied(spark, out_dir).select(*CHANGES.names).unionByName(changes))
-    changed = rolled_up_tallies(changes).where("count_value <> 0").select("kind", "count_key")
-    write_batch(count_records(counts.join(changed, ["kind", "count_key"], "left_semi")), f"{out_dir}/published", number)
+    write_batch(count_records(rolled_up_tallies(_applied(spark, out_dir), changes)), f"{out_dir}/published", number)
     write_batch(changes, f"{out_dir}/changes", number)
     return number

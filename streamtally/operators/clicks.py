@@ -220,17 +220,25 @@ def window_tallies(lateness: DataFrame) -> DataFrame:
     )
 
 
-def rolled_up_tallies(tallies: DataFrame) -> DataFrame:
+def rolled_up_tallies(tallies: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """User, global and on-time window totals of the tallies as (kind, count_key, count_value), zeros included.
 
     All three come from one aggregate over grouping sets, so the tallies are read once.
+    With ``changes``, more tallies, these are added and only the totals they change are returned.
     """
     window = ["key", "window_start", "window_end"]
+    sums = ["records", "on_time"]
+    if changes is not None:
+        added = changes.select(*window, *sums, *[F.col(c).alias(f"new_{c}") for c in sums])
+        tallies = tallies.select(*window, *sums).unionByName(added, allowMissingColumns=True)
+        sums += ["new_records", "new_on_time"]
     counts = tallies.groupingSets([window, ["key"], []], *window).agg(
-        F.grouping_id().alias("left_out"), F.sum("records").alias("records"), F.sum("on_time").alias("on_time")
+        F.grouping_id().alias("left_out"), *[F.sum(c).alias(c) for c in sums]
     )
     # One bit per column that a grouping leaves out.
     is_window, is_user = F.col("left_out") == 0b000, F.col("left_out") == 0b011
+    if changes is not None:
+        counts = counts.where(F.when(is_window, F.col("new_on_time")).otherwise(F.col("new_records")) != 0)
     return counts.select(
         F.when(is_window, KIND_WINDOW).when(is_user, KIND_USER).otherwise(KIND_GLOBAL).alias("kind"),
         F.when(is_window, window_key(F.col("key"), F.col("window_start"), F.col("window_end")))

@@ -80,6 +80,19 @@ def test_offsets_may_lie_far_apart(spark, scratch):
     assert _counts(B.kept_counts(spark, scratch)) == _batch(_feed(spark, sum(exports, [])))
 
 
+def test_changed_totals_come_from_one_aggregate(spark):
+    minutes = [(START + dt.timedelta(minutes=i), START + dt.timedelta(minutes=i + 1)) for i in range(2)]
+    kept = spark.createDataFrame([("a", *minutes[0], 3, 3), ("b", *minutes[0], 1, 1), (None, *minutes[0], 1, 1)], B.CHANGES)
+    # The click of b turns out late, a clicks again too late, and a click without a key is new.
+    changes = spark.createDataFrame([("b", *minutes[0], 0, -1), ("a", *minutes[1], 1, 0), (None, *minutes[1], 1, 1)], B.CHANGES)
+    found = C.rolled_up_tallies(kept, changes)
+    assert sorted((r.kind, r.count_key.split("-")[0], r.count_value) for r in found.collect()) == [
+        ("global", "global", 7), ("user", "a", 4), ("window", "b", 0)
+    ]
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert C.rolled_up_tallies(kept, changes.limit(0)).count() == 0
+
+
 def test_counts_equal_the_batch_job_after_each_export(spark, scratch):
     seen = []
     for number, export in enumerate(EXPORTS):
