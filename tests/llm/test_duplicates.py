@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from streamtally.llm import components, near_dedup
+from streamtally.llm import components, near_dedup, passages
 from streamtally.llm.components import connected_components
 from streamtally.llm.near_dedup import drop_near_duplicates, near_duplicate_components, spanning_links
 from streamtally.llm.passages import remove_repeated_passages
@@ -100,6 +101,22 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, part_bytes):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_windows_of_many_texts_share_a_block():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(10**5, 10**6, 1000))) for _ in range(120)]
+    batch = pa.record_batch({"doc_id": pa.array(range(120), pa.int64()), "text": texts})
+    blocks = pa.Table.from_batches(passages._index(13, 50)(iter([batch])))
+    assert sum(blocks["n"].to_pylist()) == 120 * 988
+    assert blocks.num_rows == 50
+
+
+def test_first_places_of_windows():
+    hashes = np.array([7, 5, 7, 9, 7, 5], np.uint64)
+    ids, at = np.array([3, 1, 2, 4, 2, 1]), np.array([0, 6, 5, 1, 4, 2])
+    first, place = passages._first_in(hashes, ids, at)
+    assert (first.tolist(), place.tolist()) == ([2, 1, 2, 4, 2, 1], [4, 2, 4, 1, 4, 2])
+
+
 def test_different_texts_under_one_id_both_stay(spark, prose):
     rows = [(1, prose(1, 60)), (1, prose(2, 60)), (1, prose(2, 60)), (2, prose(1, 60))]
     left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
