@@ -501,33 +501,45 @@ def daily_leaderboards(counted: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.select("day", "rank", "user_key", "click_count", F.when(day_before, F.lag("rank").over(by_user)).alias("previous_rank"))
 
 
-def click_sessions(events: DataFrame, log: DataFrame, timeout_minutes: float = 30, slices: int | None = None) -> DataFrame:
+def click_sessions(events: DataFrame, log: DataFrame, timeout_minutes: float = 30, slices: int = 0) -> DataFrame:
     """Each keyed click with the browser session its user was last logged in.
 
     The session is that of the user's latest log row at or before the click,
     of equally late rows the one with the greatest id, if it is no older than
     the timeout. Clicks and log rows of a user are lined up in time and the
-    latest row so far is a running maximum, which ``running_aggregate``
-    slices for a heavy user.
+    latest row so far is a running maximum.
+
+    No click needs log rows older than the timeout, so a user's time is cut
+    into spans of twice the timeout that are lined up apart. Log rows that
+    are still good when their span ends are there in the next one, too.
+    ``slices`` cuts the spans of a user too busy for one task, see
+    ``running_aggregate``.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timeout = round(timeout_minutes * 60_000_000)
+    length = max(2 * timeout, 60_000_000)
 
-    def micros(time: str) -> Column:
-        return F.timestamp_diff("MICROSECOND", epoch, F.col(time))
+    def span(time: str) -> Column:
+        """Start of the span that holds a time, in microseconds."""
+        micros = F.timestamp_diff("MICROSECOND", epoch, F.col(time))
+        return micros - F.pmod(micros, F.lit(length))
 
-    seen = F.struct(micros("click_timestamp").alias("us"), "id", "session_id", F.col("click_timestamp").alias("seen_at"))
+    own = span("click_timestamp")
+    good_until = F.timestamp_diff("MICROSECOND", epoch, F.col("click_timestamp")) + timeout
+    spans = F.when(good_until >= own + length, F.array(own, own + length)).otherwise(F.array(own))
     logged = log.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
-        F.col("user_id").alias("user_key"), micros("click_timestamp").alias("_us"), F.lit(0).alias("_click"),
-        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("timestamp_ntz").alias("event_time"), seen.alias("_seen"),
+        F.col("user_id").alias("user_key"), F.explode(spans).alias("_span"), F.col("click_timestamp").alias("event_time"), F.lit(0).alias("_click"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.struct(F.col("click_timestamp").alias("seen_at"), "id", "session_id").alias("_seen"),
     )
     clicks = events.where("record_key is not null and event_time is not null").select(
-        F.col("record_key").alias("user_key"), micros("event_time").alias("_us"), F.lit(1).alias("_click"),
-        "partition", "offset", "event_time", F.lit(None).cast(logged.schema["_seen"].dataType).alias("_seen"),
+        F.col("record_key").alias("user_key"), span("event_time").alias("_span"), "event_time", F.lit(1).alias("_click"),
+        "partition", "offset", F.lit(None).cast(logged.schema["_seen"].dataType).alias("_seen"),
     )
     lined_up = running_aggregate(
-        logged.unionByName(clicks), keys=["user_key"], order=["_us", "_click", "partition", "offset"], maxes={"_seen": "_last"}, slices=slices
+        logged.unionByName(clicks), keys=["user_key", "_span"], order=["event_time", "_click", "partition", "offset"],
+        maxes={"_seen": "_last"}, slices=slices,
     )
-    recent = F.col("_us") - F.col("_last.us") <= round(timeout_minutes * 60_000_000)
+    recent = F.timestamp_diff("MICROSECOND", F.col("_last.seen_at"), F.col("event_time")) <= timeout
     return lined_up.where("_click = 1").select(
         "partition", "offset", "user_key", "event_time",
         F.when(recent, F.col("_last.session_id")).alias("session_id"),

@@ -52,13 +52,22 @@ def running_aggregate(
     none). ``previous`` maps a column to the name of its value on the
     preceding row of the same key (null on the first). ``order`` must be a
     total order within a key. All input columns are kept. ``slices`` is the
-    number of slices, by default that of the session's shuffle partitions.
+    number of slices, by default that of the session's shuffle partitions; 0
+    says that no key has too many rows for one task, so none is sliced.
     ``sliced_by`` names a column that numbers the slices of a key in ``order``.
     """
     sums = sums or {}
     maxes = maxes or {}
     previous = previous or {}
     end = Window.currentRow if include_current else -1
+    if slices == 0:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        w = ordered.rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumns(
+            {dst: F.coalesce(F.sum(src).over(w), F.lit(0)) for src, dst in sums.items()}
+            | {dst: F.max(src).over(w) for src, dst in maxes.items()}
+            | {dst: F.lag(src).over(ordered) for src, dst in previous.items()}
+        )
     sliced = df.withColumn("_slice", F.col(sliced_by)) if sliced_by else _sliced(df, keys, order, slices)
 
     w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

@@ -35,16 +35,17 @@ def skewed(spark):
     return spark.createDataFrame(rows, "k string, t long, o long, v long")
 
 
-@pytest.mark.parametrize("slices", [400, 50, 1])
-def test_running_aggregate_equals_plain_window(skewed, slices):
+@pytest.mark.parametrize("slices, sliced_by", [(400, None), (50, None), (1, None), (0, None), (None, "fifty")])
+def test_running_aggregate_equals_plain_window(skewed, slices, sliced_by):
     got = running_aggregate(
-        skewed,
+        skewed.withColumn("fifty", F.expr("t div 50")),
         keys=["k"],
         order=["t", "o"],
         sums={"v": "s"},
         maxes={"v": "m"},
         previous={"v": "p"},
         slices=slices,
+        sliced_by=sliced_by,
     )
     w = Window.partitionBy("k").orderBy("t", "o")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)

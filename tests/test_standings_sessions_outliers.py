@@ -40,7 +40,7 @@ def test_boards_of_no_clicks_and_no_places(spark):
         C.daily_leaderboards(_clicks(spark, [("a", 0)]), -1)
 
 
-@pytest.mark.parametrize("slices", [1, 5])
+@pytest.mark.parametrize("slices", [0, 1, 5])
 def test_sessions_are_the_last_seen_within_the_timeout(spark, slices):
     def at(minutes):
         return NOON + dt.timedelta(minutes=minutes)
@@ -58,6 +58,27 @@ def test_sessions_are_the_last_seen_within_the_timeout(spark, slices):
     assert got == {0: ("S2", at(0)), 1: ("S2", at(0)), 2: none, 3: none, 4: none, 5: none, 6: ("S4", at(2))}
 
 
+def test_sessions_equal_a_search_of_the_whole_log(spark):
+    draw = random.Random(5)
+
+    def time():
+        return dt.datetime(1969, 12, 31, 22) + dt.timedelta(minutes=draw.randrange(240), microseconds=draw.choice([0, 0, 1]))
+
+    log = [(i, draw.choice("ab"), time(), draw.choice(["S", "T", None])) for i in range(40)]
+    clicks = [(0, i, draw.choice("abc"), time()) for i in range(200)]
+    events = spark.createDataFrame(clicks, "partition int, offset long, record_key string, event_time timestamp_ntz")
+    logged = spark.createDataFrame(log, "id long, user_id string, click_timestamp timestamp_ntz, session_id string")
+    for minutes in (0, 7, 30, 600):
+        want = {}
+        for _, i, user, at in clicks:
+            good = [(t, n, s) for n, u, t, s in log if u == user and s and t <= at <= t + dt.timedelta(minutes=minutes)]
+            want[i] = (max(good)[2], max(good)[0]) if good else (None, None)
+        found = C.click_sessions(events, logged, minutes)
+        assert {r.offset: (r.session_id, r.seen_at) for r in found.collect()} == want
+        plan = found._jdf.queryExecution().toString().partition("== Physical Plan ==")[2]
+        assert plan.count("hashpartitioning(user_key") == plan.count("Exchange ") > 0
+
+
 def test_outliers_lie_beyond_the_median_distance(spark):
     temps = {"steady": [20.0, 20.0, 20.0, 20.5], "wide": [10.0, 12.0, 14.0, 16.0, 100.0, float("nan")], "broken": [float("inf")]}
     rows = [(0, 10 * s + i, name, NOON, t) for s, (name, values) in enumerate(temps.items()) for i, t in enumerate(values)]
